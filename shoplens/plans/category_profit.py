@@ -32,7 +32,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import as_date, month_bounds, months_between, add_months, ts_literal, date_literal
+from shoplens.functions.dates import (
+    add_months,
+    as_date,
+    month_bounds,
+    month_of,
+    month_start,
+    months_between,
+    ts_literal,
+)
 from shoplens.functions.labels import OTHER_BUCKET, PROFIT_BUCKETS, TOTAL_LABEL, decode_labels
 from shoplens.operators.catalog import goods_category_fanout, sku_category_fanout
 from shoplens.operators.filters import (
@@ -57,15 +65,25 @@ MEASURES = ("sales", "sales_refunds", "purchase_cost", "purchase_refunds")
 MONEY2 = "decimal(18,2)"
 
 
+
 def _require(as_of) -> dt.date:
     if as_of is None:
         raise ValueError("as_of is required")
     return as_date(as_of)
 
 
+def _month_range(first_month, last_month) -> tuple[dt.date, dt.date]:
+    """``[first day of first_month, first day after last_month)``."""
+    first = month_start(first_month)
+    last = month_start(last_month)
+    if last < first:
+        raise ValueError("last_month is before first_month")
+    return first, add_months(last, 1)
+
+
 def _per_root(fanned: DataFrame, measure: str) -> DataFrame:
-    """Sum per (channel, root), rounded half up to 2 places."""
-    return fanned.groupBy("channel", "root_id", "root_name").agg(
+    """Sum per (month, channel, root), rounded half up to 2 places."""
+    return fanned.groupBy("month", "channel", "root_id", "root_name").agg(
         F.round(F.sum("_amt"), 2).cast(MONEY2).alias(measure),
     )
 
@@ -78,51 +96,60 @@ def _sku_fanout(t: Tables) -> DataFrame:
     return sku_category_fanout(t["sku"], t["spu"], t["category"]).select("sku_id", "root_id", "root_name")
 
 
-def category_sales(t: Tables, as_of) -> DataFrame:
-    """Sales delivered in M per channel and root: ``channel, root_id, root_name, sales``.
+def _between(col, lo: dt.date, hi: dt.date):
+    c = F.col(col) if isinstance(col, str) else col
+    return (c >= ts_literal(lo)) & (c < ts_literal(hi))
+
+
+def sales_by_month(t: Tables, first_month, last_month) -> DataFrame:
+    """Sales per (month, channel, root) for deliveries in the month range.
 
     Lines are live with ``p_order_item_id`` neither NULL nor 0; the order's
     own status is not checked.  A line counts in full per live goods link and
     category link of its listing.
     """
-    start, end = month_bounds(_require(as_of))
+    lo, hi = _month_range(first_month, last_month)
     lines = t["trade_order_line"].where(
         is_live() & (F.col("p_order_item_id") != 0)
     ).select("order_id", "goods_id", (F.col("price") * F.col("quantity")).alias("_amt"))
-    orders = t["trade_order"].where(
-        (F.col("deliver_time") >= ts_literal(start)) & (F.col("deliver_time") < ts_literal(end))
-    ).select(F.col("id").alias("order_id"), F.explode(channels_of("sn", ORDER_CHANNEL_LETTERS)).alias("channel"))
+    orders = t["trade_order"].where(_between("deliver_time", lo, hi)).select(
+        F.col("id").alias("order_id"),
+        month_of("deliver_time").alias("month"),
+        F.explode(channels_of("sn", ORDER_CHANNEL_LETTERS)).alias("channel"),
+    )
     per_goods = (
         lines.join(orders, "order_id")
-        .groupBy("channel", "goods_id")
+        .groupBy("month", "channel", "goods_id")
         .agg(F.sum("_amt").alias("_amt"))
     )
     return _per_root(per_goods.join(_goods_fanout(t), "goods_id"), "sales")
 
 
-def category_sales_refunds(t: Tables, as_of) -> DataFrame:
-    """Completed sales refunds recognised in M per channel and root.
+def sales_refunds_by_month(t: Tables, first_month, last_month) -> DataFrame:
+    """Completed sales refunds per (booked month, channel, root).
 
-    A refund counts in M when the later of delivery and refund modification
-    falls in M; both must be known.  Items must be live; refund and order
-    status are not checked beyond the refund being completed.
+    A refund is booked in the month of the later of the order's delivery and
+    the refund's modification; both must be known.  This is the same as the
+    two-branch rule "delivered in M and modified before M ends, or modified in
+    M and delivered before M starts", and books each refund in one month only.
+    Items must be live; only the refund's completion status is checked.
     """
-    start, end = month_bounds(_require(as_of))
-    hi = ts_literal(end)
+    lo, hi = _month_range(first_month, last_month)
     refunds = t["after_sale"].where(
-        (F.col("after_sale_status") == REFUND_DONE) & (F.col("modify_time") < hi)
+        (F.col("after_sale_status") == REFUND_DONE) & (F.col("modify_time") < ts_literal(hi))
     ).select("order_id", "modify_time", F.explode("items").alias("i"))
     items = refunds.where(is_live(F.col("i.record_status"))).select(
         "order_id", "modify_time", F.col("i.goods_id").alias("goods_id"), F.col("i.total_price").alias("_amt")
     )
-    orders = t["trade_order"].where(F.col("deliver_time") < hi).select(
+    orders = t["trade_order"].where(F.col("deliver_time") < ts_literal(hi)).select(
         F.col("id").alias("order_id"), "deliver_time",
         F.explode(channels_of("sn", ORDER_CHANNEL_LETTERS)).alias("channel"),
     )
+    booked = F.greatest("deliver_time", "modify_time")
     per_goods = (
         items.join(orders, "order_id")
-        .where(recognized_in(F.col("deliver_time"), F.col("modify_time"), start, end))
-        .groupBy("channel", "goods_id")
+        .where(_between(booked, lo, hi))
+        .groupBy(month_of(booked).alias("month"), "channel", "goods_id")
         .agg(F.sum("_amt").alias("_amt"))
     )
     return _per_root(per_goods.join(_goods_fanout(t), "goods_id"), "sales_refunds")
@@ -166,39 +193,46 @@ def _cost_orders(t: Tables) -> DataFrame:
     )
 
 
-def category_purchase_cost(t: Tables, as_of) -> DataFrame:
-    """Purchase cost shipped in M per channel and root.
+def purchase_cost_by_month(t: Tables, first_month, last_month) -> DataFrame:
+    """Purchase cost per (month of first shipment, channel, root).
 
     The shipment is chosen before the period test.  Lines must be live; the
     purchase's sales order, found by serial, must be in status 2, 3 or 5.
     """
-    start, end = month_bounds(_require(as_of))
+    lo, hi = _month_range(first_month, last_month)
     purchases = (
         t["purchase_order"]
         .select("sn", "order_sn", "lines", first_shipment_struct().alias("s"))
-        .where((F.col("s.start_time") >= ts_literal(start)) & (F.col("s.start_time") < ts_literal(end)))
-        .select("order_sn", F.explode(channels_of("sn", PURCHASE_CHANNEL_LETTERS)).alias("channel"), "lines")
+        .where(_between("s.start_time", lo, hi))
+        .select(
+            "order_sn",
+            month_of("s.start_time").alias("month"),
+            F.explode(channels_of("sn", PURCHASE_CHANNEL_LETTERS)).alias("channel"),
+            "lines",
+        )
     )
     matched = purchases.join(_cost_orders(t), "order_sn")
-    lines = matched.select("channel", "_n", F.explode("lines").alias("l")).where(is_live(F.col("l.record_status")))
-    per_sku = lines.groupBy("channel", F.col("l.sku_id").alias("sku_id")).agg(
+    lines = matched.select("month", "channel", "_n", F.explode("lines").alias("l")).where(
+        is_live(F.col("l.record_status"))
+    )
+    per_sku = lines.groupBy("month", "channel", F.col("l.sku_id").alias("sku_id")).agg(
         F.sum(F.col("l.total_purchase_price") * F.col("_n")).alias("_amt")
     )
     return _per_root(per_sku.join(_sku_fanout(t), "sku_id"), "purchase_cost")
 
 
-def category_purchase_refunds(t: Tables, as_of) -> DataFrame:
-    """Purchase refunds recognised in M per channel and root.
+def purchase_refunds_by_month(t: Tables, first_month, last_month) -> DataFrame:
+    """Purchase refunds per (booked month, channel, root).
 
-    Items must be live and the refund not in status 3 (NULL fails).
-    Recognition uses the purchase's first shipment and the refund's creation.
+    Booked in the month of the later of the purchase's first shipment and the
+    refund's creation.  Items must be live and the refund not in status 3
+    (NULL fails).
     """
-    start, end = month_bounds(_require(as_of))
-    hi = ts_literal(end)
+    lo, hi = _month_range(first_month, last_month)
     purchases = (
         t["purchase_order"]
         .select("sn", "order_sn", "refunds", first_shipment_struct().alias("s"))
-        .where(F.col("s.start_time") < hi)
+        .where(F.col("s.start_time") < ts_literal(hi))
         .select(
             "order_sn",
             F.col("s.start_time").alias("start_time"),
@@ -206,67 +240,104 @@ def category_purchase_refunds(t: Tables, as_of) -> DataFrame:
             "refunds",
         )
     )
-    refunds = purchases.select("order_sn", "start_time", "channel", F.explode("refunds").alias("r")).where(
-        (F.col("r.after_sale_status") != PURCHASE_REFUND_EXCLUDED)
-        & recognized_in(F.col("start_time"), F.col("r.create_time"), start, end)
-    )
-    items = refunds.select("order_sn", "channel", F.explode("r.items").alias("i")).where(
-        is_live(F.col("i.record_status"))
+    booked = F.greatest(F.col("start_time"), F.col("r.create_time"))
+    refunds = (
+        purchases.select("order_sn", "start_time", "channel", F.explode("refunds").alias("r"))
+        .where(
+            (F.col("r.after_sale_status") != PURCHASE_REFUND_EXCLUDED)
+            & F.col("r.create_time").isNotNull()
+            & _between(booked, lo, hi)
+        )
+        .select("order_sn", "channel", month_of(booked).alias("month"), F.explode("r.items").alias("i"))
+        .where(is_live(F.col("i.record_status")))
     )
-    matched = items.join(_cost_orders(t), "order_sn")
-    per_sku = matched.groupBy("channel", F.col("i.sku_id").alias("sku_id")).agg(
+    matched = refunds.join(_cost_orders(t), "order_sn")
+    per_sku = matched.groupBy("month", "channel", F.col("i.sku_id").alias("sku_id")).agg(
         F.sum(F.col("i.total_price") * F.col("_n")).alias("_amt")
     )
     return _per_root(per_sku.join(_sku_fanout(t), "sku_id"), "purchase_refunds")
 
 
+def _one_month(by_month, t: Tables, as_of) -> DataFrame:
+    month, _ = month_bounds(_require(as_of))
+    return by_month(t, month, month).drop("month")
+
+
+def category_sales(t: Tables, as_of) -> DataFrame:
+    """Sales delivered in the month before ``as_of``, per channel and root:
+    ``channel, root_id, root_name, sales``."""
+    return _one_month(sales_by_month, t, as_of)
+
+
+def category_sales_refunds(t: Tables, as_of) -> DataFrame:
+    """Completed sales refunds recognised in the month before ``as_of``, per
+    channel and root: ``channel, root_id, root_name, sales_refunds``."""
+    return _one_month(sales_refunds_by_month, t, as_of)
+
+
+def category_purchase_cost(t: Tables, as_of) -> DataFrame:
+    """Purchase cost shipped in the month before ``as_of``, per channel and
+    root: ``channel, root_id, root_name, purchase_cost``."""
+    return _one_month(purchase_cost_by_month, t, as_of)
+
+
+def category_purchase_refunds(t: Tables, as_of) -> DataFrame:
+    """Purchase refunds recognised in the month before ``as_of``, per channel
+    and root: ``channel, root_id, root_name, purchase_refunds``."""
+    return _one_month(purchase_refunds_by_month, t, as_of)
+
+
 def bucket_of(root_name) -> F.Column:
     """Report bucket of a root category name."""
     return decode_labels(root_name, PROFIT_BUCKETS, OTHER_BUCKET)
 
 
-def combine_legs(legs: Mapping[str, DataFrame], channels=CHANNELS) -> DataFrame:
-    """Bucket rows plus one total row per channel from the four rounded legs.
+def combine_legs(legs: Mapping[str, DataFrame], months: list[dt.date], channels=CHANNELS) -> DataFrame:
+    """Bucket rows plus one total row per (month, channel) from the rounded legs.
 
     Legs are stacked by name rather than joined, so a root present in some
     legs only gets 0 for the others and two roots with one name each count
-    once.  The total row exists even for a channel with no rows.
+    once.  The total row exists even for a month and channel with no rows.
     """
     stacked = None
     for measure in MEASURES:
         leg = legs[measure].select(
-            "channel", bucket_of(F.col("root_name")).alias("bucket"), F.col(measure)
+            "month", "channel", bucket_of(F.col("root_name")).alias("bucket"), F.col(measure)
         )
         stacked = leg if stacked is None else stacked.unionByName(leg, allowMissingColumns=True)
     sums = [F.coalesce(F.sum(m), F.lit(0)).cast(MONEY2).alias(m) for m in MEASURES]
-    buckets = stacked.groupBy("channel", "bucket").agg(*sums)
+    buckets = stacked.groupBy("month", "channel", "bucket").agg(*sums)
     spark = stacked.sparkSession
-    channel_rows = spark.createDataFrame([(c, i) for i, c in enumerate(channels)], "channel string, _c int")
+    # One row per (month, channel) of the request: a grid bounded by the
+    # parameters, not by the data.
+    grid = spark.createDataFrame(
+        [(m, c, i) for m in months for i, c in enumerate(channels)], "month date, channel string, _c int"
+    )
     totals = (
-        F.broadcast(channel_rows)
-        .join(buckets, "channel", "left")
-        .groupBy("channel", "_c")
-        .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY2).alias(m) for m in MEASURES])
+        F.broadcast(grid)
+        .join(buckets, ["month", "channel"], "left")
+        .groupBy("month", "channel", "_c")
+        .agg(*sums)
         .withColumn("bucket", F.lit(TOTAL_LABEL))
     )
-    rows = buckets.join(F.broadcast(channel_rows), "channel").withColumn("_t", F.lit(0)).unionByName(
+    rows = buckets.join(F.broadcast(grid), ["month", "channel"]).withColumn("_t", F.lit(0)).unionByName(
         totals.withColumn("_t", F.lit(1))
     )
     profit = (F.col("sales") - F.col("sales_refunds") - (F.col("purchase_cost") - F.col("purchase_refunds"))).cast(MONEY2)
     return (
         rows.withColumn("gross_profit", profit)
-        .orderBy("_c", "_t", "bucket")
-        .select("channel", "bucket", *MEASURES, "gross_profit")
+        .orderBy("month", "_c", "_t", "bucket")
+        .select("month", "channel", "bucket", *MEASURES, "gross_profit")
     )
 
 
-def category_legs(t: Tables, as_of) -> dict[str, DataFrame]:
-    """The four rounded legs for the month before ``as_of``."""
+def category_legs_by_month(t: Tables, first_month, last_month) -> dict[str, DataFrame]:
+    """The four rounded legs, keyed by month, for a range of months."""
     return {
-        "sales": category_sales(t, as_of),
-        "sales_refunds": category_sales_refunds(t, as_of),
-        "purchase_cost": category_purchase_cost(t, as_of),
-        "purchase_refunds": category_purchase_refunds(t, as_of),
+        "sales": sales_by_month(t, first_month, last_month),
+        "sales_refunds": sales_refunds_by_month(t, first_month, last_month),
+        "purchase_cost": purchase_cost_by_month(t, first_month, last_month),
+        "purchase_refunds": purchase_refunds_by_month(t, first_month, last_month),
     }
 
 
@@ -276,21 +347,21 @@ def category_profit_report(t: Tables, as_of) -> DataFrame:
 
     ``gross_profit = sales - sales_refunds - (purchase_cost - purchase_refunds)``.
     """
-    return combine_legs(category_legs(t, as_of))
+    month, _ = month_bounds(_require(as_of))
+    legs = category_legs_by_month(t, month, month)
+    return combine_legs(legs, [month]).drop("month")
 
 
 def category_profit_backfill(t: Tables, first_month, last_month) -> DataFrame:
     """The report for every month from ``first_month`` to ``last_month``.
 
-    Months are independent reports tagged with ``month``; the union is one
-    plan, so the source scans are shared by Spark's exchange reuse where the
-    plans coincide.
+    One pass: every leg groups by the month it books a row in, so the cost
+    does not grow with the number of months.  Each month applies its own
+    recognition rule, so a refund counts in exactly one month per leg.
     """
-    out = None
-    for month in months_between(first_month, last_month):
-        rows = category_profit_report(t, add_months(month, 1)).withColumn("month", date_literal(month))
-        out = rows if out is None else out.unionByName(rows)
-    return out.select("month", "channel", "bucket", *MEASURES, "gross_profit")
+    months = months_between(first_month, last_month)
+    legs = category_legs_by_month(t, months[0], months[-1])
+    return combine_legs(legs, months)
 
 
 def recognized_sales_refunds(t: Tables) -> DataFrame:

@@ -38,7 +38,7 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="session", params=["sf0.001", "sf0.01", "odd"])
 def scale(request) -> str:
     return request.param
 
