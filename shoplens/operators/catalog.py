@@ -125,7 +125,8 @@ def category_paths(category: DataFrame, sep: str = PATH_SEPARATOR) -> DataFrame:
     """
     spark = category.sparkSession
     nodes = category.select("id", "parent_id", english_name().alias("name"))
-    return spark.sql(_PATHS_SQL, nodes=nodes, sep=F.lit(sep))
+    quoted = "'" + sep.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return spark.sql(_PATHS_SQL.replace("{sep}", quoted), nodes=nodes)
 
 
 def unreachable_categories(category: DataFrame, paths: DataFrame) -> DataFrame:
