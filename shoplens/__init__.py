@@ -22,6 +22,15 @@ Layout:
                 standard run settings.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python stages (pandas UDFs, mapInPandas) run the library's own functions on
+# executors.  Pickling them by value ships their code with the task, so the
+# executors need PySpark but not a copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
