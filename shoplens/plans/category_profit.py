@@ -544,3 +544,37 @@ def report_sql(start: str, end: str) -> str:
         parts.append(f"{name} AS ({text.format(start=start, end=end)})")
     parts.append(CATEGORY_PROFIT_REPORT_SQL)
     return "WITH " + ",\n".join(parts)
+
+
+PURCHASE_FIRST_SHIPMENT_SQL = """
+SELECT purchase_id, shipping_id, start_time FROM (
+  SELECT p.id AS purchase_id, u.s.shipping_id AS shipping_id, u.s.start_time AS start_time,
+         row_number() OVER (PARTITION BY p.id ORDER BY u.s.start_time, u.s.shipping_id) AS rn
+  FROM purchase_order p, (SELECT UNNEST(p.shipments) AS s) u
+  WHERE u.s.record_status = 1 AND u.s.start_time IS NOT NULL
+) WHERE rn = 1
+"""
+
+ORDER_CHANNEL_SQL = """
+SELECT 'order' AS kind, id, 'trader' AS channel FROM trade_order WHERE sn ILIKE '%D%'
+UNION ALL SELECT 'order', id, 'terminal' FROM trade_order WHERE sn ILIKE '%G%'
+UNION ALL SELECT 'purchase', id, 'trader' FROM purchase_order WHERE sn ILIKE '%C%'
+UNION ALL SELECT 'purchase', id, 'terminal' FROM purchase_order WHERE sn ILIKE '%Z%'
+"""
+
+RECOGNIZED_SALES_REFUNDS_SQL = """
+SELECT r.id AS refund_id, r.order_id,
+       CAST(date_trunc('month', greatest(o.deliver_time, r.modify_time)) AS DATE) AS booked_month
+FROM after_sale r JOIN trade_order o ON o.id = r.order_id
+WHERE r.after_sale_status = 8 AND r.modify_time IS NOT NULL AND o.deliver_time IS NOT NULL
+"""
+
+
+def report_backfill_sql(first_month, last_month) -> str:
+    """Reference SQL for the backfill: the monthly report statement once per
+    month, each tagged with its month."""
+    parts = []
+    for month in months_between(first_month, last_month):
+        start, end = month.isoformat(), add_months(month, 1).isoformat()
+        parts.append(f"SELECT DATE '{start}' AS month, * FROM ({report_sql(start, end)})")
+    return "\nUNION ALL\n".join(parts)

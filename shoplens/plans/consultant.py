@@ -258,3 +258,12 @@ def consultant_summary_sql(start: str, end: str) -> str:
         orders=CONSULTANT_ORDERS_SQL.format(start=start, end=end),
         refunds=CONSULTANT_REFUNDS_SQL.format(start=start, end=end),
     )
+
+
+def consultant_backfill_sql(first_month, last_month) -> str:
+    """Reference SQL for the backfill: the summary statement once per month."""
+    parts = []
+    for month in months_between(first_month, last_month):
+        start, end = month.isoformat(), add_months(month, 1).isoformat()
+        parts.append(f"SELECT DATE '{start}' AS month, * FROM ({consultant_summary_sql(start, end)})")
+    return "\nUNION ALL\n".join(parts)

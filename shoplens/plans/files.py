@@ -106,3 +106,10 @@ def list_source_files(spark: SparkSession, roots: Sequence[str], extensions: Seq
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified"),
     ).where(F.col("extension").isin(wanted))
+
+
+WORKBOOK_TO_JSON_SQL = """
+SELECT id, CAST(to_json(struct_pack(id := id, username := username, first_name := first_name, role := role))
+               AS VARCHAR) AS json
+FROM staff
+"""

@@ -113,7 +113,7 @@ def write_purchase_links(df: DataFrame, path: str) -> None:
 LOAD_SALES_ORDERS_SQL = """
 SELECT *, CAST(date_trunc('month', create_time) AS DATE) AS month,
        list_filter([CASE WHEN sn ILIKE '%D%' THEN 'D' END, CASE WHEN sn ILIKE '%G%' THEN 'G' END],
-                   x -> x IS NOT NULL) AS channels
+                   lambda x: x IS NOT NULL) AS channels
 FROM trade_order
 WHERE sn IS NOT NULL AND trim(sn) <> '' AND create_time IS NOT NULL
 """
