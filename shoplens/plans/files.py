@@ -16,8 +16,8 @@ log = logging.getLogger(__name__)
 
 def concat_segments(segments: DataFrame, key: str = "key", pos: str = "pos", content: str = "content") -> DataFrame:
     """``key, n_segments, content``: the bytes of each key joined in order of
-    ``pos`` (ties by the bytes themselves); NULL segments are failed ones and
-    are skipped.  Keys without a segment give no row.
+    ``pos`` (ties by the bytes themselves, a NULL position last); NULL
+    segments are failed ones and are skipped.  Keys without a segment give no row.
 
     The ordered ``listagg`` aggregates partially on each executor, so only
     per-key partial results are shuffled; each result is one value and must
@@ -26,7 +26,7 @@ def concat_segments(segments: DataFrame, key: str = "key", pos: str = "pos", con
     ok = segments.where(F.col(content).isNotNull())
     return ok.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_segments"),
-        F.expr(f"listagg(`{content}`) WITHIN GROUP (ORDER BY `{pos}`, `{content}`)").alias("content"),
+        F.expr(f"listagg(`{content}`) WITHIN GROUP (ORDER BY `{pos}` ASC NULLS LAST, `{content}`)").alias("content"),
     )
 
 

@@ -214,7 +214,7 @@ def read_workbooks(
         )
         columns = [r["name"] for r in names]
     picks = [
-        F.element_at(F.col("cells"), F.array_position(F.col("header"), F.lit(name)).cast("int")).alias(name)
+        F.try_element_at(F.col("cells"), F.array_position(F.col("header"), F.lit(name)).cast("int")).alias(name)
         for name in columns
     ]
     return cells.select("path", "row_no", *[F.when(F.array_contains("header", n), p).alias(n) for n, p in zip(columns, picks)])
