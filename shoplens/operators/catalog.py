@@ -29,7 +29,7 @@ def root_category(category: DataFrame) -> DataFrame:
     the category with that id, NULL if there is none.  Status plays no part.
     """
     nodes = category.select("id", root_id_expr().alias("root_id"))
-    names = F.broadcast(category.select(F.col("id").alias("_rid"), F.col("name").alias("root_name")))
+    names = category.select(F.col("id").alias("_rid"), F.col("name").alias("root_name"))
     return nodes.join(names, nodes.root_id == names._rid, "left").select("id", "root_id", "root_name")
 
 
@@ -40,8 +40,8 @@ def category_roots(category: DataFrame) -> DataFrame:
     root that points at a missing node comes out as NULL.
     """
     nodes = category.select(F.col("id").alias("category_id"), root_id_expr().alias("_raw"))
-    roots = F.broadcast(category.select(F.col("id").alias("root_id"), F.col("name").alias("root_name")))
-    return F.broadcast(nodes).join(roots, nodes._raw == roots.root_id, "left").select(
+    roots = category.select(F.col("id").alias("root_id"), F.col("name").alias("root_name"))
+    return nodes.join(roots, nodes._raw == roots.root_id, "left").select(
         "category_id", "root_id", "root_name"
     )
 
@@ -162,19 +162,18 @@ def best_path_match(
 
     Only pairs sharing a segment at some position are ever formed: segments
     are exploded on both sides and equi-joined on ``(pos, seg)``.  Distinct
-    input paths are matched once and joined back, and the target side is the
-    category tree, a fixed-size dimension that is broadcast.
+    input paths are matched once and joined back.  The target side is the
+    category tree, a small dimension: Spark broadcasts it while its measured
+    size allows and falls back to a shuffle join if the tree ever grows.
 
     Returns the input rows with ``match_id, match_path, score``.
     """
     distinct_paths = inputs.select(F.col(input_path).alias("_p")).where(F.col("_p").isNotNull()).distinct()
     left = path_segments(distinct_paths, "_p", "_p", sep)
-    right = F.broadcast(
-        targets.where(F.col("path").isNotNull()).select(
-            F.col("id").alias("_tid"),
-            F.col("path").alias("_tpath"),
-            F.posexplode(F.reverse(F.split(F.col("path"), _regex_quote(sep)))).alias("pos", "seg"),
-        )
+    right = targets.where(F.col("path").isNotNull()).select(
+        F.col("id").alias("_tid"),
+        F.col("path").alias("_tpath"),
+        F.posexplode(F.reverse(F.split(F.col("path"), _regex_quote(sep)))).alias("pos", "seg"),
     )
     pairs = (
         left.join(right, ["pos", "seg"])

@@ -66,8 +66,9 @@ def translate_texts(texts: DataFrame, text_col: str, translator: Translator, par
         .where(F.col("_text").isNotNull())
         .dropDuplicates(["_k"])
     )
-    if partitions:
-        keyed = keyed.repartition(partitions, "_k")
+    # An explicit count: AQE would otherwise coalesce a small shuffle into
+    # one task and make the translator calls run one after another.
+    keyed = keyed.repartition(partitions or keyed.sparkSession.sparkContext.defaultParallelism, "_k")
     done = keyed.mapInPandas(_translate_batches(translator, "_text"), "_k string, _out string, _err string")
     ensure_checkpoint_dir(done.sparkSession)
     return done.checkpoint(eager=True)

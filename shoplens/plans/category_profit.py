@@ -297,7 +297,11 @@ def combine_legs(legs: Mapping[str, DataFrame], months: list[dt.date], channels=
 
     Legs are stacked by name rather than joined, so a root present in some
     legs only gets 0 for the others and two roots with one name each count
-    once.  The total row exists even for a month and channel with no rows.
+    once.  One aggregation with two grouping sets yields the bucket rows and
+    the total rows in the same pass, so every leg is computed once.  A grid
+    of zero rows, one per (month, channel) of the request, is stacked in too:
+    it makes the total row exist even for a month and channel with no rows,
+    and adds nothing to any sum.
     """
     stacked = None
     for measure in MEASURES:
@@ -305,28 +309,26 @@ def combine_legs(legs: Mapping[str, DataFrame], months: list[dt.date], channels=
             "month", "channel", bucket_of(F.col("root_name")).alias("bucket"), F.col(measure)
         )
         stacked = leg if stacked is None else stacked.unionByName(leg, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(m), F.lit(0)).cast(MONEY2).alias(m) for m in MEASURES]
-    buckets = stacked.groupBy("month", "channel", "bucket").agg(*sums)
     spark = stacked.sparkSession
-    # One row per (month, channel) of the request: a grid bounded by the
-    # parameters, not by the data.
+    # Bounded by the parameters, not by the data.
     grid = spark.createDataFrame(
-        [(m, c, i) for m in months for i, c in enumerate(channels)], "month date, channel string, _c int"
-    )
-    totals = (
-        F.broadcast(grid)
-        .join(buckets, ["month", "channel"], "left")
-        .groupBy("month", "channel", "_c")
-        .agg(*sums)
-        .withColumn("bucket", F.lit(TOTAL_LABEL))
-    )
-    rows = buckets.join(F.broadcast(grid), ["month", "channel"]).withColumn("_t", F.lit(0)).unionByName(
-        totals.withColumn("_t", F.lit(1))
+        [(m, c) for m in months for c in channels], "month date, channel string"
+    ).withColumn("bucket", F.lit(None).cast("string"))
+    stacked = stacked.unionByName(grid, allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(m), F.lit(0)).cast(MONEY2).alias(m) for m in MEASURES]
+    grouped = stacked.groupingSets(
+        [["month", "channel", "bucket"], ["month", "channel"]], "month", "channel", "bucket"
+    ).agg(F.grouping_id().alias("_t"), *sums)
+    # Grid rows form a NULL bucket in the first grouping set; drop it.
+    rows = grouped.where((F.col("_t") == 1) | F.col("bucket").isNotNull()).withColumn(
+        "bucket", F.when(F.col("_t") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("bucket"))
     )
+    channel_order = F.array_position(F.array(*[F.lit(c) for c in channels]), F.col("channel"))
     profit = (F.col("sales") - F.col("sales_refunds") - (F.col("purchase_cost") - F.col("purchase_refunds"))).cast(MONEY2)
     return (
-        rows.withColumn("gross_profit", profit)
-        .orderBy("month", "_c", "_t", "bucket")
+        rows.where(channel_order > 0)
+        .withColumn("gross_profit", profit)
+        .orderBy("month", channel_order, "_t", "bucket")
         .select("month", "channel", "bucket", *MEASURES, "gross_profit")
     )
 

@@ -95,9 +95,7 @@ def advisor_lookup(t: Tables) -> DataFrame:
         .where(F.col("advisor_id").isNotNull())
         .distinct()
     )
-    staff = F.broadcast(
-        t["staff"].where(is_live()).select(F.col("id").alias("advisor_id"), F.col("first_name").alias("advisor"))
-    )
+    staff = t["staff"].where(is_live()).select(F.col("id").alias("advisor_id"), F.col("first_name").alias("advisor"))
     return links.join(staff, "advisor_id").select("customer_id", "advisor_id", "advisor")
 
 

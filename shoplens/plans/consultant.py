@@ -97,7 +97,7 @@ def parent_order_totals(t: Tables) -> DataFrame:
 
 
 def _staff_names(t: Tables) -> DataFrame:
-    return F.broadcast(t["staff"].select(F.col("id").alias("consultant_id"), F.col("username").alias("consultant")))
+    return t["staff"].select(F.col("id").alias("consultant_id"), F.col("username").alias("consultant"))
 
 
 def consultant_orders_by_month(t: Tables, first_month, last_month) -> DataFrame:

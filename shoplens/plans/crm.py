@@ -31,7 +31,7 @@ SHOP_SOURCE = 10000001
 def dictionary(crm_dict: DataFrame, code: str, key: str = "_code_id", value: str = "_label") -> DataFrame:
     """``(id, value)`` of one dictionary code, one row per id, ready to broadcast."""
     rows = crm_dict.where(F.col("code") == code).select(F.col("id").alias(key), F.col("value").alias(value))
-    return F.broadcast(rows.dropDuplicates([key]))
+    return rows.dropDuplicates([key])
 
 
 def lookup_dictionary(df: DataFrame, crm_dict: DataFrame, code: str, key: str, out: str) -> DataFrame:
@@ -172,7 +172,7 @@ def unassigned_customer_profile(t: Tables, since) -> DataFrame:
     logs = newest_log_entries(
         t["crm_oplog"].join(ids.withColumnRenamed("customer_id", "customerId"), "customerId", "left_semi")
     ).withColumn("_m", F.lit(True))
-    staff = F.broadcast(t["staff"].select(F.col("id").alias("_uid"), F.col("username").alias("_user")))
+    staff = t["staff"].select(F.col("id").alias("_uid"), F.col("username").alias("_user"))
     rows = (
         base.join(tags, base.id == tags.customer_id, "left").drop("customer_id")
         .join(logs, base.id == logs.customer_id, "left").drop("customer_id")

@@ -81,8 +81,9 @@ def fetch_to_files(
         "path",
         (F.col("clash") if "clash" in cols else F.lit(False)).alias("clash"),
     ).dropDuplicates(["url", "path"])
-    if partitions:
-        staged = staged.repartition(partitions, "url")
+    # An explicit count: AQE would otherwise coalesce this small shuffle
+    # into one task and serialise the requests.
+    staged = staged.repartition(partitions or staged.sparkSession.sparkContext.defaultParallelism, "url")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _filesystem(root)
@@ -99,7 +100,11 @@ def fetch_to_files(
                 if data is None:
                     rows.append((u, p, "failed", None, used, error))
                     continue
-                _write_atomically(filesystem, base, p, data)
+                try:
+                    _write_atomically(filesystem, base, p, data)
+                except OSError as exc:  # e.g. a name longer than the file system allows
+                    rows.append((u, p, "failed", None, used, f"{type(exc).__name__}: {exc}"))
+                    continue
                 rows.append((u, p, "written", len(data), used, None))
             yield pd.DataFrame(rows, columns=["url", "path", "status", "bytes", "attempts", "error"])
 

@@ -49,8 +49,9 @@ def fetch_urls(
     :func:`shoplens.sinks.blobs.fetch_to_files` keeps bytes out of the plan.
     """
     urls = df.select(F.col(url).alias("url")).where(F.col("url").isNotNull()).distinct()
-    if partitions:
-        urls = urls.repartition(partitions, "url")
+    # An explicit count: AQE would otherwise coalesce this small shuffle
+    # into one task and serialise the requests.
+    urls = urls.repartition(partitions or urls.sparkSession.sparkContext.defaultParallelism, "url")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
