@@ -135,6 +135,7 @@ def write_workbooks(
     sheet: str = "Sheet1",
     split_by: str | None = None,
     max_rows: int = MAX_SHEET_ROWS - 1,
+    order_by: Sequence = (),
 ) -> DataFrame:
     """Write ``df`` as workbooks under ``root`` and return ``key, path, rows``
     for the files written (the result must be used once, e.g. written or
@@ -142,7 +143,8 @@ def write_workbooks(
 
     With ``split_by``, rows are grouped into one folder per key value
     (``root/<key>/``); the split column is left out of the sheets.  Columns
-    keep the frame's order and names as the header row.
+    keep the frame's order and names as the header row; rows keep
+    ``order_by`` order within each file.
     """
     from pyarrow import fs
 
@@ -151,9 +153,10 @@ def write_workbooks(
     header = [c for c in df.columns if c != split_by]
     staged = df
     if split_by is not None:
-        staged = df.repartition(split_by).sortWithinPartitions(split_by)
+        staged = df.repartition(split_by).sortWithinPartitions(split_by, *order_by)
         key_col = F.col(split_by).cast("string")
     else:
+        staged = df.sortWithinPartitions(*order_by) if order_by else df
         key_col = F.lit(None).cast("string")
     staged = staged.select(key_col.alias("_key"), *[F.col(c) for c in header])
 
