@@ -3,7 +3,9 @@
 Log entries arrive as files in a landing folder, in ingestion order, up to a
 month after the operation they record.  The newest entry of a customer is
 the one with the greatest ``(operationTime, _id)``, which is an ordinary
-``max`` of a struct: the streaming aggregation keeps one state row per
+``max`` of a struct, the same aggregation the batch job uses
+(:func:`shoplens.plans.crm.newest_log_entries`): the streaming aggregation
+keeps one state row per
 customer, so late entries are compared with what is already known instead
 of being dropped, and repeated entries change nothing.  No watermark is
 needed because the state is bounded by the number of customers, not by time.
@@ -25,27 +27,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.plans.crm import newest_log_entries
 from shoplens.schemas import schema_of
 
 OUTPUT_SCHEMA = "customer_id bigint, last_operator string, operation_time timestamp_ntz"
 
 
-def newest_entries(log: DataFrame) -> DataFrame:
-    """``customer_id, last_operator, operation_time`` of the newest entry per
-    customer; works on a batch or a streaming frame."""
-    newest = F.max(F.struct("operationTime", "_id", "operatorName")).alias("n")
-    return (
-        log.where(F.col("customerId").isNotNull())
-        .groupBy(F.col("customerId").alias("customer_id"))
-        .agg(newest)
-        .select(
-            "customer_id",
-            F.col("n.operatorName").alias("last_operator"),
-            F.col("n.operationTime").alias("operation_time"),
-        )
-    )
-
-
 def latest_version(spark: SparkSession, output: str, below: int | None = None) -> int | None:
     """The highest snapshot version in ``output`` (below ``below`` if given)."""
     try:
@@ -93,7 +80,7 @@ def run_last_operator_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        newest_entries(reader.load(landing))
+        newest_log_entries(reader.load(landing))
         .writeStream.outputMode("update")
         .foreachBatch(_upsert(output))
         .option("checkpointLocation", checkpoint)
