@@ -33,9 +33,16 @@ from shoplens.session import ensure_checkpoint_dir
 
 Translator = Callable[[str], str]
 
-# Comments, whole script and style elements, any other tag, a run of text, or
-# a stray '<' that opens no tag.  Together they cover every character.
-HTML_TOKEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[^<>]*>|[^<]+|<"
+# Comments, whole script and style elements, any other tag (a '<' followed by
+# a letter, '/', '!' or '?'), a run of text (which may hold a '<' that starts
+# no tag, as in "a < b"), or a '<' that opens a tag never closed.  Together
+# they cover every character.  The text run is written as an unrolled loop
+# with possessive quantifiers: Java's regex engine recurses per repetition of
+# a group, so "(a|b)+" over a long page would overflow the stack.
+HTML_TOKEN = (
+    r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+    r"|<[a-z/!?][^<>]*>|(?:[^<]|<(?![a-z/!?]))[^<]*+(?:<(?![a-z/!?])[^<]*+)*+|<"
+)
 
 
 def _translate_batches(translator: Translator, text_col: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

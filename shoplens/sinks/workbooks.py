@@ -17,6 +17,7 @@ import posixpath
 import re
 import uuid
 import zipfile
+from urllib.parse import quote
 from collections.abc import Iterator, Sequence
 from xml.sax.saxutils import escape
 
@@ -129,6 +130,15 @@ class _SheetFile:
         return self.target
 
 
+NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _key_folder(column: str, key) -> str:
+    """``column=value`` with the value URL-encoded, as Hive names partitions,
+    so a key with ``/`` stays one folder and NULL has its own folder."""
+    return f"{column}={NULL_KEY if key is None else quote(str(key), safe='')}"
+
+
 def write_workbooks(
     df: DataFrame,
     root: str,
@@ -142,7 +152,8 @@ def write_workbooks(
     counted, since each evaluation writes the files).
 
     With ``split_by``, rows are grouped into one folder per key value
-    (``root/<key>/``); the split column is left out of the sheets.  Columns
+    (``root/<split_by>=<value>/``, readable back with Spark's partition
+    discovery); the split column is left out of the sheets.  Columns
     keep the frame's order and names as the header row; rows keep
     ``order_by`` order within each file.
     """
@@ -171,7 +182,7 @@ def write_workbooks(
                 if current is None or key != current_key or current.rows > max_rows:
                     if current is not None:
                         done.append((current_key, current.close(), current.rows - 1))
-                    folder = "" if key is None and split_by is None else str(key) if key is not None else "__null__"
+                    folder = "" if split_by is None else _key_folder(split_by, key)
                     current, current_key = _SheetFile(filesystem, base, folder, sheet, header), key
                 current.add([None if v is pd.NA else v for v in values])
         if current is not None:
