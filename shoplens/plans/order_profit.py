@@ -78,10 +78,18 @@ def purchase_net_cost(t: Tables) -> DataFrame:
     )
 
 
-def parent_order_amounts(t: Tables) -> DataFrame:
-    """``p_order_id, order_amount, cost`` summed over the children of each parent."""
+def parent_order_amounts(t: Tables, parents: DataFrame | None = None) -> DataFrame:
+    """``p_order_id, order_amount, cost`` summed over the children of each parent.
+
+    ``parents`` (a ``p_order_id`` column) limits the work to the parents a
+    job asks about: children of other parents are dropped by a semi join
+    before anything is aggregated.
+    """
     cost = purchase_net_cost(t).groupBy("order_id").agg(F.sum("net_cost").alias("_cost"))
-    children = order_net_amount(t).join(cost, "order_id", "left")
+    children = order_net_amount(t)
+    if parents is not None:
+        children = children.join(parents.select("p_order_id").distinct(), "p_order_id", "left_semi")
+    children = children.join(cost, "order_id", "left")
     return children.where(F.col("p_order_id").isNotNull()).groupBy("p_order_id").agg(
         F.sum("net_amount").alias("order_amount"),
         F.sum(F.coalesce(F.col("_cost"), F.lit(0))).alias("cost"),
@@ -104,7 +112,7 @@ def order_profit_export(t: Tables, since) -> DataFrame:
         & (F.col("order_status") != TERMINAL_CANCELLED)
         & (F.col("create_time") >= ts_literal(since))
     )
-    parents = parent_order_amounts(t)
+    parents = parent_order_amounts(t, orders.select(F.col("mall_order_id").alias("p_order_id")))
     joined = orders.join(parents, orders.mall_order_id == parents.p_order_id, "left")
     amount = F.coalesce(F.col("order_amount"), F.lit(0)).cast(MONEY)
     cost = F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY)
