@@ -81,10 +81,10 @@ def _month_range(first_month, last_month) -> tuple[dt.date, dt.date]:
     return first, add_months(last, 1)
 
 
-def _per_root(fanned: DataFrame, measure: str) -> DataFrame:
-    """Sum per (month, channel, root), rounded half up to 2 places."""
-    return fanned.groupBy("month", "channel", "root_id", "root_name").agg(
-        F.round(F.sum("_amt"), 2).cast(MONEY2).alias(measure),
+def _per_root(fanned: DataFrame) -> DataFrame:
+    """Sum per (month, channel, measure, root), rounded half up to 2 places."""
+    return fanned.groupBy("month", "channel", "measure", "root_id", "root_name").agg(
+        F.round(F.sum("_amt"), 2).cast(MONEY2).alias("amount"),
     )
 
 
@@ -101,14 +101,12 @@ def _between(col, lo: dt.date, hi: dt.date):
     return (c >= ts_literal(lo)) & (c < ts_literal(hi))
 
 
-def sales_by_month(t: Tables, first_month, last_month) -> DataFrame:
-    """Sales per (month, channel, root) for deliveries in the month range.
+def _sales_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Sales per (month, channel, goods) for deliveries in ``[lo, hi)``.
 
     Lines are live with ``p_order_item_id`` neither NULL nor 0; the order's
-    own status is not checked.  A line counts in full per live goods link and
-    category link of its listing.
+    own status is not checked.
     """
-    lo, hi = _month_range(first_month, last_month)
     lines = t["trade_order_line"].where(
         is_live() & (F.col("p_order_item_id") != 0)
     ).select("order_id", "goods_id", (F.col("price") * F.col("quantity")).alias("_amt"))
@@ -117,16 +115,16 @@ def sales_by_month(t: Tables, first_month, last_month) -> DataFrame:
         month_of("deliver_time").alias("month"),
         F.explode(channels_of("sn", ORDER_CHANNEL_LETTERS)).alias("channel"),
     )
-    per_goods = (
+    return (
         lines.join(orders, "order_id")
         .groupBy("month", "channel", "goods_id")
         .agg(F.sum("_amt").alias("_amt"))
+        .withColumn("measure", F.lit("sales"))
     )
-    return _per_root(per_goods.join(_goods_fanout(t), "goods_id"), "sales")
 
 
-def sales_refunds_by_month(t: Tables, first_month, last_month) -> DataFrame:
-    """Completed sales refunds per (booked month, channel, root).
+def _sales_refunds_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Completed sales refunds per (booked month, channel, goods).
 
     A refund is booked in the month of the later of the order's delivery and
     the refund's modification; both must be known.  This is the same as the
@@ -134,7 +132,6 @@ def sales_refunds_by_month(t: Tables, first_month, last_month) -> DataFrame:
     M and delivered before M starts", and books each refund in one month only.
     Items must be live; only the refund's completion status is checked.
     """
-    lo, hi = _month_range(first_month, last_month)
     refunds = t["after_sale"].where(
         (F.col("after_sale_status") == REFUND_DONE) & (F.col("modify_time") < ts_literal(hi))
     ).select("order_id", "modify_time", F.explode("items").alias("i"))
@@ -146,13 +143,26 @@ def sales_refunds_by_month(t: Tables, first_month, last_month) -> DataFrame:
         F.explode(channels_of("sn", ORDER_CHANNEL_LETTERS)).alias("channel"),
     )
     booked = F.greatest("deliver_time", "modify_time")
-    per_goods = (
+    return (
         items.join(orders, "order_id")
         .where(_between(booked, lo, hi))
         .groupBy(month_of(booked).alias("month"), "channel", "goods_id")
         .agg(F.sum("_amt").alias("_amt"))
+        .withColumn("measure", F.lit("sales_refunds"))
     )
-    return _per_root(per_goods.join(_goods_fanout(t), "goods_id"), "sales_refunds")
+
+
+def sales_legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
+    """Sales and sales refunds per (month, channel, measure, root).
+
+    Both legs are summed per listing first, so the hot goods id is one row
+    per month and channel by the time it meets the category fan-out, and the
+    two small per-listing tables share one fan-out join.  A row counts in full
+    per live goods link and category link of its listing.
+    """
+    lo, hi = _month_range(first_month, last_month)
+    per_goods = _sales_per_goods(t, lo, hi).unionByName(_sales_refunds_per_goods(t, lo, hi))
+    return _per_root(per_goods.join(_goods_fanout(t), "goods_id"))
 
 
 def first_shipment_struct(shipments: str = "shipments"):
@@ -193,98 +203,111 @@ def _cost_orders(t: Tables) -> DataFrame:
     )
 
 
-def purchase_cost_by_month(t: Tables, first_month, last_month) -> DataFrame:
-    """Purchase cost per (month of first shipment, channel, root).
+def purchase_legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
+    """Purchase cost and purchase refunds per (month, channel, measure, root).
+
+    A purchase is dated by its first live shipment with a start time, chosen
+    before any period test.  Cost: live lines of purchases shipped in the
+    month.  Refunds: live items of refunds not in status 3 (NULL fails),
+    booked in the month of the later of the shipment and the refund's
+    creation.  The purchase's sales order, found by serial, must be in status
+    2, 3 or 5, and a purchase counts once per such order.
 
-    The shipment is chosen before the period test.  Lines must be live; the
-    purchase's sales order, found by serial, must be in status 2, 3 or 5.
+    Both legs come from one scan of the purchases and one join with the
+    orders: each purchase row turns its lines and refund items into
+    ``(measure, month, sku, amount)`` entries with array expressions, and a
+    single explode emits them.  Entries are summed per variant before the
+    category fan-out join.
     """
     lo, hi = _month_range(first_month, last_month)
-    purchases = (
-        t["purchase_order"]
-        .select("sn", "order_sn", "lines", first_shipment_struct().alias("s"))
-        .where(_between("s.start_time", lo, hi))
-        .select(
-            "order_sn",
-            month_of("s.start_time").alias("month"),
-            F.explode(channels_of("sn", PURCHASE_CHANNEL_LETTERS)).alias("channel"),
-            "lines",
-        )
+    start = F.col("s.start_time")
+    cost_entries = F.transform(
+        F.filter(F.col("lines"), lambda l: is_live(l["record_status"]) & _between(start, lo, hi)),
+        lambda l: F.struct(
+            F.lit("purchase_cost").alias("measure"),
+            month_of(start).alias("month"),
+            l["sku_id"].alias("sku_id"),
+            l["total_purchase_price"].alias("amount"),
+        ),
     )
-    matched = purchases.join(_cost_orders(t), "order_sn")
-    lines = matched.select("month", "channel", "_n", F.explode("lines").alias("l")).where(
-        is_live(F.col("l.record_status"))
-    )
-    per_sku = lines.groupBy("month", "channel", F.col("l.sku_id").alias("sku_id")).agg(
-        F.sum(F.col("l.total_purchase_price") * F.col("_n")).alias("_amt")
-    )
-    return _per_root(per_sku.join(_sku_fanout(t), "sku_id"), "purchase_cost")
 
+    def refund_entries(r):
+        booked = F.greatest(start, r["create_time"])
+        return F.transform(
+            F.filter(r["items"], lambda i: is_live(i["record_status"])),
+            lambda i: F.struct(
+                F.lit("purchase_refunds").alias("measure"),
+                month_of(booked).alias("month"),
+                i["sku_id"].alias("sku_id"),
+                i["total_price"].alias("amount"),
+            ),
+        )
 
-def purchase_refunds_by_month(t: Tables, first_month, last_month) -> DataFrame:
-    """Purchase refunds per (booked month, channel, root).
-
-    Booked in the month of the later of the purchase's first shipment and the
-    refund's creation.  Items must be live and the refund not in status 3
-    (NULL fails).
-    """
-    lo, hi = _month_range(first_month, last_month)
+    counted_refunds = F.filter(
+        F.col("refunds"),
+        lambda r: (r["after_sale_status"] != PURCHASE_REFUND_EXCLUDED)
+        & r["create_time"].isNotNull()
+        & _between(F.greatest(start, r["create_time"]), lo, hi),
+    )
+    entry_type = "array<struct<measure: string, month: date, sku_id: bigint, amount: decimal(18,4)>>"
+    entries = F.concat(
+        cost_entries.cast(entry_type), F.flatten(F.transform(counted_refunds, refund_entries)).cast(entry_type)
+    )
     purchases = (
         t["purchase_order"]
-        .select("sn", "order_sn", "refunds", first_shipment_struct().alias("s"))
-        .where(F.col("s.start_time") < ts_literal(hi))
+        .select("sn", "order_sn", "lines", "refunds", first_shipment_struct().alias("s"))
+        .where(start < ts_literal(hi))
         .select(
             "order_sn",
-            F.col("s.start_time").alias("start_time"),
             F.explode(channels_of("sn", PURCHASE_CHANNEL_LETTERS)).alias("channel"),
-            "refunds",
+            entries.alias("entries"),
         )
+        .where(F.size("entries") > 0)
     )
-    booked = F.greatest(F.col("start_time"), F.col("r.create_time"))
-    refunds = (
-        purchases.select("order_sn", "start_time", "channel", F.explode("refunds").alias("r"))
-        .where(
-            (F.col("r.after_sale_status") != PURCHASE_REFUND_EXCLUDED)
-            & F.col("r.create_time").isNotNull()
-            & _between(booked, lo, hi)
-        )
-        .select("order_sn", "channel", month_of(booked).alias("month"), F.explode("r.items").alias("i"))
-        .where(is_live(F.col("i.record_status")))
+    matched = purchases.join(_cost_orders(t), "order_sn").select("channel", "_n", F.explode("entries").alias("e"))
+    per_sku = matched.groupBy("e.measure", "e.month", "channel", F.col("e.sku_id").alias("sku_id")).agg(
+        F.sum(F.col("e.amount") * F.col("_n")).alias("_amt")
     )
-    matched = refunds.join(_cost_orders(t), "order_sn")
-    per_sku = matched.groupBy("month", "channel", F.col("i.sku_id").alias("sku_id")).agg(
-        F.sum(F.col("i.total_price") * F.col("_n")).alias("_amt")
+    return _per_root(per_sku.join(_sku_fanout(t), "sku_id"))
+
+
+def legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
+    """All four legs, long: ``month, channel, measure, root_id, root_name, amount``."""
+    return sales_legs_by_month(t, first_month, last_month).unionByName(
+        purchase_legs_by_month(t, first_month, last_month)
     )
-    return _per_root(per_sku.join(_sku_fanout(t), "sku_id"), "purchase_refunds")
 
 
-def _one_month(by_month, t: Tables, as_of) -> DataFrame:
+def _leg(t: Tables, as_of, measure: str) -> DataFrame:
     month, _ = month_bounds(_require(as_of))
-    return by_month(t, month, month).drop("month")
+    by_side = sales_legs_by_month if measure.startswith("sales") else purchase_legs_by_month
+    return by_side(t, month, month).where(F.col("measure") == measure).select(
+        "channel", "root_id", "root_name", F.col("amount").alias(measure)
+    )
 
 
 def category_sales(t: Tables, as_of) -> DataFrame:
     """Sales delivered in the month before ``as_of``, per channel and root:
     ``channel, root_id, root_name, sales``."""
-    return _one_month(sales_by_month, t, as_of)
+    return _leg(t, as_of, "sales")
 
 
 def category_sales_refunds(t: Tables, as_of) -> DataFrame:
     """Completed sales refunds recognised in the month before ``as_of``, per
     channel and root: ``channel, root_id, root_name, sales_refunds``."""
-    return _one_month(sales_refunds_by_month, t, as_of)
+    return _leg(t, as_of, "sales_refunds")
 
 
 def category_purchase_cost(t: Tables, as_of) -> DataFrame:
     """Purchase cost shipped in the month before ``as_of``, per channel and
     root: ``channel, root_id, root_name, purchase_cost``."""
-    return _one_month(purchase_cost_by_month, t, as_of)
+    return _leg(t, as_of, "purchase_cost")
 
 
 def category_purchase_refunds(t: Tables, as_of) -> DataFrame:
     """Purchase refunds recognised in the month before ``as_of``, per channel
     and root: ``channel, root_id, root_name, purchase_refunds``."""
-    return _one_month(purchase_refunds_by_month, t, as_of)
+    return _leg(t, as_of, "purchase_refunds")
 
 
 def bucket_of(root_name) -> F.Column:
@@ -292,30 +315,29 @@ def bucket_of(root_name) -> F.Column:
     return decode_labels(root_name, PROFIT_BUCKETS, OTHER_BUCKET)
 
 
-def combine_legs(legs: Mapping[str, DataFrame], months: list[dt.date], channels=CHANNELS) -> DataFrame:
+def combine_legs(legs: DataFrame, months: list[dt.date], channels=CHANNELS) -> DataFrame:
     """Bucket rows plus one total row per (month, channel) from the rounded legs.
 
-    Legs are stacked by name rather than joined, so a root present in some
-    legs only gets 0 for the others and two roots with one name each count
-    once.  One aggregation with two grouping sets yields the bucket rows and
-    the total rows in the same pass, so every leg is computed once.  A grid
-    of zero rows, one per (month, channel) of the request, is stacked in too:
-    it makes the total row exist even for a month and channel with no rows,
-    and adds nothing to any sum.
+    ``legs`` is the long table of :func:`legs_by_month`.  Legs are stacked,
+    not joined, so a root present in some legs only gets 0 for the others and
+    two roots with one name each count once.  One aggregation with two
+    grouping sets yields the bucket rows and the total rows in the same pass.
+    A grid of zero rows, one per (month, channel) of the request, is stacked
+    in too: it makes the total row exist even for a month and channel with no
+    rows, and adds nothing to any sum.
     """
-    stacked = None
-    for measure in MEASURES:
-        leg = legs[measure].select(
-            "month", "channel", bucket_of(F.col("root_name")).alias("bucket"), F.col(measure)
-        )
-        stacked = leg if stacked is None else stacked.unionByName(leg, allowMissingColumns=True)
+    stacked = legs.select("month", "channel", bucket_of(F.col("root_name")).alias("bucket"), "measure", "amount")
     spark = stacked.sparkSession
     # Bounded by the parameters, not by the data.
     grid = spark.createDataFrame(
         [(m, c) for m in months for c in channels], "month date, channel string"
-    ).withColumn("bucket", F.lit(None).cast("string"))
-    stacked = stacked.unionByName(grid, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(m), F.lit(0)).cast(MONEY2).alias(m) for m in MEASURES]
+    ).select("month", "channel", F.lit(None).cast("string").alias("bucket"),
+             F.lit(None).cast("string").alias("measure"), F.lit(None).cast(MONEY2).alias("amount"))
+    stacked = stacked.unionByName(grid)
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("amount"))), F.lit(0)).cast(MONEY2).alias(m)
+        for m in MEASURES
+    ]
     grouped = stacked.groupingSets(
         [["month", "channel", "bucket"], ["month", "channel"]], "month", "channel", "bucket"
     ).agg(F.grouping_id().alias("_t"), *sums)
@@ -333,16 +355,6 @@ def combine_legs(legs: Mapping[str, DataFrame], months: list[dt.date], channels=
     )
 
 
-def category_legs_by_month(t: Tables, first_month, last_month) -> dict[str, DataFrame]:
-    """The four rounded legs, keyed by month, for a range of months."""
-    return {
-        "sales": sales_by_month(t, first_month, last_month),
-        "sales_refunds": sales_refunds_by_month(t, first_month, last_month),
-        "purchase_cost": purchase_cost_by_month(t, first_month, last_month),
-        "purchase_refunds": purchase_refunds_by_month(t, first_month, last_month),
-    }
-
-
 def category_profit_report(t: Tables, as_of) -> DataFrame:
     """``channel, bucket, sales, sales_refunds, purchase_cost, purchase_refunds,
     gross_profit`` for the month before ``as_of``, total row last per channel.
@@ -350,8 +362,7 @@ def category_profit_report(t: Tables, as_of) -> DataFrame:
     ``gross_profit = sales - sales_refunds - (purchase_cost - purchase_refunds)``.
     """
     month, _ = month_bounds(_require(as_of))
-    legs = category_legs_by_month(t, month, month)
-    return combine_legs(legs, [month]).drop("month")
+    return combine_legs(legs_by_month(t, month, month), [month]).drop("month")
 
 
 def category_profit_backfill(t: Tables, first_month, last_month) -> DataFrame:
@@ -362,8 +373,7 @@ def category_profit_backfill(t: Tables, first_month, last_month) -> DataFrame:
     recognition rule, so a refund counts in exactly one month per leg.
     """
     months = months_between(first_month, last_month)
-    legs = category_legs_by_month(t, months[0], months[-1])
-    return combine_legs(legs, months)
+    return combine_legs(legs_by_month(t, months[0], months[-1]), months)
 
 
 def recognized_sales_refunds(t: Tables) -> DataFrame:
