@@ -22,6 +22,7 @@ neither loses nor double counts entries.  (With a table format that supports
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +35,19 @@ OUTPUT_SCHEMA = "customer_id bigint, last_operator string, operation_time timest
 
 
 def latest_version(spark: SparkSession, output: str, below: int | None = None) -> int | None:
-    """The highest snapshot version in ``output`` (below ``below`` if given)."""
+    """The highest snapshot version in ``output`` (below ``below`` if given).
+
+    Versions are read from the file listing of the table, which needs no
+    Spark job.
+    """
     try:
-        versions = spark.read.parquet(output).select("version")
+        files = spark.read.parquet(output).inputFiles()
     except AnalysisException:
         return None
+    found = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
     if below is not None:
-        versions = versions.where(F.col("version") < below)
-    return versions.agg(F.max("version")).first()[0]
+        found = {v for v in found if v < below}
+    return max(found) if found else None
 
 
 def read_snapshot(spark: SparkSession, output: str, version: int | None = None) -> DataFrame:
