@@ -80,6 +80,11 @@ def purchase_first_shipment(spark: SparkSession, root: str) -> DataFrame:
     return category_profit.purchase_first_shipment(_t(spark, root))
 
 
+def purchase_refund_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each countable purchase refund with the month it is booked in."""
+    return category_profit.purchase_refund_month(_t(spark, root))
+
+
 def order_channel(spark: SparkSession, root: str) -> DataFrame:
     """Channel membership of sales orders and purchases from the letters of their serials."""
     return category_profit.order_channel(_t(spark, root))
@@ -132,6 +137,11 @@ def order_profit_export(spark: SparkSession, root: str) -> DataFrame:
     return order_profit.order_profit_export(_t(spark, root), STANDARD.order_profit_since)
 
 
+def terminal_order_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Count and amount of live terminal orders per month and labelled status."""
+    return order_profit.terminal_order_status_mix(_t(spark, root))
+
+
 # Terminal customer cohorts.
 def customer_first_order(spark: SparkSession, root: str) -> DataFrame:
     """First qualifying order of every terminal customer."""

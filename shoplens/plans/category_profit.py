@@ -396,6 +396,27 @@ def recognized_sales_refunds(t: Tables) -> DataFrame:
     )
 
 
+def purchase_refund_month(t: Tables) -> DataFrame:
+    """Each purchase refund that the purchase-refund leg can count, with the
+    month it is booked in: ``purchase_id, refund_id, booked_month``.
+
+    A refund counts when its status is not 3 (NULL fails) and it has a
+    creation time, and its purchase has a first shipment; it is booked in
+    the month of the later of the two.  The leg counts it in month M exactly
+    when ``booked_month = M``.  Statuses of the purchase and of the refund
+    row are not checked, as in the leg.
+    """
+    rows = t["purchase_order"].select(
+        F.col("id").alias("purchase_id"), first_shipment_struct().alias("s"), F.explode("refunds").alias("r")
+    )
+    booked = F.greatest(F.col("s.start_time"), F.col("r.create_time"))
+    return rows.where(
+        F.col("s").isNotNull()
+        & (F.col("r.after_sale_status") != PURCHASE_REFUND_EXCLUDED)
+        & F.col("r.create_time").isNotNull()
+    ).select("purchase_id", F.col("r.id").alias("refund_id"), month_of(booked).alias("booked_month"))
+
+
 def order_channel(t: Tables) -> DataFrame:
     """``kind, id, channel``: channel membership of sales orders and purchases."""
     orders = with_channel(
@@ -590,3 +611,11 @@ def report_backfill_sql(first_month, last_month) -> str:
         start, end = month.isoformat(), add_months(month, 1).isoformat()
         parts.append(f"SELECT DATE '{start}' AS month, * FROM ({report_sql(start, end)})")
     return "\nUNION ALL\n".join(parts)
+
+PURCHASE_REFUND_MONTH_SQL = """
+WITH first_ship AS (""" + PURCHASE_FIRST_SHIPMENT_SQL + """)
+SELECT p.id AS purchase_id, u.r.id AS refund_id,
+       CAST(date_trunc('month', greatest(f.start_time, u.r.create_time)) AS DATE) AS booked_month
+FROM purchase_order p JOIN first_ship f ON f.purchase_id = p.id, (SELECT UNNEST(p.refunds) AS r) u
+WHERE u.r.after_sale_status <> 3 AND u.r.create_time IS NOT NULL
+"""

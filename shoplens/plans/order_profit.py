@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import format_date, ts_literal
+from shoplens.functions.dates import format_date, month_of, ts_literal
 from shoplens.functions.labels import TERMINAL_ORDER_STATUS, TERMINAL_ORDER_STATUS_DEFAULT, decode_labels
 from shoplens.operators.filters import is_live
 
@@ -130,6 +130,19 @@ def order_profit_export(t: Tables, since) -> DataFrame:
     ).orderBy(F.col("_t").desc(), F.col("id").desc()).drop("_t")
 
 
+def terminal_order_status_mix(t: Tables) -> DataFrame:
+    """``month, order_status, order_count, amount``: live terminal orders per
+    month of creation and labelled status (the labels of the order profit
+    export), with the sum of their receivables (NULL skipped, 0 if none).
+    Orders without a creation time are not counted."""
+    orders = t["terminal_order"].where(is_live() & F.col("create_time").isNotNull())
+    label = decode_labels("order_status", TERMINAL_ORDER_STATUS, TERMINAL_ORDER_STATUS_DEFAULT)
+    return orders.groupBy(month_of("create_time").alias("month"), label.alias("order_status")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("receivable"), F.lit(0)).cast(MONEY).alias("amount"),
+    )
+
+
 # Export labels of the order profit sheet (terminal, date, serial, mall
 # order, status, amount, cost, profit).
 ORDER_PROFIT_LABELS = {
@@ -185,3 +198,12 @@ WHERE t.record_status = 1 AND t.mall_order_id IS NOT NULL AND t.order_status <>
 
 def order_profit_export_sql(since: str) -> str:
     return ORDER_PROFIT_EXPORT_SQL.format(net=ORDER_NET_AMOUNT_SQL, cost=PURCHASE_NET_COST_SQL, since=since)
+
+TERMINAL_ORDER_STATUS_MIX_SQL = """
+SELECT CAST(date_trunc('month', create_time) AS DATE) AS month,
+       CASE order_status WHEN 0 THEN '待确认' WHEN 1 THEN '待发货' WHEN 2 THEN '已取消'
+            WHEN 3 THEN '已发货' WHEN 4 THEN '已完成' WHEN 5 THEN '已完成' ELSE '待确认' END AS order_status,
+       COUNT(*) AS order_count, CAST(COALESCE(SUM(receivable), 0) AS DECIMAL(18,4)) AS amount
+FROM terminal_order WHERE record_status = 1 AND create_time IS NOT NULL
+GROUP BY 1, 2
+"""

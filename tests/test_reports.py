@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shoplens.functions.dates import month_bounds
-from shoplens.plans import cohort, consultant, crm, order_profit
+from shoplens.plans import category_profit, cohort, consultant, crm, order_profit
 from tests.compare import assert_same_rows
 
 AS_OF = dt.date(2024, 7, 15)
@@ -31,6 +31,11 @@ CASES = {
         lambda t: order_profit.order_profit_export(t, dt.datetime(2024, 1, 1)),
         order_profit.order_profit_export_sql("2024-01-01"),
     ),
+    "terminal_order_status_mix": (order_profit.terminal_order_status_mix, order_profit.TERMINAL_ORDER_STATUS_MIX_SQL),
+    "purchase_refund_month": (category_profit.purchase_refund_month, category_profit.PURCHASE_REFUND_MONTH_SQL),
+    "recognized_sales_refunds": (category_profit.recognized_sales_refunds, category_profit.RECOGNIZED_SALES_REFUNDS_SQL),
+    "purchase_first_shipment": (category_profit.purchase_first_shipment, category_profit.PURCHASE_FIRST_SHIPMENT_SQL),
+    "order_channel": (category_profit.order_channel, category_profit.ORDER_CHANNEL_SQL),
     "customer_first_order": (cohort.customer_first_order, cohort.CUSTOMER_FIRST_ORDER_SQL),
     "customer_period_spend": (cohort.customer_period_spend, cohort.CUSTOMER_PERIOD_SPEND_SQL),
     "advisor_lookup": (cohort.advisor_lookup, cohort.ADVISOR_LOOKUP_SQL),
