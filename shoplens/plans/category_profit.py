@@ -43,6 +43,7 @@ from shoplens.functions.dates import (
 )
 from shoplens.functions.labels import OTHER_BUCKET, PROFIT_BUCKETS, TOTAL_LABEL, decode_labels
 from shoplens.operators.catalog import goods_category_fanout, sku_category_fanout
+from shoplens.sinks.tables import write_partitioned, write_report
 from shoplens.operators.filters import (
     ORDER_CHANNEL_LETTERS,
     PURCHASE_CHANNEL_LETTERS,
@@ -376,6 +377,19 @@ def category_profit_backfill(t: Tables, first_month, last_month) -> DataFrame:
     return combine_legs(legs_by_month(t, months[0], months[-1]), months)
 
 
+def write_category_profit_sheets(report: DataFrame, root: str, fmt: str = "xlsx") -> None:
+    """Write the report as one sheet per channel, bucket rows first and the
+    total row last."""
+    total_last = (F.col("bucket") == TOTAL_LABEL).cast("int")
+    write_report({"category_profit": report}, root, fmt=fmt, split_by="channel", order_by=[total_last, F.col("bucket")])
+
+
+def write_category_profit_backfill(backfill: DataFrame, path: str) -> None:
+    """Write the backfill partitioned by month; rerunning a month replaces
+    only that month."""
+    write_partitioned(backfill, path, ["month"])
+
+
 def recognized_sales_refunds(t: Tables) -> DataFrame:
     """Completed sales refunds with the month they are booked in.
 

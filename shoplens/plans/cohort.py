@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import add_months, left_open_month_of, month_start, months_between, ts_literal
 from shoplens.functions.labels import CUSTOMER_TYPES, decode_labels
 from shoplens.operators.filters import is_live
+from shoplens.sinks.tables import write_export
 
 Tables = Mapping[str, DataFrame]
 
@@ -153,6 +154,12 @@ def cohort_headers(as_of) -> dict[str, str]:
     }
 
 
+def write_first_order_cohort(cohort: DataFrame, path: str, as_of) -> None:
+    """Write the cohort as one CSV file whose spend columns are headed with
+    the names of their months."""
+    write_export(cohort.drop("user_terminal_info_id"), path, cohort_headers(as_of), order_by=["first_order_date", "company"])
+
+
 def _cohort_label(col: str):
     """End of the left-open month holding ``col``: the cohort month it counts in."""
     return F.add_months(left_open_month_of(col), 1)

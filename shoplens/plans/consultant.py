@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import add_months, month_bounds, month_of, month_start, months_between, ts_literal
 from shoplens.operators.filters import is_live
+from shoplens.sinks.tables import write_partitioned, write_report
 
 Tables = Mapping[str, DataFrame]
 
@@ -267,3 +268,15 @@ def consultant_backfill_sql(first_month, last_month) -> str:
         start, end = month.isoformat(), add_months(month, 1).isoformat()
         parts.append(f"SELECT DATE '{start}' AS month, * FROM ({consultant_summary_sql(start, end)})")
     return "\nUNION ALL\n".join(parts)
+
+
+def write_consultant_workbook(sheets: dict[str, DataFrame], root: str, fmt: str = "xlsx") -> None:
+    """Write the sheets of :func:`consultant_trade_report` (summary, orders,
+    refunds), each in its own folder under ``root``."""
+    write_report(sheets, root, fmt=fmt, order_by=["consultant_id"])
+
+
+def write_consultant_backfill(backfill: DataFrame, path: str) -> None:
+    """Write the backfill partitioned by month; rerunning a month replaces
+    only that month."""
+    write_partitioned(backfill, path, ["month"])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import format_date, month_of, ts_literal
 from shoplens.functions.labels import TERMINAL_ORDER_STATUS, TERMINAL_ORDER_STATUS_DEFAULT, decode_labels
 from shoplens.operators.filters import is_live
+from shoplens.sinks.tables import write_export
 
 Tables = Mapping[str, DataFrame]
 
@@ -157,6 +158,11 @@ ORDER_PROFIT_LABELS = {
 }
 
 
+def write_order_profit_export(export: DataFrame, path: str) -> None:
+    """Write the export as one CSV file with labelled columns, newest first."""
+    write_export(export.drop("id"), path, ORDER_PROFIT_LABELS)
+
+
 ORDER_NET_AMOUNT_SQL = """
 SELECT o.id AS order_id, o.p_order_id,
        CAST(COALESCE(o.receivable, 0)

@@ -123,3 +123,46 @@ def test_write_partitioned_replaces_only_present_months(spark):
     write_partitioned(spark.createDataFrame([(feb, 20)], "month date, v int"), root, ["month"])
     got = sorted((r.month, r.v) for r in spark.read.parquet(root).collect())
     assert got == [(jan, 1), (feb, 20)]
+
+
+def test_profit_sheets_one_per_channel_total_last(spark, tables):
+    from shoplens.plans import category_profit as cp
+
+    report = cp.category_profit_report(tables, dt.date(2024, 7, 15))
+    root = tempfile.mkdtemp(prefix="sheets-")
+    cp.write_category_profit_sheets(report, root)
+    back = read_workbooks(spark, os.path.join(root, "category_profit"), sheet="category_profit").collect()
+    by_channel: dict = {}
+    for r in sorted(back, key=lambda r: (r.path, r.row_no)):
+        by_channel.setdefault(r.path.split("channel=")[1].split("/")[0], []).append(r)
+    assert set(by_channel) == {"trader", "terminal"}
+    for channel, rows in by_channel.items():
+        assert rows[-1].bucket == "合计"
+        want = {(r.bucket, str(r.gross_profit)) for r in report.where(F.col("channel") == channel).collect()}
+        assert {(r.bucket, r.gross_profit) for r in rows} == want
+
+
+def test_labelled_export_is_one_ordered_file(spark, tables):
+    from shoplens.plans import order_profit as op
+
+    export = op.order_profit_export(tables, dt.datetime(2024, 1, 1))
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "out")
+    op.write_order_profit_export(export, path)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 1
+    back = spark.read.option("header", "true").csv(os.path.join(path, files[0]))
+    assert back.columns == [op.ORDER_PROFIT_LABELS[c] for c in export.columns if c != "id"]
+    dates = [r[0] for r in back.select(op.ORDER_PROFIT_LABELS["order_date"]).collect()]
+    assert dates == sorted(dates, reverse=True)
+    assert back.count() == export.count()
+
+
+def test_snapshot_versions_switch_in_one_step(spark):
+    from shoplens.sinks.tables import read_snapshot, write_snapshot
+
+    root = os.path.join(tempfile.mkdtemp(prefix="snap-"), "category")
+    write_snapshot(spark.createDataFrame([(1, "a")], "id long, logo string"), root)
+    write_snapshot(spark.createDataFrame([(1, "b")], "id long, logo string"), root)
+    # A version whose write never committed is not read.
+    os.makedirs(os.path.join(root, "version=7"))
+    assert [tuple(r) for r in read_snapshot(spark, root).collect()] == [(1, "b")]
