@@ -166,3 +166,19 @@ def test_snapshot_versions_switch_in_one_step(spark):
     # A version whose write never committed is not read.
     os.makedirs(os.path.join(root, "version=7"))
     assert [tuple(r) for r in read_snapshot(spark, root).collect()] == [(1, "b")]
+
+
+def test_command_line_writes_month_partitions(spark, tables, scale):
+    from shoplens.__main__ import main
+
+    if scale != "sf0.001":
+        return
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "profit")
+    assert main(["consultant_report_backfill", "--tables", tables.root, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert "month" in written.columns
+    from shoplens import jobs
+
+    want = jobs.consultant_report_backfill(spark, tables.root)
+    cols = want.columns
+    assert sorted(tuple(r) for r in written.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
