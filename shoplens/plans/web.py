@@ -16,6 +16,17 @@ from shoplens.operators.links import extract_links, resolve_url
 Tables = Mapping[str, DataFrame]
 
 
+def page_urls(spark, base: str, first: int, last: int) -> DataFrame:
+    """``page, url`` of the listing pages ``first`` to ``last`` of a site:
+    ``base/?page=n``, page 1 being the bare ``base``."""
+    pages = spark.range(first, last + 1).select(F.col("id").cast("int").alias("page"))
+    root = base.rstrip("/")
+    return pages.select(
+        "page",
+        F.when(F.col("page") == 1, F.lit(base)).otherwise(F.concat(F.lit(root + "/?page="), F.col("page").cast("string"))).alias("url"),
+    )
+
+
 def page_title(pages: DataFrame) -> DataFrame:
     """``page_id, title``: first two ``|``-separated parts of each page's title."""
     return pages.select("page_id", _page_title(F.col("html")).alias("title"))

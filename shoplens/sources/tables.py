@@ -27,6 +27,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_documents(spark: SparkSession, path: str, schema, fmt: str = "json") -> DataFrame:
+    """Read an export of a document store (JSON Lines by default) with a
+    declared schema: fields not in the schema are ignored and missing ones
+    read as NULL, so documents of differing shapes load into one table.
+    ``fmt`` may name any Spark source, so a connector can replace the export.
+    """
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
 class Tables(Mapping[str, DataFrame]):
     """Lazy mapping from table name to DataFrame under one root folder.
 

@@ -182,3 +182,29 @@ def test_command_line_writes_month_partitions(spark, tables, scale):
     want = jobs.consultant_report_backfill(spark, tables.root)
     cols = want.columns
     assert sorted(tuple(r) for r in written.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_read_documents_with_declared_schema(spark):
+    from shoplens.schemas import schema_of
+    from shoplens.sources.tables import read_documents
+
+    folder = tempfile.mkdtemp(prefix="docs-")
+    # Made up for the test: two exported log documents of different shapes.
+    with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"_id": "a1", "customerId": 7, "operatorName": "张三\\u3000", "extra": 1}\n')
+        fh.write('{"_id": "a2", "operationTime": "2024-03-01T10:00:00"}\n')
+    rows = {r["_id"]: r for r in read_documents(spark, folder, schema_of("crm_oplog")).collect()}
+    assert rows["a1"].customerId == 7 and rows["a1"].operatorName == "张三　"
+    assert rows["a2"].customerId is None and rows["a2"].operationTime == dt.datetime(2024, 3, 1, 10, 0)
+    assert "extra" not in rows["a1"].asDict()
+
+
+def test_page_urls(spark):
+    from shoplens.plans.web import page_urls
+
+    got = [tuple(r) for r in page_urls(spark, "https://site.test/list/", 1, 3).orderBy("page").collect()]
+    assert got == [
+        (1, "https://site.test/list/"),
+        (2, "https://site.test/list/?page=2"),
+        (3, "https://site.test/list/?page=3"),
+    ]
