@@ -22,11 +22,29 @@ BASE_CONF = {
 }
 
 
+# Settings for large clusters, applied by ``build_session(cluster=True)``.
+# AQE sizes shuffle partitions at run time from an advisory size, so the
+# static partition count only needs to be large enough for the biggest
+# stage; skewed partitions of a join are split once they are several times
+# the median; files are split into 256 MiB scan tasks.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "shoplens",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     """Create or reuse a session with the library's base settings.
 
@@ -36,7 +54,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in BASE_CONF.items():
+    for key, value in {**BASE_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
