@@ -31,22 +31,31 @@ def url_parent(url) -> Column:
     return F.when(F.instr(u, "/") > 0, F.regexp_extract(u, r"(?s)^(.*)/", 1))
 
 
-# Characters kept from a free-text price after commas become dots.
-_PRICE_DROP = r"[^0-9.\-]"
+# Characters kept from a free-text price after commas become dots: any
+# decimal digit (Unicode, as spreadsheets hold full-width and other digits),
+# the dot and the minus sign.
+_PRICE_DROP = r"(?U)[^\d.\-]"
 _DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Digits of other scripts and their ASCII values, in order 0 to 9:
+# full-width, Arabic-Indic, extended Arabic-Indic and Devanagari.
+_OTHER_DIGITS = "０１２３４５６７８９" "٠١٢٣٤٥٦٧٨٩" "۰۱۲۳۴۵۶۷۸۹" "०१२३४५६७८९"
+_ASCII_DIGITS = "0123456789" * 4
 
 
 def convert_price(raw, rate: float | str | decimal.Decimal = "0.0096") -> tuple[Column, Column]:
     """Amount in another currency and an error, from a free-text price.
 
-    Every comma becomes a dot, then only digits, ``.`` and ``-`` are kept.
+    Every comma becomes a dot, then only digits (of any script), ``.`` and
+    ``-`` are kept; full-width and other common digit forms read as their
+    ASCII values.
     Nothing kept: amount and error are NULL (the cell stays as it was).
     A decimal number: it times ``rate``, rounded half up to 2 places.
     Anything else: amount NULL, error ``unparsable``.  So ``1,000`` reads
     as 1.000 and ``1,234.50`` is unparsable.
     """
     kept = F.regexp_replace(F.translate(_col(raw), ",", "."), _PRICE_DROP, "")
-    number = F.when(kept.rlike(_DECIMAL_TEXT), kept.try_cast("decimal(38,10)"))
+    ascii_kept = F.translate(kept, _OTHER_DIGITS, _ASCII_DIGITS)
+    number = F.when(ascii_kept.rlike(_DECIMAL_TEXT), ascii_kept.try_cast("decimal(38,10)"))
     factor = F.lit(decimal.Decimal(str(rate)))
     amount = F.round(number * factor, 2).try_cast("decimal(18,2)")
     has_text = kept.isNotNull() & (F.length(kept) > 0)
