@@ -42,7 +42,8 @@ class FileSpool:
     def __init__(self, folder):
         self.path = os.path.join(folder, f"{os.getpid()}.txt")
 
-    def publish(self, exchange, routing_key, body):
+    def publish(self, exchange, routing_key, body, persistent=True):
+        assert persistent
         with open(self.path, "a", encoding="utf-8") as fh:
             fh.write(body + "\n")
 
