@@ -34,14 +34,14 @@ from shoplens.session import ensure_checkpoint_dir
 Translator = Callable[[str], str]
 
 # Comments, whole script and style elements, any other tag (a '<' followed by
-# a letter, '/', '!' or '?'), a run of text (which may hold a '<' that starts
+# a letter, '/', '!' or '?', closed or still open at the end), a run of text (which may hold a '<' that starts
 # no tag, as in "a < b"), or a '<' that opens a tag never closed.  Together
 # they cover every character.  The text run is written as an unrolled loop
 # with possessive quantifiers: Java's regex engine recurses per repetition of
 # a group, so "(a|b)+" over a long page would overflow the stack.
 HTML_TOKEN = (
     r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
-    r"|<[a-z/!?][^<>]*>|(?:[^<]|<(?![a-z/!?]))[^<]*+(?:<(?![a-z/!?])[^<]*+)*+|<"
+    r"|<[a-z/!?][^<>]*+(?:>|$)|(?:[^<]|<(?![a-z/!?]))[^<]*+(?:<(?![a-z/!?])[^<]*+)*+|<"
 )
 
 
@@ -111,7 +111,8 @@ def html_tokens(df: DataFrame, key: str, html: str) -> DataFrame:
     comment token).
     """
     tokens = df.select(key, F.posexplode(F.regexp_extract_all(F.col(html), F.lit(HTML_TOKEN), 0)).alias("pos", "token"))
-    visible = ~F.col("token").startswith("<") & (F.trim(F.col("token"), F.lit(" \t\r\n\f")) != "")
+    markup = F.col("token").rlike(r"(?s)^<([a-zA-Z/!?]|$)")
+    visible = ~markup & (F.trim(F.col("token"), F.lit(" \t\r\n\f")) != "")
     return tokens.withColumn("is_text", visible)
 
 

@@ -36,6 +36,7 @@ HTML = [
     (3, ""),
     (4, "plain words only"),
     (5, "<p>fix this</p><p>keep</p>"),
+    (6, "<p>< 3 apples</p><a"),
 ]
 
 
@@ -87,6 +88,7 @@ def test_translate_html_changes_only_visible_text(spark):
     assert got[3] == ("", 0)
     assert got[4] == ("PLAIN WORDS ONLY", 0)
     assert got[5] == ("<p>fix this</p><p>KEEP</p>", 1)
+    assert got[6] == ("<p>&lt; 3 APPLES</p><a", 0)
 
 
 def test_translate_json_field_passes_other_documents_through(spark):
