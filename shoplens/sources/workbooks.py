@@ -173,15 +173,19 @@ def read_sheet_cells(
     spark: SparkSession, path: str | Sequence[str], sheet: int | str = 0, skip_rows: int = 0
 ) -> DataFrame:
     """``path, row_no, header, cells``: every data row of the chosen sheet
-    with the header of its file, both as arrays of text."""
+    with the header of its file, both as arrays of text.
+
+    The first ``skip_rows`` lines of the sheet are skipped (blank lines
+    count, as in a spreadsheet); the next line present is the header.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for p, content in zip(pdf["path"], pdf["content"]):
                 header = None
-                for i, (row_no, cells) in enumerate(iter_rows(bytes(content), sheet)):
-                    if i < skip_rows:
+                for row_no, cells in iter_rows(bytes(content), sheet):
+                    if row_no <= skip_rows:
                         continue
                     if header is None:
                         header = [c if c is not None else "" for c in cells]

@@ -49,10 +49,9 @@ def test_workbook_by_sheet_name_and_skip(spark):
     df = spark.createDataFrame([("title row",), ("h",), ("v1",)], "c string")
     root = tempfile.mkdtemp(prefix="wb-")
     write_workbooks(df.coalesce(1), root, sheet="first").collect()
-    got = read_workbooks(spark, root, sheet="first", skip_rows=2).collect()
-    assert [(r.row_no, r.title_row if "title_row" in r else None) for r in got] or True
-    cols = read_workbooks(spark, root, sheet="first", skip_rows=2).columns
-    assert cols == ["path", "row_no", "h"]
+    got = read_workbooks(spark, root, sheet="first", skip_rows=2)
+    assert got.columns == ["path", "row_no", "h"]
+    assert [(r.row_no, r.h) for r in got.collect()] == [(4, "v1")]
     assert read_workbooks(spark, root, sheet="missing", columns=["c"]).count() == 0
 
 
