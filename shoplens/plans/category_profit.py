@@ -204,7 +204,9 @@ def _cost_orders(t: Tables) -> DataFrame:
     )
 
 
-def purchase_legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
+def purchase_legs_by_month(
+    t: Tables, first_month, last_month, measures=("purchase_cost", "purchase_refunds")
+) -> DataFrame:
     """Purchase cost and purchase refunds per (month, channel, measure, root).
 
     A purchase is dated by its first live shipment with a start time, chosen
@@ -218,7 +220,8 @@ def purchase_legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
     orders: each purchase row turns its lines and refund items into
     ``(measure, month, sku, amount)`` entries with array expressions, and a
     single explode emits them.  Entries are summed per variant before the
-    category fan-out join.
+    category fan-out join.  ``measures`` limits the work to one leg: only
+    purchases shipped in the range are then read for the cost leg.
     """
     lo, hi = _month_range(first_month, last_month)
     start = F.col("s.start_time")
@@ -251,13 +254,20 @@ def purchase_legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
         & _between(F.greatest(start, r["create_time"]), lo, hi),
     )
     entry_type = "array<struct<measure: string, month: date, sku_id: bigint, amount: decimal(18,4)>>"
-    entries = F.concat(
-        cost_entries.cast(entry_type), F.flatten(F.transform(counted_refunds, refund_entries)).cast(entry_type)
-    )
+    parts = []
+    if "purchase_cost" in measures:
+        parts.append(cost_entries.cast(entry_type))
+    if "purchase_refunds" in measures:
+        parts.append(F.flatten(F.transform(counted_refunds, refund_entries)).cast(entry_type))
+    if not parts:
+        raise ValueError(f"no purchase measure among {measures!r}")
+    entries = F.concat(*parts) if len(parts) > 1 else parts[0]
+    # Refunds may be booked after the shipment's month; cost needs the month itself.
+    shipped = _between(start, lo, hi) if "purchase_refunds" not in measures else start < ts_literal(hi)
     purchases = (
         t["purchase_order"]
         .select("sn", "order_sn", "lines", "refunds", first_shipment_struct().alias("s"))
-        .where(start < ts_literal(hi))
+        .where(shipped)
         .select(
             "order_sn",
             F.explode(channels_of("sn", PURCHASE_CHANNEL_LETTERS)).alias("channel"),
@@ -281,8 +291,11 @@ def legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
 
 def _leg(t: Tables, as_of, measure: str) -> DataFrame:
     month, _ = month_bounds(_require(as_of))
-    by_side = sales_legs_by_month if measure.startswith("sales") else purchase_legs_by_month
-    return by_side(t, month, month).where(F.col("measure") == measure).select(
+    if measure.startswith("sales"):
+        legs = sales_legs_by_month(t, month, month)
+    else:
+        legs = purchase_legs_by_month(t, month, month, measures=(measure,))
+    return legs.where(F.col("measure") == measure).select(
         "channel", "root_id", "root_name", F.col("amount").alias(measure)
     )
 
