@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.fetch import Fetcher, fetch_with_retries
 
 WRITE_SCHEMA = "url string, path string, status string, bytes long, attempts int, error string"
@@ -108,4 +109,8 @@ def fetch_to_files(
                 rows.append((u, p, "written", len(data), used, None))
             yield pd.DataFrame(rows, columns=["url", "path", "status", "bytes", "attempts", "error"])
 
-    return staged.mapInPandas(run, WRITE_SCHEMA)
+    written = staged.mapInPandas(run, WRITE_SCHEMA)
+    # Fetching and writing happen once, here; the status table is read back
+    # from the session's checkpoint folder however often it is used.
+    ensure_checkpoint_dir(written.sparkSession)
+    return written.checkpoint(eager=True)

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 Fetcher = Callable[[str], bytes]
 
 FETCH_SCHEMA = "url string, status string, content binary, attempts int, error string"
@@ -44,7 +46,8 @@ def fetch_urls(
 ) -> DataFrame:
     """``url, status, content, attempts, error`` for each distinct URL of ``df``.
 
-    ``status`` is ``ok`` or ``failed``.  Use this where the bodies are read
+    ``status`` is ``ok`` or ``failed``.  The result is checkpointed, so each
+    URL is requested once however often it is used.  Use this where the bodies are read
     by later steps (pages, playlists); for files that only need storing,
     :func:`shoplens.sinks.blobs.fetch_to_files` keeps bytes out of the plan.
     """
@@ -61,4 +64,8 @@ def fetch_urls(
                 rows.append((u, "ok" if content is not None else "failed", content, used, error))
             yield pd.DataFrame(rows, columns=["url", "status", "content", "attempts", "error"])
 
-    return urls.mapInPandas(run, FETCH_SCHEMA)
+    fetched = urls.mapInPandas(run, FETCH_SCHEMA)
+    # Stored once in the session's checkpoint folder: later steps (and a
+    # re-planned join) read the bodies instead of requesting them again.
+    ensure_checkpoint_dir(fetched.sparkSession)
+    return fetched.checkpoint(eager=True)
