@@ -4,12 +4,16 @@ each refund is booked in exactly one month."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import re
+import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import add_months
+from shoplens.functions.text import convert_price
 from shoplens.operators.catalog import best_path_match
 from shoplens.plans import category_profit as cp
 
@@ -74,3 +78,28 @@ def test_each_refund_is_booked_in_one_month(tables):
     }
     for m, value in single.items():
         assert monthly[m] == value
+
+
+def price_rule(raw, rate=decimal.Decimal("0.0096")):
+    """The price rule in plain Python: commas become dots, only digits, '.'
+    and '-' stay; a decimal number is converted and rounded half up."""
+    if raw is None:
+        return None, None
+    kept = "".join(ch for ch in raw.replace(",", ".") if ch.isdecimal() or ch in ".-")
+    if not kept:
+        return None, None
+    ascii_kept = "".join(str(unicodedata.decimal(ch)) if ch.isdecimal() else ch for ch in kept)
+    if not re.fullmatch(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)", ascii_kept):
+        return None, "unparsable"
+    value = (decimal.Decimal(ascii_kept) * rate).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+    return value, None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789０１２３,.-¥ a", max_size=12)), min_size=1, max_size=30))
+def test_convert_price_equals_plain_rule(spark, raws):
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "i long, raw string")
+    amount, error = convert_price(F.col("raw"))
+    got = {r.i: (r.a, r.e) for r in df.select("i", amount.alias("a"), error.alias("e")).collect()}
+    for i, raw in enumerate(raws):
+        assert got[i] == price_rule(raw), raw
