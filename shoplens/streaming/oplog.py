@@ -11,12 +11,17 @@ of being dropped, and repeated entries change nothing.  No watermark is
 needed because the state is bounded by the number of customers, not by time.
 
 Each micro-batch emits only the customers it changed (update mode), and the
-batch is upserted by ``customer_id`` into the output table: the output is a
-series of snapshot versions, version ``n`` being version ``n - 1`` with the
-changed customers replaced.  A batch that runs again after a failure rewrites
-its own version from the same inputs, so a restart from the checkpoint
-neither loses nor double counts entries.  (With a table format that supports
-``MERGE``, the snapshot rewrite becomes a ``MERGE`` on ``customer_id``.)
+batch is upserted by ``customer_id`` into the output table.  Customers are
+spread over ``buckets`` by a hash of their id, and the table is a set of
+bucket versions: batch ``n`` writes version ``n`` of the buckets it touches
+only, each being that bucket's previous version with the changed customers
+replaced, and a reader takes the latest version of every bucket.  A small
+batch therefore rewrites a few buckets, not the whole table.  The batch's
+updates are first staged under their batch id, so the micro-batch plan runs
+once; a batch that runs again after a failure rewrites its own stage and
+versions from the same inputs, so a restart from the checkpoint neither loses
+nor double counts entries.  (With a table format that supports ``MERGE``,
+this becomes a ``MERGE`` on ``customer_id``.)
 """
 
 from __future__ import annotations
@@ -34,40 +39,61 @@ from shoplens.schemas import schema_of
 OUTPUT_SCHEMA = "customer_id bigint, last_operator string, operation_time timestamp_ntz"
 
 
-def latest_version(spark: SparkSession, output: str, below: int | None = None) -> int | None:
-    """The highest snapshot version in ``output`` (below ``below`` if given).
+COLUMNS = ("customer_id", "last_operator", "operation_time")
+DEFAULT_BUCKETS = 64
 
-    Versions are read from the file listing of the table, which needs no
-    Spark job.
-    """
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+
+
+def bucket_versions(spark: SparkSession, output: str, below: int | None = None) -> dict[int, int]:
+    """``bucket -> latest version`` of the output table (versions below
+    ``below`` only, if given).  Read from the table's file listing, which
+    needs no Spark job; staged batches are hidden from it."""
     try:
         files = spark.read.parquet(output).inputFiles()
     except AnalysisException:
-        return None
-    found = {int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))}
-    if below is not None:
-        found = {v for v in found if v < below}
-    return max(found) if found else None
-
-
-def read_snapshot(spark: SparkSession, output: str, version: int | None = None) -> DataFrame:
-    """One version of the output table (the latest by default)."""
-    v = latest_version(spark, output) if version is None else version
-    if v is None:
+        return {}
+    latest: dict[int, int] = {}
+    for f in files:
+        m = re.search(r"/version=(\d+)/bucket=(\d+)/", f)
+        if m:
+            version, bucket = int(m.group(1)), int(m.group(2))
+            if below is None or version < below:
+                latest[bucket] = max(latest.get(bucket, -1), version)
+    return latest
+
+
+def _bucket_paths(output: str, versions: dict[int, int], only=None) -> list[str]:
+    return [
+        os.path.join(output, f"version={v}", f"bucket={b}")
+        for b, v in sorted(versions.items())
+        if only is None or b in only
+    ]
+
+
+def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
+    """The current output table: the latest version of every bucket."""
+    paths = _bucket_paths(output, bucket_versions(spark, output))
+    if not paths:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.parquet(os.path.join(output, f"version={v}")).select("customer_id", "last_operator", "operation_time")
+    return spark.read.parquet(*paths).select(*COLUMNS)
 
 
-def _upsert(output: str):
+def _upsert(output: str, buckets: int):
     def run(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        previous = latest_version(spark, output, below=batch_id)
-        changed = updates.select("customer_id", "last_operator", "operation_time")
-        if previous is not None:
-            old = read_snapshot(spark, output, previous)
+        stage = os.path.join(output, "_stage", f"batch={batch_id}")
+        updates.select(*COLUMNS).withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(stage)
+        changed = spark.read.schema(f"{OUTPUT_SCHEMA}, bucket int").parquet(stage)
+        touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
+        previous = _bucket_paths(output, bucket_versions(spark, output, below=batch_id), only=touched)
+        if previous:
+            old = spark.read.parquet(*previous).select(*COLUMNS).withColumn("bucket", _bucket(buckets))
             kept = old.join(changed.select("customer_id"), "customer_id", "left_anti")
             changed = kept.unionByName(changed)
-        changed.write.mode("overwrite").parquet(os.path.join(output, f"version={batch_id}"))
+        changed.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(output, f"version={batch_id}"))
 
     return run
 
@@ -79,16 +105,18 @@ def run_last_operator_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
     fmt: str = "parquet",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Process every log file in ``landing`` not yet seen by ``checkpoint``
-    and stop; a scheduler calls this again for new files."""
+    and stop; a scheduler calls this again for new files.  ``buckets`` must
+    stay the same for one output table."""
     reader = spark.readStream.schema(schema_of("crm_oplog")).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         newest_log_entries(reader.load(landing))
         .writeStream.outputMode("update")
-        .foreachBatch(_upsert(output))
+        .foreachBatch(_upsert(output, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
