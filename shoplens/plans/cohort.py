@@ -177,8 +177,13 @@ def first_order_cohort_backfill(t: Tables, first_month, last_month) -> DataFrame
     first = _first_orders(t).where(F.col("create_time").isNotNull()).select(
         "user_terminal_info_id", _cohort_label("create_time").alias("month")
     ).where(F.col("month").between(months[0], months[-1]))
-    orders = qualifying_orders(t["terminal_order"]).where(F.col("create_time").isNotNull()).select(
-        "user_terminal_info_id", _cohort_label("create_time").alias("month"), "receivable"
+    # Spend is summed per customer and month before the join, so a very
+    # active customer is one row per month by the time it meets the cohort.
+    orders = (
+        qualifying_orders(t["terminal_order"])
+        .where(F.col("create_time").isNotNull())
+        .groupBy("user_terminal_info_id", _cohort_label("create_time").alias("month"))
+        .agg(F.sum("receivable").alias("receivable"))
     )
     # A NULL customer id is one group, as in the first-order table, so the
     # join is null-safe and customers are counted from the first orders.
