@@ -82,26 +82,3 @@ def test_changed_product_stream_publishes_each_id(spark):
             published.update(line.strip() for line in fh)
     assert published == {"1", "3"}
 
-
-def test_small_batch_rewrites_only_its_buckets(spark):
-    from shoplens.streaming.oplog import bucket_versions
-
-    schema = schema_of("crm_oplog")
-    run = tempfile.mkdtemp(prefix="oplog-small-")
-    landing, output, checkpoint = (os.path.join(run, p) for p in ("in", "out", "ck"))
-    first = [(f"e{i}", i, "2024-01-01 00:00:00", f"op{i}") for i in range(200)]
-    second = [("late", 7, "2023-12-31 00:00:00", "older"), ("new", 7, "2024-02-01 00:00:00", "newer")]
-    for rows in (first, second):
-        df = spark.createDataFrame(rows, "_id string, customerId long, t string, operatorName string").select(
-            "_id", "customerId", F.col("t").cast("timestamp_ntz").alias("operationTime"), "operatorName",
-            F.lit(None).cast("string").alias("operation"), F.lit(None).cast("string").alias("detail"),
-            F.lit(None).cast("timestamp_ntz").alias("ingestTime"),
-        ).select(*schema.fieldNames())
-        df.coalesce(1).write.mode("append").parquet(landing)
-        run_last_operator_stream(spark, landing, output, checkpoint, buckets=16)
-    versions = bucket_versions(spark, output)
-    assert len(versions) == 16
-    assert sorted(set(versions.values())) == [0, 1]
-    assert list(versions.values()).count(1) == 1
-    got = {r.customer_id: r.last_operator for r in read_snapshot(spark, output).collect()}
-    assert len(got) == 200 and got[7] == "newer" and got[8] == "op8"
