@@ -207,3 +207,15 @@ def test_page_urls(spark):
         (2, "https://site.test/list/?page=2"),
         (3, "https://site.test/list/?page=3"),
     ]
+
+
+def test_command_line_writes_report_workbooks(spark, tables, scale):
+    from shoplens.__main__ import main
+
+    if scale != "sf0.001":
+        return
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-report-"), "consultants")
+    assert main(["consultant_trade_report", "--as-report", "--tables", tables.root, "--out", out]) == 0
+    assert sorted(os.listdir(out)) == ["orders", "refunds", "summary"]
+    summary = read_workbooks(spark, os.path.join(out, "summary"), sheet="summary")
+    assert "consultant_id" in summary.columns
