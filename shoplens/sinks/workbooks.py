@@ -12,7 +12,7 @@ moved into place.  ``root`` may be any location ``pyarrow.fs`` understands.
 from __future__ import annotations
 
 import datetime as dt
-import decimal
+import numbers
 import posixpath
 import re
 import uuid
@@ -21,6 +21,7 @@ from urllib.parse import quote
 from collections.abc import Iterator, Sequence
 from xml.sax.saxutils import escape
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +77,11 @@ def _column_letters(i: int) -> str:
 def _cell(ref: str, value) -> str:
     if value is None or (isinstance(value, float) and value != value):
         return ""
-    if isinstance(value, bool):
+    # pandas hands over numpy scalars: numpy.bool_ is no bool, and numpy
+    # integers are no int, but both are numbers.
+    if isinstance(value, (bool, np.bool_)):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, (int, float, decimal.Decimal)) and not isinstance(value, bool):
+    if isinstance(value, numbers.Number):
         return f'<c r="{ref}"><v>{value}</v></c>'
     if isinstance(value, (dt.datetime, pd.Timestamp)):
         value = value.isoformat(sep=" ")

@@ -219,3 +219,17 @@ def test_command_line_writes_report_workbooks(spark, tables, scale):
     assert sorted(os.listdir(out)) == ["orders", "refunds", "summary"]
     summary = read_workbooks(spark, os.path.join(out, "summary"), sheet="summary")
     assert "consultant_id" in summary.columns
+
+
+def test_workbook_cells_keep_numbers_and_booleans_typed(spark):
+    import zipfile
+
+    df = spark.createDataFrame([(7, True, 2.5, "x")], "n long, flag boolean, amount double, s string")
+    root = tempfile.mkdtemp(prefix="wb-types-")
+    files = write_workbooks(df, root, sheet="t").collect()
+    with zipfile.ZipFile(files[0].path) as zf:
+        sheet = zf.read("xl/worksheets/sheet1.xml").decode("utf-8")
+    assert '<c r="A2"><v>7</v></c>' in sheet
+    assert '<c r="B2" t="b"><v>1</v></c>' in sheet
+    assert '<c r="C2"><v>2.5</v></c>' in sheet
+    assert 't="inlineStr"' in sheet.split('<row r="2">')[1]
