@@ -122,6 +122,11 @@ def category_paths(category: DataFrame, sep: str = PATH_SEPARATOR) -> DataFrame:
     Roots have ``parent_id = 0``.  Nodes not reachable from a root (orphans,
     cycles) are absent.  A NULL name makes the path of its whole subtree
     NULL, because ``concat`` propagates NULL.  Names are not trimmed.
+
+    The walk is a recursive CTE, one step per tree level.  Spark stops a
+    recursion after ``spark.sql.cteRecursionLevelLimit`` levels (100) and
+    ``spark.sql.cteRecursionRowLimit`` rows (1,000,000); raise those settings
+    for deeper or larger trees.
     """
     spark = category.sparkSession
     nodes = category.select("id", "parent_id", english_name().alias("name"))
