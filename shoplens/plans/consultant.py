@@ -236,7 +236,7 @@ CONSULTANT_SUMMARY_SQL = """
 WITH o AS ({orders}), r AS ({refunds})
 SELECT s.id AS consultant_id, s.username AS consultant,
        (SELECT COUNT(*) FROM o WHERE o.consultant_id = s.id) AS customer_count,
-       (SELECT SUM(order_count) FROM o WHERE o.consultant_id = s.id) AS order_count,
+       (SELECT CAST(SUM(order_count) AS BIGINT) FROM o WHERE o.consultant_id = s.id) AS order_count,
        (SELECT CAST(SUM(order_amount) AS DECIMAL(18,4)) FROM o WHERE o.consultant_id = s.id) AS order_amount,
        CAST(COALESCE((SELECT SUM(refund_amount) FROM r WHERE r.consultant_id = s.id), 0) AS DECIMAL(18,4))
          AS refund_amount
