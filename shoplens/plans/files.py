@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import normalize_numbered_name, numbered_sort_key, strip_bracketed, unescape_html
 from shoplens.operators.filters import exclude_columns
+from shoplens.operators.ranking import position_within
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +66,10 @@ def rename_plan(files: DataFrame, rule: str = "numbered") -> DataFrame:
         raise ValueError(f"unknown rule {rule!r}")
     chapter, section = numbered_sort_key(unescape_html(F.col("name")))
     planned = files.select("dir", F.col("name").alias("old_name"), new.alias("new_name"), chapter.alias("_c"), section.alias("_s"))
-    order = Window.partitionBy("dir").orderBy(
-        F.col("_c").asc_nulls_last(), F.col("_s").asc_nulls_last(), F.col("old_name")
+    # Position in the folder; a very large folder is spread over tasks.
+    planned = position_within(
+        planned, "dir", [F.col("_c").asc_nulls_last(), F.col("_s").asc_nulls_last(), F.col("old_name")], "order"
     )
-    planned = planned.withColumn("order", F.row_number().over(order))
     targets = planned.select("dir", F.col("new_name").alias("_n")).unionByName(
         files.select("dir", F.col("name").alias("_n"))
     )
