@@ -233,3 +233,19 @@ def test_workbook_cells_keep_numbers_and_booleans_typed(spark):
     assert '<c r="B2" t="b"><v>1</v></c>' in sheet
     assert '<c r="C2"><v>2.5</v></c>' in sheet
     assert 't="inlineStr"' in sheet.split('<row r="2">')[1]
+
+
+def test_backfill_rerun_replaces_only_its_months(spark, tables, scale):
+    from shoplens.plans import category_profit as cp
+
+    if scale != "sf0.001":
+        return
+    path = os.path.join(tempfile.mkdtemp(prefix="backfill-"), "profit")
+    cp.write_category_profit_backfill(cp.category_profit_backfill(tables, dt.date(2024, 1, 1), dt.date(2024, 3, 1)), path)
+    before = {r.month for r in spark.read.parquet(path).select("month").distinct().collect()}
+    cp.write_category_profit_backfill(cp.category_profit_backfill(tables, dt.date(2024, 2, 1), dt.date(2024, 2, 1)), path)
+    after = spark.read.parquet(path)
+    assert {r.month for r in after.select("month").distinct().collect()} == before
+    assert after.where(F.col("month") == dt.date(2024, 2, 1)).count() == cp.category_profit_backfill(
+        tables, dt.date(2024, 2, 1), dt.date(2024, 2, 1)
+    ).count()
