@@ -13,7 +13,6 @@ sums.  Staff is a fixed-size dimension and is broadcast.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame

@@ -26,7 +26,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.plans.crm import newest_log_entries
 from shoplens.schemas import schema_of
