@@ -249,3 +249,18 @@ def test_backfill_rerun_replaces_only_its_months(spark, tables, scale):
     assert after.where(F.col("month") == dt.date(2024, 2, 1)).count() == cp.category_profit_backfill(
         tables, dt.date(2024, 2, 1), dt.date(2024, 2, 1)
     ).count()
+
+
+def test_cohort_export_has_month_named_headers(spark, tables, scale):
+    from shoplens.plans import cohort
+
+    if scale != "sf0.01":
+        return
+    as_of = dt.date(2024, 7, 15)
+    path = os.path.join(tempfile.mkdtemp(prefix="cohort-"), "out")
+    cohort.write_first_order_cohort(cohort.first_order_cohort(tables, as_of), path, as_of)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
+        header = fh.readline().strip().split(",")
+    assert header == ["公司名称", "客户类型", "首单日期", "2024年05月金额", "2024年06月金额", "顾问"]
