@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, sharding, toxicity
+from shoplens.llm import contamination, mixing, sharding, toxicity
 from shoplens.sources.tables import read_table
 
 
@@ -51,3 +51,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark words and items found in every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = contamination.find_contamination(docs, read_table(spark, root, "benchmark"))
+    items = F.col("contamination.items")
+    return found.select(
+        "doc_id",
+        "contamination.n_words",
+        "contamination.n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        contamination.is_contaminated().alias("contaminated"),
+    )

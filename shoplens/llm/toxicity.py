@@ -118,7 +118,7 @@ def _training_rows(docs: DataFrame, terms: Sequence[tuple[str, str]]) -> DataFra
 
 def _indexed(texts: Sequence[np.ndarray], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature index) of all known features of the texts."""
-    size = np.array([len(t) for t in texts])
+    size = np.array([len(t) for t in texts], np.int64)
     flat = np.concatenate([*texts, np.zeros(0, np.int32)]).astype(np.int32)
     held, at = _found(flat, known)
     return np.repeat(np.arange(len(texts)), size)[held], at[held]
@@ -146,7 +146,7 @@ def fit(
     hits, n = np.bincount(at, weights=label), np.bincount(at)
     rate = y.mean()
     surplus = (hits - n * rate) / np.sqrt(n * rate * (1 - rate) + 1)
-    known = known[(surplus > 4) & (hits >= 4) | (surplus < -6)]
+    known = known[(surplus > 3) & (hits >= 3) | (surplus < -6)]
     if not len(known):
         return Model(known, np.zeros(0), float(np.log(rate / (1 - rate))))
     text, column = _indexed(features, known)
