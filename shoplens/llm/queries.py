@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import contamination, mixing, sharding, toxicity
+from shoplens.llm import articles, contamination, mixing, neighbours, sharding, toxicity
 from shoplens.sources.tables import read_table
 
 
@@ -66,3 +66,16 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every crawled page."""
+    read = articles.extract_articles(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return read.select(
+        "page_id", "url", F.col("article").alias("text"), F.char_length("article").cast("long").alias("n_chars")
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
