@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import articles, contamination, mixing, neighbours, sharding, toxicity
+from shoplens.llm import articles, contamination, mixing, neighbours, sharding, similar_sets, toxicity
 from shoplens.sources.tables import read_table
 
 
@@ -79,3 +79,8 @@ def article_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 85% or more."""
+    return similar_sets.link_similar(read_table(spark, root, "documents"))
