@@ -124,18 +124,17 @@ def shard_documents(
     an empty one. A column named ``placement`` is replaced.
     """
     names = [c for c in docs.columns if c.lower() != "placement"]
-    # Two hashes: a start shard and a fill bucket, both fixed by the row.
+    # Hashes of the row fix where it starts, how it fills up and its order.
     seed = F.xxhash64(F.col(id_col), key)
-    rows = stored(
-        docs.select(
-            F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"),
-            key.alias("key"),
-            size.cast("long").alias("size"),
-            F.pmod(seed, F.lit(shards)).cast("int").alias("start"),
-            F.pmod(F.shiftrightunsigned(seed, 16), F.lit(FILL_BUCKETS)).cast("int").alias("bucket"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(3), F.col(id_col), key), 16).alias("place"),
-        )
+    mark = F.struct(
+        key.alias("key"),
+        size.cast("long").alias("size"),
+        F.pmod(seed, F.lit(shards)).cast("int").alias("start"),
+        F.pmod(F.shiftrightunsigned(seed, 16), F.lit(FILL_BUCKETS)).cast("int").alias("bucket"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(3), F.col(id_col), key), 16).alias("place"),
     )
+    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), mark.alias("mark")).select("doc", "mark.*")
+    rows = stored(marked.drop("doc"))
     parts = rows.where("key is not null").groupBy("key", "start").agg(
         F.sum("size").alias("bytes"), F.count("*").alias("n")
     )
@@ -143,32 +142,31 @@ def shard_documents(
     total = rows.agg(F.sum("size").alias("b"), F.count("*").alias("n")).first()
     room = -(-(total["b"] or 0) // shards)
     placed = propagate(parts.join(groups, "key").select("key", "start", "bytes"), room, shards, rounds)
-    found = rows.join(placed.select("key", "start", "shard"), ["key", "start"], "left")
-    # Long free documents first, short ones then level what remains.
+    placed = placed.select("key", "start", "shard")
+    # Documents without links level the sizes: long ones first, then short ones.
     mean = (total["b"] or 0) / max(total["n"], 1)
-    loads = np.zeros(shards)
-    for row in placed.groupBy("shard").agg(F.sum("bytes").alias("b")).collect():
-        loads[row["shard"]] = row["b"]
-    sums = np.zeros((2, FILL_BUCKETS))
     is_long = (F.col("size") > mean).cast("int")
-    free_rows = found.where("shard is null").groupBy(is_long.alias("long"), "bucket").agg(F.sum("size").alias("b"))
-    for row in free_rows.collect():
-        sums[row["long"], row["bucket"]] = row["b"]
+    found = rows.join(placed, ["key", "start"], "left")
+    loads, sums = np.zeros(shards), np.zeros((2, FILL_BUCKETS))
+    held = F.when(F.col("shard").isNull(), F.col("bucket"))
+    for row in found.groupBy("shard", is_long.alias("long"), held.alias("bucket")).agg(F.sum("size").alias("b")).collect():
+        if row["shard"] is None:
+            sums[row["long"], row["bucket"]] = row["b"]
+        else:
+            loads[row["shard"]] += row["b"]
     long_at, took = _fill(sums[1], np.maximum(room - loads, 0))
     short_at, _ = _fill(sums[0], np.maximum(room - loads - took, 0))
-    spots = _picked(np.concatenate([short_at, long_at]).tolist(), is_long * FILL_BUCKETS + F.col("bucket"))
-    settled = found.withColumn("shard", F.coalesce("shard", spots).cast("int"))
-    return _numbered(settled, max(1, total["n"] // shards // slot_rows + 1) * 8, names)
-
-
-def _numbered(rows: DataFrame, pieces: int, names: list[str]) -> DataFrame:
-    """Number each shard's rows in pieces, each by a task of its own."""
-    rows = rows.withColumn("piece", F.pmod(F.col("place"), F.lit(pieces)))
+    filled = _picked(np.concatenate([short_at, long_at]).tolist(), is_long * FILL_BUCKETS + F.col("bucket"))
+    shard = F.coalesce("shard", filled).cast("int").alias("shard")
+    # Each shard's rows are numbered in pieces, every piece by a task of its own.
+    pieces = max(1, total["n"] // shards // slot_rows + 1) * 8
+    piece = F.pmod(F.col("place"), F.lit(pieces)).alias("piece")
     ahead = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("shard", "piece").agg(F.count("*").alias("n"))
-    starts = starts.select("shard", "piece", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("first"))
+    starts = found.groupBy(shard, piece).agg(F.count("*").alias("n"))
+    starts = stored(starts.select("shard", "piece", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("first")))
     inside = Window.partitionBy("shard", "piece").orderBy("place", "size")
-    numbered = rows.withColumn("nr", F.row_number().over(inside)).join(starts, ["shard", "piece"])
+    settled = marked.join(placed, ["key", "start"], "left").select("doc", "size", "place", shard, piece)
+    numbered = settled.withColumn("nr", F.row_number().over(inside)).join(starts, ["shard", "piece"])
     return numbered.select(
         *[F.col(f"doc.`{c}`").alias(c) for c in names],
         F.struct("shard", (F.col("first") + F.col("nr") - 1).alias("slot"), "size").alias("placement"),
