@@ -5,10 +5,25 @@ Every function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import articles, contamination, mixing, neighbours, sharding, similar_sets, toxicity
+from shoplens.llm import (
+    articles,
+    contamination,
+    mixing,
+    neighbours,
+    paragraphs,
+    repeated_spans,
+    sharding,
+    similar_sets,
+    token_totals,
+    toxicity,
+)
+from shoplens.session import scratch_dir
 from shoplens.sources.tables import read_table
 
 
@@ -84,3 +99,30 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 85% or more."""
     return similar_sets.link_similar(read_table(spark, root, "documents"))
+
+
+def token_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens per source, language and tokenizer version.
+
+    Each vocabulary in the folder named by TOKENIZER_DIR is a version, and its
+    counts are committed as a batch of their own.
+    """
+    docs = read_table(spark, root, "documents").select("source", "lang", "text")
+    folder = scratch_dir(spark, f"token-totals-{uuid.uuid4().hex}")
+    for version in ("byte_bpe_50k", "byte_bpe_multi_50k"):
+        ranks = token_totals.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], f"{version}.tiktoken"))
+        counted = token_totals.count_tokens(docs, ranks).select(
+            "source", "lang", F.lit(version).alias("version"), F.lit(None).cast("long").alias("before"), F.col("tokens").alias("after")
+        )
+        token_totals.commit(counted, folder, version)
+    return token_totals.totals(spark, folder)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that occur in the documents more than once."""
+    return repeated_spans.repeated_spans(read_table(spark, root, "documents"))
+
+
+def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs of 50 words or more with equal or nearly equal ones elsewhere."""
+    return paragraphs.similar_paragraphs(read_table(spark, root, "documents"))
