@@ -57,7 +57,8 @@ class Parts:
     def bounds(self, kind: int) -> np.ndarray:
         """Hash values at which the parts begin."""
         if kind not in self.edges:
-            parts = self.most_apart(kind) + 1
+            # A few spare parts make up for those that chance leaves empty.
+            parts = self.most_apart(kind) * 17 // 16 + 1
             self.edges[kind] = np.array([i * (1 << 64) // parts for i in range(parts)], dtype=np.uint64)
         return self.edges[kind]
 
@@ -72,7 +73,7 @@ class Parts:
             if apart == 0:
                 continue  # only equal sets are linked
             cut = np.append(np.searchsorted(tokens, self.bounds(kind)), len(tokens))
-            bucket = mixed(sums[cut[1:]] - sums[cut[:-1]] + mixed(np.arange(apart + 1, dtype=np.uint64) + U64(kind << 32)))
+            bucket = mixed(sums[cut[1:]] - sums[cut[:-1]] + mixed(np.arange(len(cut) - 1, dtype=np.uint64) + U64(kind << 32)))
             filled = cut[1:] > cut[:-1]
             # With more filled parts than may differ, one of them agrees.
             found.append(bucket[filled] if filled.sum() > apart else bucket)
@@ -92,7 +93,7 @@ def _name(tokens: np.ndarray) -> int:
     return int(mixed(np.array([tokens.sum(dtype=np.uint64) + U64(len(tokens))]))[0].astype(np.int64))
 
 
-def _rows_of_bits(tokens: np.ndarray) -> np.ndarray:
+def _row_of_bits(tokens: np.ndarray) -> np.ndarray:
     """The set as a row of the matrix."""
     bits = np.zeros(ROW_WORDS * 64, bool)
     bits[(tokens & U64(ROW_WORDS * 64 - 1)).astype(np.int64)] = True
@@ -130,12 +131,16 @@ def link_similar(
     top, bottom = least
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
+    bits = [f"b{i}" for i in range(ROW_WORDS)]
+
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(len(s), _name(s)) for s in _sets(batch["text"], shingle)]
-            size, name = zip(*pairs, strict=True) if pairs else ((), ())
+            found = [(len(s), _name(s), _row_of_bits(s)) for s in _sets(batch["text"], shingle)]
+            size, name, row = zip(*found, strict=True) if found else ((), (), ())
+            columns = np.array(row, np.int64).reshape(-1, ROW_WORDS).T.copy()
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(size, pa.int64()), pa.array(name, pa.int64())], ["id", "n", "set"]
+                [batch["id"], pa.array(size, pa.int64()), pa.array(name, pa.int64()), *map(pa.array, columns)],
+                ["id", "n", "set", *bits],
             )
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,43 +161,46 @@ def link_similar(
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [(w, s) for w, s in zip(batch["set"].to_pylist(), _sets(batch["text"], shingle), strict=True) if _name(s) == w]
-            bits = np.array([_rows_of_bits(s) for _, s in kept], np.int64).reshape(-1, ROW_WORDS)
+            found = zip(batch["set"].to_pylist(), _sets(batch["text"], shingle), strict=True)
+            kept = [(name, tokens.view(np.int64)) for name, tokens in found if _name(tokens) == name]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([w for w, _ in kept], pa.int64()),
-                    pa.array([s.view(np.int64) for _, s in kept], pa.list_(pa.int64())),
-                    pa.StructArray.from_arrays([pa.array(b) for b in bits.T.copy()], [f"b{i}" for i in range(ROW_WORDS)]),
-                ],
-                ["set", "tokens", "row"],
+                [pa.array([n for n, _ in kept], pa.int64()), pa.array([t for _, t in kept], pa.list_(pa.int64()))],
+                ["set", "tokens"],
             )
 
-    rows = stored(docs.mapInArrow(names, "id long, n long, set long"))
+    rows = stored(docs.mapInArrow(names, f"id long, n long, set long, {', '.join(f'{b} long' for b in bits)}"))
     # Buckets that hold different sets, each with its smallest set as pivot.
     whole = Window.partitionBy("bucket")
     shared = stored(
         docs.mapInArrow(buckets, "bucket long, set long")
         .select("*", F.min("set").over(whole).alias("pivot"), F.max("set").over(whole).alias("last"))
         .where("pivot <> last")
+        .drop("last")
+    )
+    matrix = stored(
+        rows.join(shared.select("set").distinct(), "set")
+        .groupBy("set")
+        .agg(F.min("id").alias("id"), F.first("n").alias("n"), *[F.first(b).alias(b) for b in bits])
+        .select("set", "id", "n", F.struct(*bits).alias("row"))
     )
-    met = shared.select("set").distinct()
-    chosen = rows.join(met, "set").groupBy("set").agg(F.min("id").alias("id"))
-    row_type = ", ".join(f"b{i}: long" for i in range(ROW_WORDS))
-    sets = stored(
-        docs.join(chosen, "id").mapInArrow(contents, f"set long, tokens array<long>, row struct<{row_type}>")
-    ).dropDuplicates(["set"])
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that reach the similarity."""
+        """The pairs (a, b) that reach the similarity; only texts that may are read again."""
+        able = stored(pairs.where(_may_link(top, bottom)).select("a", "id_a", "b", "id_b").distinct())
+        ends = [able.select(F.col(x).alias("set"), F.col(f"id_{x}").alias("id")) for x in "ab"]
+        chosen = stored(ends[0].unionByName(ends[1]).distinct())
+        sets = stored(docs.join(chosen, "id").mapInArrow(contents, "set long, tokens array<long>")).dropDuplicates(["set"])
         one = sets.select(F.col("set").alias("a"), F.col("tokens").alias("one"))
         other = sets.select(F.col("set").alias("b"), F.col("tokens").alias("other"))
         common = F.size(F.array_intersect("one", "other"))
         near = bottom * common >= top * (F.size("one") + F.size("other") - common)
-        return stored(pairs.join(one, "a").join(other, "b").where(near).select("a", "b"))
+        return stored(able.select("a", "b").join(one, "a").join(other, "b").where(near).select("a", "b"))
 
-    first = linked(shared.where("set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct())
+    a, b = (matrix.select(*[F.col(c).alias(x if c == "set" else f"{c}_{x}") for c in matrix.columns]) for x in "ab")
+    met = shared.where("set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
+    first = linked(met.join(a, "a").join(b, "b"))
     groups = stored(connected_components(first))
-    second = linked(_open_groups(shared, sets, groups, top, bottom))
+    second = linked(_open_groups(shared, matrix, groups, top, bottom))
     roots = connected_components(first.unionByName(second))
 
     smallest = rows.where("n > 0").groupBy("set").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
@@ -207,14 +215,22 @@ def link_similar(
     )
 
 
-def _open_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, top: int, bottom: int) -> DataFrame:
+def _may_link(top: int, bottom: int) -> Column:
+    """Whether sizes and rows of bits allow two sets the similarity."""
+    apart = F.floor((F.col("n_a") + F.col("n_b")) * (bottom - top) / (bottom + top))
+    return (
+        (F.col("n_a") * bottom >= F.col("n_b") * top)
+        & (F.col("n_b") * bottom >= F.col("n_a") * top)
+        & (_absent("row_a", "row_b") + _absent("row_b", "row_a") <= apart)
+    )
+
+
+def _open_groups(shared: DataFrame, matrix: DataFrame, groups: DataFrame, top: int, bottom: int) -> DataFrame:
     """Pairs still to compare: sets that met in a bucket but lie in different groups.
 
     A set alone is a group of one.
     """
-    matrix = sets.select("set", F.size("tokens").alias("n"), "row").join(
-        groups.withColumnRenamed("node", "set"), "set", "left"
-    )
+    matrix = matrix.join(groups.withColumnRenamed("node", "set"), "set", "left")
     matrix = stored(matrix.withColumn("group", F.coalesce("root", "set")).drop("root"))
     placed = shared.select("bucket", "set").distinct().join(matrix.select("set", "group"), "set")
     split = (
@@ -224,21 +240,17 @@ def _open_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, top: int
         .select("bucket")
     )
     open_buckets = stored(placed.join(split, "bucket"))
-    unions = matrix.groupBy("group").agg(
-        F.struct(*[F.bit_or(f"row.b{i}").alias(f"b{i}") for i in range(ROW_WORDS)]).alias("union")
-    )
+    unions = matrix.groupBy("group").agg(*[F.bit_or(f"row.b{i}").alias(f"b{i}") for i in range(ROW_WORDS)])
+    unions = unions.select(F.col("group").alias("other"), F.struct(*unions.columns[1:]).alias("union"))
+    offered = open_buckets.select("bucket", F.col("group").alias("other")).distinct().join(unions, "other")
     asking = open_buckets.join(matrix.select("set", "n", "row"), "set")
-    offered = open_buckets.select("bucket", "group").distinct().join(unions, "group")
-    offered = offered.select(F.col("bucket"), F.col("group").alias("other"), "union")
     may_lack = F.floor(F.col("n") * (bottom - top) / bottom)
     # Each pair of groups is asked from one side only.
     able = asking.join(offered, "bucket").where((F.col("group") < F.col("other")) & (_absent("row", "union") <= may_lack))
-    able = able.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("row").alias("row_a"), "other").dropDuplicates(["a", "other"])
-    inside = matrix.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("row").alias("row_b"), F.col("group").alias("other"))
-    apart = F.floor((F.col("n_a") + F.col("n_b")) * (bottom - top) / (bottom + top))
-    opened = able.join(inside, "other").where(
-        (F.col("n_a") * bottom >= F.col("n_b") * top)
-        & (F.col("n_b") * bottom >= F.col("n_a") * top)
-        & (_absent("row_a", "row_b") + _absent("row_b", "row_a") <= apart)
+    able = able.select(F.col("set").alias("a"), "other").distinct()
+    one = matrix.select(F.col("set").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("row").alias("row_a"))
+    inside = matrix.select(
+        F.col("set").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("row").alias("row_b"),
+        F.col("group").alias("other"),
     )
-    return opened.select("a", "b").distinct()
+    return able.join(one, "a").join(inside, "other")
