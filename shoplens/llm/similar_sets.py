@@ -7,8 +7,9 @@ a bucket per agreed part. Every set is first checked against one set of each
 of its buckets, which joins most copies to groups of similar documents.
 
 What remains open goes through the matrix: it stores the union of each
-group's shingles as one row of bits, bounds how much of a document a group
-can hold, and only groups that pass are opened and compared in full.
+group's shingles as one row of bits (and those that all members share),
+bounds how near a document can be to any member, and only groups that pass
+are opened and compared in full.
 """
 
 from __future__ import annotations
@@ -240,13 +241,24 @@ def _open_groups(shared: DataFrame, matrix: DataFrame, groups: DataFrame, top: i
         .select("bucket")
     )
     open_buckets = stored(placed.join(split, "bucket"))
-    unions = matrix.groupBy("group").agg(*[F.bit_or(f"row.b{i}").alias(f"b{i}") for i in range(ROW_WORDS)])
-    unions = unions.select(F.col("group").alias("other"), F.struct(*unions.columns[1:]).alias("union"))
-    offered = open_buckets.select("bucket", F.col("group").alias("other")).distinct().join(unions, "other")
+    # A group's row in the matrix: shingles of any member, and those of every member.
+    bits = [f"b{i}" for i in range(ROW_WORDS)]
+    bounds = matrix.groupBy(F.col("group").alias("other")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"),
+        *[F.bit_or(f"row.{b}").alias(f"any_{b}") for b in bits], *[F.bit_and(f"row.{b}").alias(f"all_{b}") for b in bits],
+    )
+    union, core = (F.struct(*[F.col(f"{kind}_{b}").alias(b) for b in bits]).alias(kind) for kind in ("any", "all"))
+    bounds = bounds.select("other", "least", "most", union, core)
+    offered = open_buckets.select("bucket", F.col("group").alias("other")).distinct().join(bounds, "other")
     asking = open_buckets.join(matrix.select("set", "n", "row"), "set")
-    may_lack = F.floor(F.col("n") * (bottom - top) / bottom)
+    most_apart = F.floor((F.col("n") + F.least("most", F.col("n") * bottom / top)) * (bottom - top) / (bottom + top))
     # Each pair of groups is asked from one side only.
-    able = asking.join(offered, "bucket").where((F.col("group") < F.col("other")) & (_absent("row", "union") <= may_lack))
+    able = asking.join(offered, "bucket").where(
+        (F.col("group") < F.col("other"))
+        & (F.col("most") * bottom >= F.col("n") * top)
+        & (F.col("n") * bottom >= F.col("least") * top)
+        & (_absent("row", "any") + _absent("all", "row") <= most_apart)
+    )
     able = able.select(F.col("set").alias("a"), "other").distinct()
     one = matrix.select(F.col("set").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("row").alias("row_a"))
     inside = matrix.select(
