@@ -175,7 +175,7 @@ def fit(
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    rows: int = 16_000,
+    rows: int = 6_000,
     terms: Sequence[tuple[str, str]] = IDENTITY_TERMS,
     penalty: float = 1.0,
 ) -> Model:
