@@ -59,7 +59,7 @@ class Parts:
         """Hash values at which the parts begin."""
         if kind not in self.edges:
             # A few spare parts make up for those that chance leaves empty.
-            parts = self.most_apart(kind) * 17 // 16 + 1
+            parts = self.most_apart(kind) * 9 // 8 + 1
             self.edges[kind] = np.array([i * (1 << 64) // parts for i in range(parts)], dtype=np.uint64)
         return self.edges[kind]
 
@@ -232,7 +232,8 @@ def _open_groups(shared: DataFrame, matrix: DataFrame, groups: DataFrame, top: i
     A set alone is a group of one.
     """
     matrix = matrix.join(groups.withColumnRenamed("node", "set"), "set", "left")
-    matrix = stored(matrix.withColumn("group", F.coalesce("root", "set")).drop("root"))
+    matrix = matrix.withColumn("group", F.coalesce("root", "set")).drop("root")
+    matrix = stored(matrix.join(matrix.groupBy("group").agg(F.count("*").alias("members")), "group"))
     placed = shared.select("bucket", "set").distinct().join(matrix.select("set", "group"), "set")
     split = (
         placed.groupBy("bucket")
@@ -244,17 +245,17 @@ def _open_groups(shared: DataFrame, matrix: DataFrame, groups: DataFrame, top: i
     # A group's row in the matrix: shingles of any member, and those of every member.
     bits = [f"b{i}" for i in range(ROW_WORDS)]
     bounds = matrix.groupBy(F.col("group").alias("other")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"),
+        F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("others"),
         *[F.bit_or(f"row.{b}").alias(f"any_{b}") for b in bits], *[F.bit_and(f"row.{b}").alias(f"all_{b}") for b in bits],
     )
     union, core = (F.struct(*[F.col(f"{kind}_{b}").alias(b) for b in bits]).alias(kind) for kind in ("any", "all"))
-    bounds = bounds.select("other", "least", "most", union, core)
+    bounds = bounds.select("other", "others", "least", "most", union, core)
     offered = open_buckets.select("bucket", F.col("group").alias("other")).distinct().join(bounds, "other")
-    asking = open_buckets.join(matrix.select("set", "n", "row"), "set")
+    asking = open_buckets.join(matrix.select("set", "n", "row", "members"), "set")
     most_apart = F.floor((F.col("n") + F.least("most", F.col("n") * bottom / top)) * (bottom - top) / (bottom + top))
-    # Each pair of groups is asked from one side only.
+    # Each pair of groups is asked from one side only, the one with fewer members.
     able = asking.join(offered, "bucket").where(
-        (F.col("group") < F.col("other"))
+        (F.struct("members", "group") < F.struct("others", "other"))
         & (F.col("most") * bottom >= F.col("n") * top)
         & (F.col("n") * bottom >= F.col("least") * top)
         & (_absent("row", "any") + _absent("all", "row") <= most_apart)
