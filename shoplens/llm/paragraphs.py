@@ -118,8 +118,7 @@ def similar_paragraphs(
             wanted = batch["names"].to_pylist()
             for found in words(batch["text"], SPACED):
                 hashed, first, name = _sets(lines(found, least_words)[0], shingle)
-                sought = np.unique(np.concatenate([np.array(wanted[found.rows], dtype=object).sum() or []]).astype(np.int64))
-                spots = np.flatnonzero(np.isin(name, sought))
+                spots = np.flatnonzero(np.isin(name, [x for names in wanted[found.rows] for x in names]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(name[spots], pa.int64()),

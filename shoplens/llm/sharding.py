@@ -38,22 +38,19 @@ def _round(pieces: DataFrame, room: int, shards: int) -> tuple[DataFrame, int]:
         load[row["shard"]] = row["b"]
     free = [max(0, room - x) for x in load]
     is_open = [int(x > room // 50) for x in free]
-    # A group that fits elsewhere leaves a full shard; one that does not, stays.
-    per_shard = pieces.groupBy("key", "shard").agg(F.sum("bytes").alias("bytes"))
-    votes = per_shard.groupBy("key").agg(
-        F.max(
-            F.struct(
-                _picked(is_open, F.col("shard")).alias("open"),
-                F.col("bytes"),
-                F.pmod(F.xxhash64("key", "shard"), F.lit(1 << 20)).alias("tie"),
-                F.col("shard").alias("to"),
-            )
-        ).alias("best"),
-        F.sum("bytes").alias("group_bytes"),
-        F.count("*").alias("parts"),
+    # Small groups gather where most of them lies, whatever room is left there:
+    # others leave in exchange. A large group fills shards with room one by one.
+    tie = F.pmod(F.xxhash64("key", "shard"), F.lit(1 << 20)).alias("tie")
+    most = F.struct("bytes", tie, F.col("shard").alias("to"))
+    roomy = F.when(_picked(is_open, F.col("shard")) == 1, most)
+    votes = (
+        pieces.groupBy("key", "shard").agg(F.sum("bytes").alias("bytes"))
+        .groupBy("key").agg(F.max(most).alias("any"), F.max(roomy).alias("open"), F.sum("bytes").alias("group_bytes"), F.count("*").alias("parts"))
+        .where("parts > 1")
     )
-    votes = votes.where("parts > 1 and best.open = 1").select("key", F.col("best.to").alias("to"), "group_bytes")
-    leaves = (_picked(is_open, F.col("shard")) == 1) | (F.col("group_bytes") < room // 10)
+    small = F.col("group_bytes") < room // 10
+    votes = votes.select("key", F.when(small, F.col("any.to")).otherwise(F.col("open.to")).alias("to"), small.alias("small"))
+    leaves = F.col("small") | (_picked(is_open, F.col("shard")) == 1)
     moving = F.col("to").isNotNull() & (F.col("to") != F.col("shard")) & leaves
     bucket = F.pmod(F.xxhash64("key", F.lit(7)), F.lit(MOVE_BUCKETS)).cast("int")
     wishes = pieces.join(votes, "key", "left").withColumn("bucket", bucket).withColumn("moving", moving)
@@ -85,11 +82,28 @@ def propagate(pieces: DataFrame, room: int, shards: int, rounds: int) -> DataFra
     shard may hold of them. Ends early once nothing can move.
     """
     placed = stored(pieces.withColumn("shard", F.col("start")))
+    # While groups gather, shards may run over by an eighth; that is relieved after.
     for _ in range(rounds):
-        placed, took = _round(placed, room, shards)
+        placed, took = _round(placed, room + room // 8, shards)
         if not took:
             break
-    return placed
+    return _relieved(placed, room, shards)
+
+
+def _relieved(placed: DataFrame, room: int, shards: int) -> DataFrame:
+    """Move as many groups, whole, out of overfull shards as fits into others."""
+    load = np.zeros(shards)
+    for row in placed.groupBy("shard").agg(F.sum("bytes").alias("b")).collect():
+        load[row["shard"]] = row["b"]
+    steps = 1 << 16
+    leaving = (np.maximum(load - room, 0) / np.maximum(load, 1) * steps).astype(np.int64)
+    if not leaving.any():
+        return placed
+    free = np.cumsum(np.maximum(room - load, 0))
+    targets = np.searchsorted(free, (np.arange(1024) + 0.5) / 1024 * free[-1])
+    leaves = F.pmod(F.xxhash64("key", F.lit(11)), F.lit(steps)) < _picked(leaving.tolist(), F.col("shard"))
+    target = _picked(targets.tolist(), F.pmod(F.xxhash64("key", F.lit(13)), F.lit(1024))).cast("int")
+    return stored(placed.withColumn("shard", F.when(leaves, target).otherwise(F.col("shard"))))
 
 
 def _fill(sums: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +125,7 @@ def shard_documents(
     key: Column,
     size: Column,
     shards: int = 16,
-    rounds: int = 6,
+    rounds: int = 12,
     id_col: str = "doc_id",
     slot_rows: int = 100_000,
 ) -> DataFrame:
