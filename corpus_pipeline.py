@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import contamination, mixing, sharding, similar_sets, toxicity
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import join_stored, stored
 from shoplens.sources.tables import read_table
 
 
@@ -38,11 +38,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         .groupBy("doc_id")
         .agg(F.first("component_id").alias("head"), F.count("*").alias("n"))
     )
-    gone = groups.where("doc_id <> head").select(F.col("doc_id").alias("_key"))
-    repeated = groups.where("doc_id = head and n > 1").select(F.col("doc_id").alias("_key"))
+    marked = stored(groups.where("doc_id <> head or n > 1").select(F.col("doc_id").alias("_key"), (F.col("doc_id") == F.col("head")).alias("_stays")))
     keyed = docs.withColumn("_key", key)
-    once = keyed.join(gone.unionByName(repeated), "_key", "left_anti")
-    return once.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).drop("_key")
+    kept = join_stored(keyed, marked.select("_key"), "_key", "left_anti")
+    repeated = marked.where("_stays").select("_key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(join_stored(keyed, repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.drop("_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

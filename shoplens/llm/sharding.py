@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import join_stored, stored
 
 # Movers of one pair of shards are admitted by hash bucket of their group.
 MOVE_BUCKETS = 256
@@ -31,8 +31,11 @@ def _picked(values: list[int], at: Column) -> Column:
     return F.element_at(F.lit(np.asarray(values, dtype=np.int64)), (at + 1).cast("int"))
 
 
-def _round(pieces: DataFrame, room: int, shards: int) -> tuple[DataFrame, int]:
-    """One round of moves; returns the new pieces and the bytes moved."""
+def _round(pieces: DataFrame, room: int, shards: int, only_open: bool) -> tuple[DataFrame, int]:
+    """One round of moves; returns the new pieces and the bytes moved.
+
+    With ``only_open``, small groups also turn to shards with room left.
+    """
     load = [0] * shards
     for row in pieces.groupBy("shard").agg(F.sum("bytes").alias("b")).collect():
         load[row["shard"]] = row["b"]
@@ -49,7 +52,7 @@ def _round(pieces: DataFrame, room: int, shards: int) -> tuple[DataFrame, int]:
         .where("parts > 1")
     )
     small = F.col("group_bytes") < room // 10
-    votes = votes.select("key", F.when(small, F.col("any.to")).otherwise(F.col("open.to")).alias("to"), small.alias("small"))
+    votes = votes.select("key", F.when(small & F.lit(not only_open), F.col("any.to")).otherwise(F.col("open.to")).alias("to"), small.alias("small"))
     leaves = F.col("small") | (_picked(is_open, F.col("shard")) == 1)
     moving = F.col("to").isNotNull() & (F.col("to") != F.col("shard")) & leaves
     bucket = F.pmod(F.xxhash64("key", F.lit(7)), F.lit(MOVE_BUCKETS)).cast("int")
@@ -83,9 +86,11 @@ def propagate(pieces: DataFrame, room: int, shards: int, rounds: int) -> DataFra
     """
     placed = stored(pieces.withColumn("shard", F.col("start")))
     # While groups gather, shards may run over by an eighth; that is relieved after.
-    for _ in range(rounds):
-        placed, took = _round(placed, room + room // 8, shards)
-        if not took:
+    still = 0
+    for number in range(rounds):
+        placed, took = _round(placed, room + room // 8, shards, only_open=number % 2 == 1)
+        still = 0 if took else still + 1
+        if still == 2:
             break
     return _relieved(placed, room, shards)
 
@@ -179,7 +184,7 @@ def shard_documents(
     starts = found.groupBy(shard, piece).agg(F.count("*").alias("n"))
     starts = stored(starts.select("shard", "piece", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("first")))
     inside = Window.partitionBy("shard", "piece").orderBy("place", "size")
-    settled = marked.join(placed, ["key", "start"], "left").select("doc", "size", "place", shard, piece)
+    settled = join_stored(marked, placed, ["key", "start"], "left").select("doc", "size", "place", shard, piece)
     numbered = settled.withColumn("nr", F.row_number().over(inside)).join(starts, ["shard", "piece"])
     return numbered.select(
         *[F.col(f"doc.`{c}`").alias(c) for c in names],

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import join_stored, stored
 from shoplens.llm.words import SPACED, U64, mixed, shingles, words
 
 # Words of 64 bits in a row of the matrix.
@@ -190,7 +190,7 @@ def link_similar(
         able = stored(pairs.where(_may_link(top, bottom)).select("a", "id_a", "b", "id_b").distinct())
         ends = [able.select(F.col(x).alias("set"), F.col(f"id_{x}").alias("id")) for x in "ab"]
         chosen = stored(ends[0].unionByName(ends[1]).distinct())
-        sets = stored(docs.join(chosen, "id").mapInArrow(contents, "set long, tokens array<long>")).dropDuplicates(["set"])
+        sets = stored(join_stored(docs, chosen, "id").mapInArrow(contents, "set long, tokens array<long>")).dropDuplicates(["set"])
         one = sets.select(F.col("set").alias("a"), F.col("tokens").alias("one"))
         other = sets.select(F.col("set").alias("b"), F.col("tokens").alias("other"))
         common = F.size(F.array_intersect("one", "other"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.session import ensure_checkpoint_dir
 
@@ -22,6 +23,14 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def empty(spark: SparkSession, ddl: str) -> DataFrame:
-    """A table without rows."""
-    return spark.createDataFrame([], ddl)
+# Rows of a few numbers each that may be sent to every task: some tens of MB.
+SMALL = 1_000_000
+
+
+def join_stored(large: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``large`` with a stored table of narrow rows.
+
+    The stored table is counted first. Up to ``SMALL`` rows it is broadcast,
+    so that texts need no shuffle; beyond that, both sides are shuffled.
+    """
+    return large.join(F.broadcast(other) if other.count() <= SMALL else other, on, how)
