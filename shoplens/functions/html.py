@@ -37,7 +37,10 @@ def embedded_json(html, variable: str) -> Column:
     NULL when the page has no such assignment or the text is not valid JSON.
     """
     name = re.escape(variable)
-    pattern = rf"(?s)\b(?:var|let|const)?\s*{name}\s*=\s*(\{{.*?\}})\s*(?:;|</script>)"
+    end = r"\s*(?:;|</script>)"
+    # Strings are passed over whole, so an ending inside one does not count.
+    inside = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"}}]++|\}}(?!{end}))*+'
+    pattern = rf"(?s)\b(?:var|let|const)?\s*{name}\s*=\s*(\{{{inside}\}}){end}"
     h = _col(html)
     text = F.when(h.rlike(pattern), F.regexp_extract(h, pattern, 1))
     return F.when(F.try_parse_json(text).isNotNull(), text)

@@ -75,29 +75,27 @@ def strip_bracketed(name) -> Column:
     return F.regexp_replace(F.regexp_replace(_col(name), "【.*?】", ""), r"(?U)\s+$", "")
 
 
-# Numbered media names: an optional bracket, a chapter.section number pair,
-# dashes, a description, and one or more lower-case ".mp4" endings.
-_NUMBERED = r"(?U)\[?(\d+)\.(\d+)\]?"
-_NUMBERED_MP4 = r"(?U)\[?(\d+)\.(\d+)\]?-*(.+?)(?:\.mp4)+$"
+# The place of an episode in its series: chapter and section.
+_NUMBERED = r"(\d+)\.(\d+)"
 
 
 def normalize_numbered_name(name) -> Column:
-    """``[c.s]--text.mp4`` becomes ``c-s【text】.mp4``.
+    """Name of an episode such that sorting by name gives the order of the series.
 
-    The first ``c.s`` pair followed by a description and ``.mp4`` endings is
-    taken; anything before it is dropped, the description is trimmed and a
-    leading ``c-s`` repeated in it is removed.  Names that do not end in
-    lower-case ``.mp4`` after a number pair are returned as given.  Apply
-    after :func:`unescape_html` when names carry entities.
+    The first ``chapter.section`` pair comes first, padded to three digits,
+    then the title that follows it and the extension in lower case:
+    ``[1.2]--Intro.MP4`` becomes ``001.002 Intro.mp4``. Names without a pair
+    stay as they are, and so do names that already have this form.
     """
     n = _col(name)
-    chapter = F.regexp_extract(n, _NUMBERED_MP4, 1)
-    section = F.regexp_extract(n, _NUMBERED_MP4, 2)
-    text = F.regexp_replace(F.regexp_extract(n, _NUMBERED_MP4, 3), r"(?U)^\s+|\s+$", "")
-    repeated = F.concat(F.lit("(?U)^"), chapter, F.lit("-"), section, F.lit(r"[-\s]*"))
-    text = F.regexp_replace(text, repeated, F.lit(""))
-    renamed = F.concat(chapter, F.lit("-"), section, F.lit("【"), text, F.lit("】.mp4"))
-    return F.when(n.rlike(_NUMBERED_MP4), renamed).otherwise(n)
+    extension = F.regexp_extract(n, r"\.([A-Za-z]\w{1,3})$", 1)
+    stem = F.when(extension == "", n).otherwise(F.substr(n, F.lit(1), F.length(n) - F.length(extension) - 1))
+    chapter, section = numbered_sort_key(stem)
+    title = F.regexp_replace(F.element_at(F.split(stem, _NUMBERED, 2), -1), r"^[\s\]\)_-]+|\s+$", "")
+    place = F.format_string("%03d.%03d", chapter, section)
+    ending = F.when(extension != "", F.concat(F.lit("."), F.lower(extension))).otherwise("")
+    named = F.concat(place, F.when(title != "", F.concat(F.lit(" "), title)).otherwise(""), ending)
+    return F.when(chapter.isNotNull() & section.isNotNull(), named).otherwise(n)
 
 
 def numbered_sort_key(name) -> tuple[Column, Column]:

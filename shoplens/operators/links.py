@@ -54,8 +54,8 @@ class _Links(HTMLParser):
         self.container, self.item = container, item
         self.depth = 0  # nesting of the container tag while inside it
         self.done = False
-        self.item_depth = 0
-        self.item_has_link = False
+        self.lists = 0  # nesting of lists while inside the container
+        self.open_items: list[list] = []  # [list nesting, has a link] of each open item
         self.links: list[dict] = []  # every link in the container, in order
         self.item_links: list[dict] = []  # first link of each item
         self.current: dict | None = None
@@ -70,15 +70,18 @@ class _Links(HTMLParser):
         if tag == self.container.tag:
             self.depth += 1
         if self.item is not None and self.item.matches(tag, attrs):
-            self.item_depth += 1
-            if self.item_depth == 1:
-                self.item_has_link = False
+            # An item of the same list ends the one before it, closed or not.
+            while self.open_items and tag == "li" and self.open_items[-1][0] == self.lists:
+                self.open_items.pop()
+            self.open_items.append([self.lists, False])
+        if tag in ("ul", "ol"):
+            self.lists += 1
         if tag == "a":
             a = dict(attrs)
             self.current = {"href": a.get("href"), "title": a.get("title"), "text": []}
             self.links.append(self.current)
-            if self.item is not None and self.item_depth > 0 and not self.item_has_link:
-                self.item_has_link = True
+            if self.open_items and not self.open_items[-1][1]:
+                self.open_items[-1][1] = True
                 self.item_links.append(self.current)
 
     def handle_endtag(self, tag):
@@ -86,8 +89,12 @@ class _Links(HTMLParser):
             return
         if tag == "a":
             self.current = None
-        if self.item is not None and tag == self.item.tag and self.item_depth > 0:
-            self.item_depth -= 1
+        if tag in ("ul", "ol"):
+            self.lists -= 1
+            while self.open_items and self.open_items[-1][0] > self.lists:
+                self.open_items.pop()
+        if self.item is not None and tag == self.item.tag and self.open_items:
+            self.open_items.pop()
         if tag == self.container.tag:
             self.depth -= 1
             if self.depth == 0:

@@ -10,11 +10,14 @@ them, taken from a small table of per-piece counts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import scratch_dir
+
 
 def position_within(
     df: DataFrame, group: str, order: Sequence[Column], name: str = "position", partitions: int | None = None
@@ -24,8 +27,12 @@ def position_within(
     a group; equal rows get distinct, arbitrary positions)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit count: AQE keeps it, so piece numbers are stable.
-    ranged = df.repartitionByRange(n, F.col(group), *order).withColumn("_piece", F.spark_partition_id())
+    # Range bounds are sampled anew whenever a plan runs, so the pieces are
+    # written once and both branches below read the same ones.
+    path = scratch_dir(spark, f"positions-{uuid.uuid4().hex}")
+    pieces = df.repartitionByRange(n, F.col(group), *order).withColumn("_piece", F.spark_partition_id())
+    pieces.write.parquet(path)
+    ranged = spark.read.schema(pieces.schema).parquet(path)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", group).orderBy(*order)))
     sizes = ranged.groupBy("_piece", F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_g").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -127,7 +127,12 @@ def first_order_cohort(t: Tables, as_of) -> DataFrame:
         F.col("id").alias("mall_order_id"), F.col("customer_id").alias("_shop_customer")
     )
     advisors = advisor_lookup(t).select(F.col("customer_id").alias("_shop_customer"), "advisor")
-    cohort = first.join(spend, "user_terminal_info_id", "left").join(parents, "mall_order_id", "left")
+    # Orders without a customer are one customer here, as in the first orders.
+    spend = spend.withColumnRenamed("user_terminal_info_id", "_spender")
+    cohort = first.join(spend, F.col("user_terminal_info_id").eqNullSafe(F.col("_spender")), "left")
+    # Only the sales orders behind the cohort are needed.
+    parents = parents.join(first.select("mall_order_id").distinct(), "mall_order_id", "left_semi")
+    cohort = cohort.join(parents, "mall_order_id", "left")
     return cohort.join(advisors, "_shop_customer", "left").select(
         "user_terminal_info_id",
         F.col("company_name").alias("company"),
@@ -246,10 +251,10 @@ adv AS ({adv})
 SELECT f.user_terminal_info_id, f.company_name AS company,
        CASE f.customer_type WHEN '1' THEN '终端' WHEN '2' THEN '贸易商' END AS customer_type,
        CAST(f.create_time AS DATE) AS first_order_date,
-       CAST(COALESCE((SELECT SUM(receivable) FROM q WHERE q.user_terminal_info_id = f.user_terminal_info_id
+       CAST(COALESCE((SELECT SUM(receivable) FROM q WHERE q.user_terminal_info_id IS NOT DISTINCT FROM f.user_terminal_info_id
                AND q.create_time > TIMESTAMP '{m0}' AND q.create_time <= TIMESTAMP '{m1}'), 0)
             AS DECIMAL(18,4)) AS two_months_ago_amount,
-       CAST(COALESCE((SELECT SUM(receivable) FROM q WHERE q.user_terminal_info_id = f.user_terminal_info_id
+       CAST(COALESCE((SELECT SUM(receivable) FROM q WHERE q.user_terminal_info_id IS NOT DISTINCT FROM f.user_terminal_info_id
                AND q.create_time > TIMESTAMP '{m1}' AND q.create_time <= TIMESTAMP '{m2}'), 0)
             AS DECIMAL(18,4)) AS last_month_amount,
        a.advisor

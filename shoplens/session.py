@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -65,17 +66,25 @@ def build_session(
     return spark
 
 
+def require_local(master: str) -> None:
+    """Raise unless ``master`` runs everything in this process."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to shared storage: {master} spans several machines")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; that value
-    always wins.  Only when it is unset (a laptop or a test run) is a fresh
-    scratch folder taken.
+    always wins.  Only a local session without one (a laptop or a test run)
+    takes a fresh scratch folder; on a cluster that would be a folder other
+    machines cannot see, so an error is raised.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        require_local(spark.sparkContext.master)
         configured = tempfile.mkdtemp(prefix="shoplens-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)

@@ -35,8 +35,10 @@ def changed_bodies(sku: DataFrame, since, exchange: str, routing_key: str) -> Da
 
 def _publish_and_record(output: str, publisher_factory: Callable[[], Publisher]):
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read twice: once to send, once to record
         publish_messages(batch, publisher_factory)
         batch.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        batch.unpersist()
 
     return run
 
@@ -59,7 +61,7 @@ def run_changed_product_stream(
     reader = spark.readStream.schema(schema_of("sku"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    bodies = changed_bodies(reader.parquet(landing), since, exchange, routing_key).dropDuplicates(["body"])
+    bodies = changed_bodies(reader.parquet(landing), since, exchange, routing_key)
     query = (
         bodies.writeStream.foreachBatch(_publish_and_record(output, publisher_factory))
         .option("checkpointLocation", checkpoint)
@@ -70,5 +72,9 @@ def run_changed_product_stream(
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
-    """The messages recorded so far: ``exchange, routing_key, body``."""
-    return spark.read.parquet(output).select("exchange", "routing_key", "body")
+    """The distinct messages recorded so far: ``exchange, routing_key, body``.
+
+    A variant that changed several times was announced each time and is
+    listed once.
+    """
+    return spark.read.parquet(output).select("exchange", "routing_key", "body").distinct()

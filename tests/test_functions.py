@@ -67,10 +67,12 @@ def test_page_title(spark):
 
 def test_numbered_names(spark):
     cases = {
-        "[1.2]--intro.mp4": "1-2【intro】.mp4",
-        "x [3.4]--3-4 text.mp4.mp4": "3-4【text】.mp4",
-        "[5.6]--clip.MP4": "[5.6]--clip.MP4",
+        "[1.2]--Intro.MP4": "001.002 Intro.mp4",
+        "series 12.3 the end": "012.003 the end",
+        "4.1500.mkv": "004.1500.mkv",
+        "001.002 Intro.mp4": "001.002 Intro.mp4",
         "no number.mp4": "no number.mp4",
+        None: None,
     }
     df = _one_col(spark, list(cases))
     got = {r.v: r.n for r in df.select("v", normalize_numbered_name(F.col("v")).alias("n")).collect()}
@@ -101,3 +103,9 @@ def test_embedded_json(spark):
     df = _one_col(spark, list(cases))
     got = {r.v: r.j for r in df.select("v", embedded_json(F.col("v"), "player").alias("j")).collect()}
     assert got == cases
+
+
+def test_embedded_json_passes_over_strings(spark):
+    page = 'x<script>var player = {"a": "one };", "b": {"c": "\\"};"}} ; var z = {};</script>'
+    df = _one_col(spark, [page])
+    assert df.select(embedded_json(F.col("v"), "player").alias("j")).first().j == '{"a": "one };", "b": {"c": "\\"};"}}'

@@ -16,3 +16,15 @@ def test_positions_equal_row_number(spark):
     got = position_within(df, "g", order, "pos", partitions=13)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_large_folder_keeps_every_row(spark):
+    # Large enough that range bounds are sampled instead of read in full.
+    files = spark.range(420_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("d"), F.col("id") % 500)).alias("g"),
+        F.xxhash64("id").alias("name"),
+    )
+    got = position_within(files, "g", [F.col("name")], "pos", partitions=8)
+    want = files.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("name")))
+    assert got.count() == 420_000
+    assert got.exceptAll(want).isEmpty()
