@@ -146,6 +146,7 @@ def shard_documents(
     # Hashes of the row fix where it starts, how it fills up and its order.
     seed = F.xxhash64(F.col(id_col), key)
     mark = F.struct(
+        F.col(id_col).alias("id"),
         key.alias("key"),
         size.cast("long").alias("size"),
         F.pmod(seed, F.lit(shards)).cast("int").alias("start"),
@@ -183,10 +184,23 @@ def shard_documents(
     ahead = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = found.groupBy(shard, piece).agg(F.count("*").alias("n"))
     starts = stored(starts.select("shard", "piece", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("first")))
-    inside = Window.partitionBy("shard", "piece").orderBy("place", "size")
-    settled = join_stored(marked, placed, ["key", "start"], "left").select("doc", "size", "place", shard, piece)
-    numbered = settled.withColumn("nr", F.row_number().over(inside)).join(starts, ["shard", "piece"])
-    return numbered.select(
-        *[F.col(f"doc.`{c}`").alias(c) for c in names],
-        F.struct("shard", (F.col("first") + F.col("nr") - 1).alias("slot"), "size").alias("placement"),
+    # Only these narrow rows are sorted. Rows that repeat an id, key and size follow
+    # one another and share an entry, the first slot of them all.
+    same = ["id", "key", "size"]
+    inside = Window.partitionBy("shard", "piece").orderBy("place", *same)
+    slots = found.select(*same, "place", shard, piece).withColumn("nr", F.row_number().over(inside))
+    slots = slots.join(starts, ["shard", "piece"])
+    slots = slots.groupBy(*same).agg(
+        F.first("shard").alias("shard"), F.min(F.col("first") + F.col("nr") - 1).alias("slot"), F.count("*").alias("copies")
+    )
+    slots = stored(slots.select(*[F.col(c).alias(f"at_{c}") for c in same], "shard", "slot", "copies"))
+    is_same = F.lit(True)
+    for c in same:
+        is_same = is_same & F.col(c).eqNullSafe(F.col(f"at_{c}"))
+    single = join_stored(marked, slots.where("copies = 1"), is_same).select("doc", "shard", "slot", "size")
+    repeats = join_stored(marked, slots.where("copies > 1"), is_same)
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy("place")) - 1
+    repeats = repeats.select("doc", "shard", (F.col("slot") + nth).alias("slot"), "size")
+    return single.unionByName(repeats).select(
+        *[F.col(f"doc.`{c}`").alias(c) for c in names], F.struct("shard", "slot", "size").alias("placement")
     )

@@ -28,6 +28,10 @@ from shoplens.llm.words import SPACED, U64, mixed, shingles, words
 
 # Words of 64 bits in a row of the matrix.
 ROW_WORDS = 16
+# Sets of more shingles fill such a row; they have a long row besides.
+LONG_SET = ROW_WORDS * 32
+# Each bucket compares its sets with one of them, chosen by one of this many orders.
+PIVOT_ORDERS = 8
 # Sets that a task remembers as sent already; more only cost repeated rows.
 REMEMBERED = 1 << 18
 
@@ -94,13 +98,38 @@ def _name(tokens: np.ndarray) -> int:
     return int(mixed(np.array([tokens.sum(dtype=np.uint64) + U64(len(tokens))]))[0].astype(np.int64))
 
 
-def _row_of_bits(tokens: np.ndarray) -> np.ndarray:
-    """The set as a row of the matrix."""
-    bits = np.zeros(ROW_WORDS * 64, bool)
-    bits[(tokens & U64(ROW_WORDS * 64 - 1)).astype(np.int64)] = True
+def _row_of_bits(tokens: np.ndarray, row_words: int = ROW_WORDS) -> np.ndarray:
+    """The set as a row of the matrix; ``row_words`` is a power of two."""
+    bits = np.zeros(row_words * 64, bool)
+    bits[(tokens & U64(row_words * 64 - 1)).astype(np.int64)] = True
     return np.packbits(bits).view(np.int64)
 
 
+def _long_row(tokens: np.ndarray) -> np.ndarray | None:
+    """A row of two to four bits per shingle for a set too large for the matrix."""
+    if len(tokens) <= LONG_SET:
+        return None
+    return _row_of_bits(tokens, 1 << (2 * len(tokens) - 1).bit_length() - 6)
+
+
+def _folded(row: str, other: str) -> Column:
+    """A long row, halved where the other is half as long.
+
+    Sizes of a pair that may link differ by less than half, so one fold is enough.
+    """
+    half = F.array_size(other)
+    halves = F.zip_with(F.slice(row, 1, half), F.slice(row, half + 1, half), lambda x, y: x.bitwiseOR(y))
+    return F.when(F.array_size(row) > half, halves).otherwise(F.col(row))
+
+
+def _long_rows_differ() -> Column:
+    """Bits in which the long rows of a pair differ, 0 where a set has none."""
+    differing = F.zip_with(
+        _folded("long_a", "long_b"), _folded("long_b", "long_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    )
+    return F.coalesce(F.aggregate(differing, F.lit(0), lambda total, x: total + x), F.lit(0))
+
+
 def _absent(held: str, group: str) -> Column:
     """Bits of one row that another lacks: no more than the shingles it lacks."""
     total = F.lit(0)
@@ -136,12 +165,12 @@ def link_similar(
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _name(s), _row_of_bits(s)) for s in _sets(batch["text"], shingle)]
-            size, name, row = zip(*found, strict=True) if found else ((), (), ())
+            found = [(len(s), _name(s), _row_of_bits(s), _long_row(s)) for s in _sets(batch["text"], shingle)]
+            size, name, row, long_row = zip(*found, strict=True) if found else ((), (), (), ())
             columns = np.array(row, np.int64).reshape(-1, ROW_WORDS).T.copy()
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(size, pa.int64()), pa.array(name, pa.int64()), *map(pa.array, columns)],
-                ["id", "n", "set", *bits],
+                [batch["id"], pa.array(size, pa.int64()), pa.array(name, pa.int64()), *map(pa.array, columns), pa.array(long_row, pa.list_(pa.int64()))],
+                ["id", "n", "set", *bits, "long"],
             )
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,20 +198,25 @@ def link_similar(
                 ["set", "tokens"],
             )
 
-    rows = stored(docs.mapInArrow(names, f"id long, n long, set long, {', '.join(f'{b} long' for b in bits)}"))
-    # Buckets that hold different sets, each with its smallest set as pivot.
+    rows = stored(docs.mapInArrow(names, f"id long, n long, set long, {', '.join(f'{b} long' for b in bits)}, long array<long>"))
+    # Buckets that hold different sets, each with one set as pivot. The orders differ
+    # by bucket, so a set that is not near one pivot is likely near another.
     whole = Window.partitionBy("bucket")
+    order = F.xxhash64("set", F.pmod("bucket", F.lit(PIVOT_ORDERS)))
     shared = stored(
         docs.mapInArrow(buckets, "bucket long, set long")
-        .select("*", F.min("set").over(whole).alias("pivot"), F.max("set").over(whole).alias("last"))
-        .where("pivot <> last")
-        .drop("last")
+        .select(
+            "*", F.min_by("set", order).over(whole).alias("pivot"),
+            F.min("set").over(whole).alias("low"), F.max("set").over(whole).alias("high"),
+        )
+        .where("low <> high")
+        .drop("low", "high")
     )
     matrix = stored(
         rows.join(shared.select("set").distinct(), "set")
         .groupBy("set")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"), *[F.first(b).alias(b) for b in bits])
-        .select("set", "id", "n", F.struct(*bits).alias("row"))
+        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("long").alias("long"), *[F.first(b).alias(b) for b in bits])
+        .select("set", "id", "n", F.struct(*bits).alias("row"), "long")
     )
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -223,6 +257,7 @@ def _may_link(top: int, bottom: int) -> Column:
         (F.col("n_a") * bottom >= F.col("n_b") * top)
         & (F.col("n_b") * bottom >= F.col("n_a") * top)
         & (_absent("row_a", "row_b") + _absent("row_b", "row_a") <= apart)
+        & (_long_rows_differ() <= apart)
     )
 
 
@@ -261,9 +296,9 @@ def _open_groups(shared: DataFrame, matrix: DataFrame, groups: DataFrame, top: i
         & (_absent("row", "any") + _absent("all", "row") <= most_apart)
     )
     able = able.select(F.col("set").alias("a"), "other").distinct()
-    one = matrix.select(F.col("set").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("row").alias("row_a"))
+    one = matrix.select(F.col("set").alias("a"), F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("row").alias("row_a"), F.col("long").alias("long_a"))
     inside = matrix.select(
         F.col("set").alias("b"), F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("row").alias("row_b"),
-        F.col("group").alias("other"),
+        F.col("long").alias("long_b"), F.col("group").alias("other"),
     )
     return able.join(one, "a").join(inside, "other")

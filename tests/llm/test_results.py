@@ -99,6 +99,39 @@ def test_similar_documents_equal_all_pairs(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), top(i)) for i, s in sets.items()}
 
 
+def test_similar_long_documents(spark):
+    """Texts of thousands of shingles, around the similarity and around a size where rows of bits double."""
+    rng = random.Random(5)
+    texts = []
+    for n in (515, 1030, 4000):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        for share in (0, 0.01, 0.03, 0.05, 0.3):
+            texts.append(edited(rng, base, share) + [f"t{j}" for j in range(rng.randrange(n // 20))])
+    sets = [{tuple(w[j : j + 4]) for j in range(len(w) - 3)} for w in texts]
+    least = list(range(len(sets)))
+    for _ in sets:
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if 100 * len(one & other) >= 85 * len(one | other):
+                    least[a] = min(least[a], least[b])
+    assert 3 < len(set(least)) < len(sets)
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts)]
+    found = similar_sets.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(least))
+
+
+def test_repeated_rows_have_slots_of_their_own(spark):
+    rows = [(1, "a")] * 5 + [(None, None)] * 3 + [(i, "b") for i in range(2, 30)] + [(2, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
+    found = sharding.shard_documents(docs, F.col("text"), size, shards=3).collect()
+    slots = defaultdict(list)
+    for r in found:
+        slots[r["placement"]["shard"]].append(r["placement"]["slot"])
+    assert len(found) == len(rows)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_contamination_equals_plain_search(spark):
     rng = random.Random(3)
     items = [(i, " ".join(prose(rng, n, 40))) for i, n in enumerate([30, 13, 14, 5, 1, 2, 0, 50])]
