@@ -390,7 +390,7 @@ def category_profit_backfill(t: Tables, first_month, last_month) -> DataFrame:
     return combine_legs(legs_by_month(t, months[0], months[-1]), months)
 
 
-def write_category_profit_sheets(report: DataFrame, root: str, fmt: str = "xlsx") -> None:
+def write_category_profit_sheets(report: DataFrame, root: str, fmt: str = "csv") -> None:
     """Write the report as one sheet per channel, bucket rows first and the
     total row last."""
     total_last = (F.col("bucket") == TOTAL_LABEL).cast("int")

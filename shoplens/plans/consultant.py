@@ -270,7 +270,7 @@ def consultant_backfill_sql(first_month, last_month) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def write_consultant_workbook(sheets: dict[str, DataFrame], root: str, fmt: str = "xlsx") -> None:
+def write_consultant_workbook(sheets: dict[str, DataFrame], root: str, fmt: str = "csv") -> None:
     """Write the sheets of :func:`consultant_trade_report` (summary, orders,
     refunds), each in its own folder under ``root``."""
     write_report(sheets, root, fmt=fmt, order_by=["consultant_id"])

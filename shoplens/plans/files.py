@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import normalize_numbered_name, numbered_sort_key, strip_bracketed, unescape_html
 from shoplens.operators.filters import exclude_columns
 from shoplens.operators.ranking import position_within
+from shoplens.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -83,29 +87,54 @@ def rename_plan(files: DataFrame, rule: str = "numbered") -> DataFrame:
     )
 
 
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder; a missing ``folder`` means the root itself."""
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            filesystem, base = fs.FileSystem.from_uri(row["root"])
+            store = row["root"].removesuffix(base) or "file:"
+            for info in filesystem.get_file_info(fs.FileSelector(row["folder"] or base)):
+                is_dir = info.type == fs.FileType.Directory
+                found.append((row["root"], info.path, store + info.path, is_dir, info.size, info.mtime))
+        columns = zip(*found, strict=True) if found else [()] * len(LISTING)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, LISTING.types, strict=True)], schema=LISTING)
+
+
+LISTING = pa.schema(
+    {
+        "root": pa.string(), "place": pa.string(), "path": pa.string(), "is_dir": pa.bool_(), "size": pa.int64(),
+        "modified": pa.timestamp("us", "UTC"),
+    }
+)
+
+
 def list_source_files(spark: SparkSession, roots: Sequence[str], extensions: Sequence[str]) -> DataFrame:
     """``path, dir, name, extension, size, modified`` for files under ``roots``
     whose extension is in ``extensions``, ignoring case.
 
-    The listing is Spark's binary-file source with recursive lookup; file
-    contents are never read, only their metadata.
+    Every file counts, also empty ones and names that begin with ``_`` or a
+    dot.  Folders are listed by tasks, one level of the tree after another;
+    file contents are never read.
     """
+    ensure_checkpoint_dir(spark)
     wanted = [e.lower().lstrip(".") for e in extensions]
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(list(roots))
-        .select("path", "length", "modificationTime")
-    )
+    level = spark.createDataFrame([(r.rstrip("/"), None) for r in roots], "root string, folder string")
+    listed = []
+    while not level.isEmpty():
+        spread = level.repartition(spark.sparkContext.defaultParallelism)
+        schema = "root string, place string, path string, is_dir boolean, size long, modified timestamp"
+        listed.append(spread.mapInArrow(_list_folders, schema).checkpoint())
+        level = listed[-1].where("is_dir").select("root", F.col("place").alias("folder"))
+    files = reduce(DataFrame.unionByName, listed).where("not is_dir")
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    ext = F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
     return files.select(
         "path",
         F.regexp_replace("path", r"/[^/]*$", "").alias("dir"),
         name.alias("name"),
-        ext.alias("extension"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified"),
+        F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1)).alias("extension"),
+        "size",
+        "modified",
     ).where(F.col("extension").isin(wanted))
 
 
