@@ -65,41 +65,6 @@ def ts_literal(value: dt.date | dt.datetime | str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{stamp.isoformat(sep=' ')}'")
 
 
-def date_literal(value: dt.date | str) -> Column:
-    """A ``date`` literal."""
-    return F.expr(f"DATE'{as_date(value).isoformat()}'")
-
-
-def in_period(col: Column | str, start, end, closed: str = "left") -> Column:
-    """Time range test on a zone-less timestamp column.
-
-    ``closed="left"`` is ``[start, end)``, ``"right"`` is ``(start, end]``.
-    ``start`` or ``end`` may be ``None`` for an open side.  NULL never passes.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    conds = []
-    if start is not None:
-        lo = ts_literal(start)
-        conds.append(c >= lo if closed == "left" else c > lo)
-    if end is not None:
-        hi = ts_literal(end)
-        conds.append(c < hi if closed == "left" else c <= hi)
-    out = conds[0]
-    for cond in conds[1:]:
-        out = out & cond
-    return out
-
-
-def in_month(col: Column | str, month: dt.date | str) -> Column:
-    """``col`` lies in the calendar month ``month``, as a half-open range.
-
-    Written as a range rather than ``left(ts, 7) = 'YYYY-MM'`` so the scan can
-    push it down.
-    """
-    start = month_start(month)
-    return in_period(col, start, add_months(start, 1))
-
-
 def month_of(col: Column | str) -> Column:
     """First day of the month of a timestamp, as a ``date``."""
     c = F.col(col) if isinstance(col, str) else col

@@ -26,11 +26,6 @@ def page_title(html) -> Column:
     return F.array_join(F.slice(parts, 1, 2), "-")
 
 
-def json_text(col, key: str) -> Column:
-    """One JSON field as text (like ``->>``); NULL when missing or invalid."""
-    return F.get_json_object(_col(col), f"$.{key}")
-
-
 def embedded_json(html, variable: str) -> Column:
     """The JSON object literal assigned to script variable ``variable``.
 

@@ -19,12 +19,6 @@ def decode_labels(col: Column | str, mapping: Mapping, default=None) -> Column:
     return out.otherwise(F.lit(default))
 
 
-def default_if_null(col: Column | str, value) -> Column:
-    """``IFNULL``: the column, or ``value`` where it is NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c, F.lit(value))
-
-
 # Profit report buckets by root category name: cutting tools and gauges are
 # reported together as cutting tools, electrical control on its own, the
 # rest (an unresolved root included) as other.

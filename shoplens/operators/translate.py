@@ -104,6 +104,12 @@ def translate_column(
     )
 
 
+def _is_visible(token: Column) -> Column:
+    """Whether a token is text that a reader sees: no markup and not blank."""
+    markup = token.rlike(r"(?s)^<([a-zA-Z/!?]|$)")
+    return ~markup & (F.trim(token, F.lit(" \t\r\n\f")) != "")
+
+
 def html_tokens(df: DataFrame, key: str, html: str) -> DataFrame:
     """``key, pos, token, is_text``: the markup and text tokens of each page.
 
@@ -111,9 +117,7 @@ def html_tokens(df: DataFrame, key: str, html: str) -> DataFrame:
     comment token).
     """
     tokens = df.select(key, F.posexplode(F.regexp_extract_all(F.col(html), F.lit(HTML_TOKEN), 0)).alias("pos", "token"))
-    markup = F.col("token").rlike(r"(?s)^<([a-zA-Z/!?]|$)")
-    visible = ~markup & (F.trim(F.col("token"), F.lit(" \t\r\n\f")) != "")
-    return tokens.withColumn("is_text", visible)
+    return tokens.withColumn("is_text", _is_visible(F.col("token")))
 
 
 def _text_node_translator(translator: Translator) -> Translator:
@@ -142,25 +146,32 @@ def translate_html(
     keeps its original text.  NULL HTML gives NULL.  ``key`` must identify a
     row of ``df``.
     """
-    tokens = html_tokens(df.where(F.col(html).isNotNull()), key, html)
     trimmed = F.trim(F.col("token"), F.lit(" \t\r\n\f"))
-    texts = tokens.where("is_text").select(trimmed.alias("_text"))
+    texts = html_tokens(df.where(F.col(html).isNotNull()), key, html).where("is_text").select(
+        key, "pos", trimmed.alias("_text")
+    )
     done = translate_texts(texts, "_text", _text_node_translator(translator), partitions)
-    pieces = tokens.withColumn("_k", F.when(F.col("is_text"), F.sha2(trimmed, 256))).join(done, "_k", "left").select(
-        key, "pos", F.coalesce(F.col("_out"), F.col("token")).alias("piece"), F.col("_err")
+    # Only text nodes are shuffled; the markup stays in the row of its page.
+    translated = (
+        texts.select(key, "pos", F.sha2("_text", 256).alias("_k"))
+        .join(done, "_k")
+        .groupBy(key)
+        .agg(
+            F.collect_list(F.struct("pos", F.col("_out").alias("piece"))).alias("_translated"),
+            F.count("_err").alias("_errors"),
+        )
     )
-    # One page is one group: its tokens are put back in order.
-    pages = pieces.groupBy(key).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "piece"))), lambda x: x["piece"]), ""
-        ).alias("_html"),
-        F.count("_err").alias("_errors"),
+    pieces = F.transform(
+        F.regexp_extract_all(F.col(html), F.lit(HTML_TOKEN), 0),
+        lambda token, pos: F.struct(pos.alias("pos"), F.when(~_is_visible(token), token).alias("piece")),
     )
-    out = df.join(pages, key, "left")
-    return out.select(
+    # Text nodes are left out of the page's own pieces and come from the translations.
+    kept = F.filter(pieces, lambda x: x["piece"].isNotNull())
+    in_order = F.array_sort(F.concat(kept, F.coalesce("_translated", F.array())))
+    return df.join(translated, key, "left").select(
         *[F.col(c) for c in df.columns],
-        F.when(F.col(html).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_html"), F.col(html))).alias(dst),
-        F.when(F.col(html).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_errors"), F.lit(0))).alias(errors),
+        F.when(F.col(html).isNotNull(), F.array_join(F.transform(in_order, lambda x: x["piece"]), "")).alias(dst),
+        F.when(F.col(html).isNotNull(), F.coalesce("_errors", F.lit(0))).alias(errors),
     )
 
 

@@ -49,7 +49,6 @@ from shoplens.operators.filters import (
     PURCHASE_CHANNEL_LETTERS,
     channels_of,
     is_live,
-    recognized_in,
     with_channel,
 )
 
@@ -89,7 +88,7 @@ def _per_root(fanned: DataFrame) -> DataFrame:
     )
 
 
-def _goods_fanout(t: Tables) -> DataFrame:
+def goods_fanout(t: Tables) -> DataFrame:
     return goods_category_fanout(t["sku"], t["spu"], t["category"]).select("goods_id", "root_id", "root_name")
 
 
@@ -102,7 +101,7 @@ def _between(col, lo: dt.date, hi: dt.date):
     return (c >= ts_literal(lo)) & (c < ts_literal(hi))
 
 
-def _sales_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
+def sales_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     """Sales per (month, channel, goods) for deliveries in ``[lo, hi)``.
 
     Lines are live with ``p_order_item_id`` neither NULL nor 0; the order's
@@ -124,7 +123,7 @@ def _sales_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     )
 
 
-def _sales_refunds_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
+def sales_refunds_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     """Completed sales refunds per (booked month, channel, goods).
 
     A refund is booked in the month of the later of the order's delivery and
@@ -144,10 +143,17 @@ def _sales_refunds_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
         F.explode(channels_of("sn", ORDER_CHANNEL_LETTERS)).alias("channel"),
     )
     booked = F.greatest("deliver_time", "modify_time")
+    if add_months(lo, 1) >= hi:
+        # One month: each branch filters one table to the month before it joins.
+        delivered = items.join(orders.where(F.col("deliver_time") >= ts_literal(lo)), "order_id")
+        refunded = items.where(F.col("modify_time") >= ts_literal(lo)).join(
+            orders.where(F.col("deliver_time") < ts_literal(lo)), "order_id"
+        )
+        matched = delivered.unionByName(refunded)
+    else:
+        matched = items.join(orders, "order_id").where(_between(booked, lo, hi))
     return (
-        items.join(orders, "order_id")
-        .where(_between(booked, lo, hi))
-        .groupBy(month_of(booked).alias("month"), "channel", "goods_id")
+        matched.groupBy(month_of(booked).alias("month"), "channel", "goods_id")
         .agg(F.sum("_amt").alias("_amt"))
         .withColumn("measure", F.lit("sales_refunds"))
     )
@@ -162,8 +168,8 @@ def sales_legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
     per live goods link and category link of its listing.
     """
     lo, hi = _month_range(first_month, last_month)
-    per_goods = _sales_per_goods(t, lo, hi).unionByName(_sales_refunds_per_goods(t, lo, hi))
-    return _per_root(per_goods.join(_goods_fanout(t), "goods_id"))
+    per_goods = sales_per_goods(t, lo, hi).unionByName(sales_refunds_per_goods(t, lo, hi))
+    return _per_root(per_goods.join(goods_fanout(t), "goods_id"))
 
 
 def first_shipment_struct(shipments: str = "shipments"):

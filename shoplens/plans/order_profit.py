@@ -83,13 +83,17 @@ def parent_order_amounts(t: Tables, parents: DataFrame | None = None) -> DataFra
     """``p_order_id, order_amount, cost`` summed over the children of each parent.
 
     ``parents`` (a ``p_order_id`` column) limits the work to the parents a
-    job asks about: children of other parents are dropped by a semi join
-    before anything is aggregated.
+    job asks about: children of other parents, and purchases made for them,
+    are dropped by semi joins before anything is aggregated.
     """
-    cost = purchase_net_cost(t).groupBy("order_id").agg(F.sum("net_cost").alias("_cost"))
+    costs = purchase_net_cost(t)
     children = order_net_amount(t)
     if parents is not None:
-        children = children.join(parents.select("p_order_id").distinct(), "p_order_id", "left_semi")
+        wanted = parents.select("p_order_id").distinct()
+        children = children.join(wanted, "p_order_id", "left_semi")
+        asked = t["trade_order"].where(is_live()).select(F.col("id").alias("order_id"), "p_order_id")
+        costs = costs.join(asked.join(wanted, "p_order_id", "left_semi"), "order_id", "left_semi")
+    cost = costs.groupBy("order_id").agg(F.sum("net_cost").alias("_cost"))
     children = children.join(cost, "order_id", "left")
     return children.where(F.col("p_order_id").isNotNull()).groupBy("p_order_id").agg(
         F.sum("net_amount").alias("order_amount"),

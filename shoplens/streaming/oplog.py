@@ -61,12 +61,14 @@ def _upsert(output: str):
     def run(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         previous = latest_version(spark, output, below=batch_id)
-        changed = updates.select("customer_id", "last_operator", "operation_time")
+        # Read twice: once to find the rows that stay, once to write.
+        changed = updates.select("customer_id", "last_operator", "operation_time").persist()
+        snapshot = changed
         if previous is not None:
             old = read_snapshot(spark, output, previous)
-            kept = old.join(changed.select("customer_id"), "customer_id", "left_anti")
-            changed = kept.unionByName(changed)
-        changed.write.mode("overwrite").parquet(os.path.join(output, f"version={batch_id}"))
+            snapshot = old.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed)
+        snapshot.write.mode("overwrite").parquet(os.path.join(output, f"version={batch_id}"))
+        changed.unpersist()
 
     return run
 
