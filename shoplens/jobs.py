@@ -13,7 +13,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import catalog, category_profit, cohort, consultant, crm, files, loads, order_profit, web
+from shoplens.plans import (
+    catalog,
+    category_insights,
+    category_profit,
+    cohort,
+    consultant,
+    crm,
+    customers,
+    files,
+    loads,
+    order_profit,
+    orders,
+    quality,
+    search,
+    web,
+)
 from shoplens.sources.tables import Tables, read_table, table_path
 
 
@@ -232,6 +247,52 @@ def changed_product_messages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Analyses.
+def category_sales_by_leaf(spark: SparkSession, root: str) -> DataFrame:
+    """Sales delivered last month per channel and the category a product is filed under."""
+    return category_insights.category_sales_by_leaf(_t(spark, root), STANDARD.as_of)
+
+
+def refund_rate_by_root(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds as a share of sales per month, channel and root category."""
+    return category_insights.refund_rate_by_root(_t(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return customers.customer_retention(_t(spark, root))
+
+
+def returned_customer_winback(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers returned to the shared pool buy again within 90 days."""
+    return customers.returned_customer_winback(_t(spark, root))
+
+
+def duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of CRM accounts that belong to one customer."""
+    return customers.duplicate_customers(_t(spark, root))
+
+
+def fulfilment_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile days to payment, shipment and delivery per month and channel."""
+    return orders.fulfilment_lead_times(_t(spark, root))
+
+
+def goods_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of goods bought in one checkout, with their lift over chance."""
+    return orders.goods_bought_together(_t(spark, root))
+
+
+def product_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One search document per live product variant."""
+    return search.product_documents(_t(spark, root))
+
+
+def broken_references(spark: SparkSession, root: str) -> DataFrame:
+    """References between the tables that lead nowhere, counted per reference."""
+    return quality.broken_references(_t(spark, root))
+
+
 # Loads.
 def load_crm_oplog(spark: SparkSession, root: str) -> DataFrame:
     """The exported CRM log read with its schema, export repeats removed."""
