@@ -1,10 +1,10 @@
-"""Long exact repeats within and across documents by a sparse suffix array.
+"""Long exact repeats within and across documents by minimisers and hashed passages.
 
-Of all suffixes only those at minimiser positions are kept: the places where
-the hash of the next words is smallest within a window. A repeat long enough
-holds a whole window, so both its copies keep a suffix at the same place of
-it. The kept suffixes are sorted, neighbours are compared word by word, and
-their match is extended to the right and to the left.
+Of all places only minimisers are kept at first: those where the hash of the
+next words is smallest within a window. A repeat long enough holds a whole
+window, so its copies keep the same minimiser. Only passages whose minimiser
+occurs more than once are then hashed whole, and equal ones meet by their hash,
+however often the words they begin with, or hold, occur.
 """
 
 from __future__ import annotations
@@ -68,8 +68,7 @@ def repeated_spans(
     seed: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
-    chunk_rows: int = 2000,
-    near: int = 2,
+    many: int = 2000,
 ) -> DataFrame:
     """Spans of at least ``least_words`` words that occur elsewhere word for word.
 
@@ -79,9 +78,9 @@ def repeated_spans(
 
     Words lie between white space; A-Z count as a-z. NULL and empty texts have
     no spans. Rows that repeat an id count as copies of each other. An empty
-    table gives an empty one. Suffixes that begin with the same very common
-    words are sorted in chunks of about ``chunk_rows``, by hash of their row.
-    Each suffix is compared with its ``near`` neighbours on either side.
+    table gives an empty one. No repeat is missed. Passages whose
+    minimiser occurs more than ``many`` times meet in parts of about that
+    size, and those alone in their part are looked up among all others.
     """
     window = least_words - seed + 1
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -102,78 +101,50 @@ def repeated_spans(
                     ["start", "row", "place"],
                 )
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in words(batch["text"], SPACED):
-                rows = range(found.rows.start, found.rows.stop)
-                lists = [batch["places"][i].values for i in rows]
-                size = np.array([len(x) for x in lists], np.int64)
+                lists = [batch["places"][i].values for i in range(found.rows.start, found.rows.stop)]
                 flat = pa.concat_arrays(lists)
-                text = np.repeat(np.arange(len(size)), size)
-                place = np.asarray(flat.field("place")).astype(np.int64) + found.first[text]
-                short = (found.hash >> U64(33)).astype(np.int32) + 1
-                reach = np.arange(least_words)
-                right, left = place[:, None] + reach, place[:, None] - 1 - reach
-                inside_right = right < found.first[text + 1][:, None]
-                inside_left = left >= found.first[text][:, None]
-                # Words beyond the text are 0, which never counts as a match.
-                right = np.where(inside_right, short[np.minimum(right, len(short) - 1)], 0)
-                left = np.where(inside_left, short[np.maximum(left, 0)], 0)
+                first = np.repeat(found.first[:-1], [len(x) for x in lists])
+                place = np.asarray(flat.field("place")).astype(np.int64) + first
+                hashed, whole = seeds(found, seed), seeds(found, least_words)
+                # Passages around each place that have it as their minimiser.
+                begin = place[:, None] - np.arange(window)
+                inside = begin >= first[:, None]
+                begin = np.maximum(begin, 0)
+                own = inside & (_lowest(hashed, window)[begin] == hashed[place][:, None]) & (whole[begin] != LAST)
+                parts = np.broadcast_to(np.asarray(flat.field("parts"))[:, None], own.shape)[own]
+                begin, kept = np.unique(begin[own], return_index=True)
+                text = np.searchsorted(found.first, begin, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        flat.field("start"), flat.field("chunk"),
-                        batch["doc_id"].take(pa.array(text + found.rows.start)), flat.field("place"),
-                        pa.array([r.tobytes() for r in right.astype(">i4")], pa.binary()),
-                        pa.array([r.tobytes() for r in left.astype(">i4")], pa.binary()),
+                        pa.array(whole[begin].view(np.int64)), pa.array(parts[kept]),
+                        batch["doc_id"].take(pa.array(text + found.rows.start)), pa.array(begin - found.first[text]),
                     ],
-                    ["start", "chunk", "doc_id", "place", "right", "left"],
-                )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: pa.RecordBatch | None = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            both = pa.Table.from_batches([b for b in (kept, batch) if b is not None]).combine_chunks()
-            kept = both.slice(max(0, both.num_rows - near)).to_batches()[0]
-            key = np.stack([both["start"].to_numpy(), both["chunk"].to_numpy()], axis=1)
-            ids, place = both["doc_id"].to_numpy(), both["place"].to_numpy().astype(np.int64)
-            sides = [
-                np.frombuffer(b"".join(both[side].to_pylist()), np.int32).reshape(-1, least_words)
-                for side in ("right", "left")
-            ]
-            fresh = both.num_rows - batch.num_rows
-            for by in range(1, min(near, both.num_rows - 1) + 1):
-                low = np.arange(max(0, fresh - by), both.num_rows - by)
-                low = low[(key[low] == key[low + by]).all(axis=1)]
-                right, left = (
-                    np.cumprod((side[low] == side[low + by]) & (side[low] != 0), axis=1).sum(axis=1) for side in sides
-                )
-                far = right + left >= least_words
-                low, right, left = low[far], np.tile(right[far], 2), np.tile(left[far], 2)
-                mine, other = np.concatenate([low, low + by]), np.concatenate([low + by, low])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[mine]), pa.array(place[mine] - left), pa.array(place[mine] + right), pa.array(ids[other])],
-                    ["doc_id", "begin", "end", "other_doc_id"],
+                    ["passage", "parts", "doc_id", "begin"],
                 )
 
     starts = stored(docs.mapInArrow(suffixes, "start long, row long, place int"))
-    common = starts.groupBy("start").agg(F.count("*").alias("n")).where("n > 1")
-    chunks = F.greatest(F.round(F.col("n") / chunk_rows), F.lit(1))
-    kept = starts.join(common, "start").withColumn("chunk", F.pmod(F.xxhash64("row"), chunks).cast("int"))
-    places = kept.groupBy("row").agg(F.collect_list(F.struct("start", "chunk", "place")).alias("places"))
-    sides = docs.join(places, "row").mapInArrow(
-        contexts, "start long, chunk int, doc_id long, place int, right binary, left binary"
+    repeated = starts.groupBy("start").agg(F.count("*").alias("n")).where("n > 1")
+    kept = starts.join(repeated, "start").withColumn("parts", F.ceil(F.col("n") / many).cast("int"))
+    places = kept.groupBy("row").agg(F.collect_set(F.struct("place", "parts")).alias("places"))
+    found = stored(
+        docs.join(places, "row").select("doc_id", "text", "places")
+        .mapInArrow(passages, "passage long, parts int, doc_id long, begin long")
     )
-    dealt = sides.repartition("start", "chunk")
-    # The copy that matches furthest to the left need not be the one that does to the right.
-    by_right, by_left = (
-        dealt.sortWithinPartitions("start", "chunk", *order).mapInArrow(
-            compare, "doc_id long, begin long, end long, other_doc_id long"
-        )
-        for order in (("right", "left"), ("left", "right"))
+    copies = {"n": F.count("*"), "low": F.min("doc_id"), "high": F.max("doc_id")}
+    spread = found.withColumn("part", F.pmod(F.xxhash64("doc_id", "begin"), "parts"))
+    alike = Window.partitionBy("passage", "part")
+    met = spread.select("passage", "parts", "doc_id", "begin", *[x.over(alike).alias(name) for name, x in copies.items()])
+    # A passage alone in its part may have its copies in other parts.
+    alone = met.where("n = 1 and parts > 1").drop(*copies)
+    counted = found.where("parts > 1").groupBy("passage").agg(*[x.alias(name) for name, x in copies.items()])
+    elsewhere = alone.join(counted.where("n > 1"), "passage")
+    spans = met.where("n > 1").unionByName(elsewhere).select(
+        "doc_id", "begin", (F.col("begin") + least_words).alias("end"),
+        F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low")).alias("other_doc_id"),
     )
-    spans = stored(by_right.unionByName(by_left))
     # Merge overlapping spans of each document.
     before = Window.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))

@@ -321,6 +321,19 @@ def test_repeated_spans_equal_all_windows(spark):
     assert {(r["doc_id"], j) for r in found for j in range(r["begin"], r["end"])} == expected
 
 
+def test_repeats_through_a_common_notice(spark):
+    """Each pair of texts shares a few words on both sides of a notice that all texts hold."""
+    rng = random.Random(11)
+    notice, rows = prose(rng, 49), []
+    for pair in range(3000):
+        shared = [f"a{pair}-{j}" for j in range(3)] + notice + [f"b{pair}-{j}" for j in range(3)]
+        for i in (2 * pair, 2 * pair + 1):
+            rows.append((i, " ".join([f"c{i}", *shared, f"d{i}"])))
+    rng.shuffle(rows)
+    found = repeated_spans.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["begin"], r["end"], r["other_doc_id"]) for r in found} == {(i, 1, 56, i ^ 1) for i in range(6000)}
+
+
 def test_similar_paragraphs(spark):
     rng = random.Random(10)
     base = prose(rng, 80)
