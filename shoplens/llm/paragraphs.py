@@ -1,8 +1,9 @@
 """Near-duplicate paragraphs across documents by MinHash bands.
 
 A paragraph is a line of a text. Paragraphs that agree in all rows of a band
-meet, and what meets is compared by exact Jaccard similarity. The number of
-bands follows from the recall asked for at the least similarity. Linked
+meet, and what meets is compared by exact Jaccard similarity: first with two
+paragraphs of the band, then with all those not yet in the same group. The
+number of bands follows from the recall asked for at the least similarity. Linked
 paragraphs form clusters; one member of each stays, the others can go.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.similar_sets import ROW_WORDS, long_row, may_link, open_pairs, row_of_bits
 from shoplens.llm.storage import stored
 from shoplens.llm.words import SPACED, U64, Words, mixed, shingles, words
 
@@ -86,6 +88,7 @@ def similar_paragraphs(
     """
     top, bottom = similarity
     bands = bands_for(top / bottom, rows, recall)
+    columns = [f"b{i}" for i in range(ROW_WORDS)]
     factors = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | U64(1)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
@@ -119,12 +122,16 @@ def similar_paragraphs(
             for found in words(batch["text"], SPACED):
                 hashed, first, name = _sets(lines(found, least_words)[0], shingle)
                 spots = np.flatnonzero(np.isin(name, [x for names in wanted[found.rows] for x in names]))
+                sets = [hashed[first[i] : first[i + 1]] for i in spots]
+                bits = np.array([row_of_bits(x) for x in sets], np.int64).reshape(-1, ROW_WORDS).T.copy()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(name[spots], pa.int64()),
-                        pa.array([hashed[first[i] : first[i + 1]].view(np.int64) for i in spots], pa.list_(pa.int64())),
+                        pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                        *map(pa.array, bits),
+                        pa.array([long_row(x) for x in sets], pa.list_(pa.int64())),
                     ],
-                    ["name", "tokens"],
+                    ["name", "tokens", *columns, "long"],
                 )
 
     found = stored(
@@ -136,20 +143,30 @@ def similar_paragraphs(
     # Equal paragraphs have equal names; each name takes part once.
     meeting = found.select(F.explode("bands").alias("band"), "name")
     met = meeting.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
-    pairs = stored(
-        meeting.join(met, "band").select("name", F.explode(F.array("low", "high")).alias("pivot"))
+    shared = stored(meeting.join(met, "band"))
+    pairs = (
+        shared.select("name", F.explode(F.array("low", "high")).alias("pivot"))
         .where("name <> pivot").select(F.greatest("name", "pivot").alias("a"), F.least("name", "pivot").alias("b")).distinct()
     )
-    names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    chosen = found.join(names, "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+    chosen = found.join(shared.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     chosen = chosen.groupBy("doc_id").agg(F.collect_set("name").alias("names"))
-    sets = stored(docs.join(chosen, "doc_id").select("text", "names").mapInArrow(contents, "name long, tokens array<long>"))
-    sets = sets.dropDuplicates(["name"])
+    schema = f"name long, tokens array<long>, {', '.join(f'{b} long' for b in columns)}, long array<long>"
+    sets = stored(docs.join(chosen, "doc_id").select("text", "names").mapInArrow(contents, schema).dropDuplicates(["name"]))
     one = sets.select(F.col("name").alias("a"), F.col("tokens").alias("one"))
     other = sets.select(F.col("name").alias("b"), F.col("tokens").alias("other"))
     common = F.size(F.array_intersect("one", "other"))
     near = bottom * common >= top * (F.size("one") + F.size("other") - common)
-    links = pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(pairs.join(one, "a").join(other, "b").where(near).select("a", "b"))
+
+    first = linked(pairs)
+    matrix = sets.select(
+        F.col("name").alias("set"), F.lit(0).alias("id"), F.size("tokens").alias("n"), F.struct(*columns).alias("row"), "long"
+    )
+    placed = shared.select(F.col("band").alias("bucket"), F.col("name").alias("set"))
+    still_open = open_pairs(placed, matrix, stored(connected_components(first)), top, bottom)
+    links = first.unionByName(linked(still_open.where(may_link(top, bottom)).select("a", "b").distinct()))
     roots = connected_components(links).select(F.col("node").alias("name"), "root")
 
     # Per name first, so a paragraph with very many copies stays spread out.

@@ -98,18 +98,18 @@ def _name(tokens: np.ndarray) -> int:
     return int(mixed(np.array([tokens.sum(dtype=np.uint64) + U64(len(tokens))]))[0].astype(np.int64))
 
 
-def _row_of_bits(tokens: np.ndarray, row_words: int = ROW_WORDS) -> np.ndarray:
+def row_of_bits(tokens: np.ndarray, row_words: int = ROW_WORDS) -> np.ndarray:
     """The set as a row of the matrix; ``row_words`` is a power of two."""
     bits = np.zeros(row_words * 64, bool)
     bits[(tokens & U64(row_words * 64 - 1)).astype(np.int64)] = True
     return np.packbits(bits).view(np.int64)
 
 
-def _long_row(tokens: np.ndarray) -> np.ndarray | None:
+def long_row(tokens: np.ndarray) -> np.ndarray | None:
     """A row of two to four bits per shingle for a set too large for the matrix."""
     if len(tokens) <= LONG_SET:
         return None
-    return _row_of_bits(tokens, 1 << (2 * len(tokens) - 1).bit_length() - 6)
+    return row_of_bits(tokens, 1 << (2 * len(tokens) - 1).bit_length() - 6)
 
 
 def _folded(row: str, other: str) -> Column:
@@ -165,11 +165,11 @@ def link_similar(
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _name(s), _row_of_bits(s), _long_row(s)) for s in _sets(batch["text"], shingle)]
-            size, name, row, long_row = zip(*found, strict=True) if found else ((), (), (), ())
+            found = [(len(s), _name(s), row_of_bits(s), long_row(s)) for s in _sets(batch["text"], shingle)]
+            size, name, row, long = zip(*found, strict=True) if found else ((), (), (), ())
             columns = np.array(row, np.int64).reshape(-1, ROW_WORDS).T.copy()
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(size, pa.int64()), pa.array(name, pa.int64()), *map(pa.array, columns), pa.array(long_row, pa.list_(pa.int64()))],
+                [batch["id"], pa.array(size, pa.int64()), pa.array(name, pa.int64()), *map(pa.array, columns), pa.array(long, pa.list_(pa.int64()))],
                 ["id", "n", "set", *bits, "long"],
             )
 
@@ -221,7 +221,7 @@ def link_similar(
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that reach the similarity; only texts that may are read again."""
-        able = stored(pairs.where(_may_link(top, bottom)).select("a", "id_a", "b", "id_b").distinct())
+        able = stored(pairs.where(may_link(top, bottom)).select("a", "id_a", "b", "id_b").distinct())
         ends = [able.select(F.col(x).alias("set"), F.col(f"id_{x}").alias("id")) for x in "ab"]
         chosen = stored(ends[0].unionByName(ends[1]).distinct())
         sets = stored(join_stored(docs, chosen, "id").mapInArrow(contents, "set long, tokens array<long>")).dropDuplicates(["set"])
@@ -235,7 +235,7 @@ def link_similar(
     met = shared.where("set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
     first = linked(met.join(a, "a").join(b, "b"))
     groups = stored(connected_components(first))
-    second = linked(_open_groups(shared, matrix, groups, top, bottom))
+    second = linked(open_pairs(shared, matrix, groups, top, bottom))
     roots = connected_components(first.unionByName(second))
 
     smallest = rows.where("n > 0").groupBy("set").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
@@ -250,7 +250,7 @@ def link_similar(
     )
 
 
-def _may_link(top: int, bottom: int) -> Column:
+def may_link(top: int, bottom: int) -> Column:
     """Whether sizes and rows of bits allow two sets the similarity."""
     apart = F.floor((F.col("n_a") + F.col("n_b")) * (bottom - top) / (bottom + top))
     return (
@@ -261,7 +261,7 @@ def _may_link(top: int, bottom: int) -> Column:
     )
 
 
-def _open_groups(shared: DataFrame, matrix: DataFrame, groups: DataFrame, top: int, bottom: int) -> DataFrame:
+def open_pairs(shared: DataFrame, matrix: DataFrame, groups: DataFrame, top: int, bottom: int) -> DataFrame:
     """Pairs still to compare: sets that met in a bucket but lie in different groups.
 
     A set alone is a group of one.

@@ -343,3 +343,15 @@ def test_similar_paragraphs(spark):
     assert sum(not r["remove"] for r in found) == len({r["cluster"] for r in found})
     text = dict(rows)
     assert all(text[r["doc_id"]].encode()[r["begin"] : r["end"]].decode() == text[r["doc_id"]].split("\n")[1] for r in found)
+
+
+def test_similar_paragraphs_among_many_less_similar(spark):
+    """Pairs at 0.82 made from one template, at 0.75 to all others."""
+    rng = random.Random(12)
+    template, rows = prose(rng, 100), []
+    for pair in range(250):
+        for i in (2 * pair, 2 * pair + 1):
+            own = [f"p{pair}-{j}" for j in range(5)] + [f"o{i}-{j}" for j in range(11)]
+            rows.append((i, " ".join(template + own)))
+    found = paragraphs.similar_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["kept_doc_id"], r["cluster_size"]) for r in found} == {(i, i - i % 2, 2) for i in range(500)}
