@@ -64,7 +64,7 @@ def _sets(part: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def similar_paragraphs(
     docs: DataFrame,
-    least_words: int = 50,
+    least_words: int = 5,
     shingle: int = 5,
     similarity: tuple[int, int] = (4, 5),
     rows: int = 5,
@@ -80,7 +80,9 @@ def similar_paragraphs(
     kept_paragraph (the member that stays: smallest document, first line) and
     remove (true for all others).
 
-    Paragraphs of fewer than ``least_words`` words are left alone. Words lie
+    Paragraphs of fewer than ``least_words`` words are left alone; by default
+    those without a whole shingle. A passage broken into short lines is thus
+    found line by line. Words lie
     between white space; A-Z count as a-z. NULL and empty texts have no
     paragraphs. Repeats within a document count like others. Rows that repeat
     a document's id count as parts of that document. An empty table gives an

@@ -124,5 +124,5 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Paragraphs of 50 words or more with equal or nearly equal ones elsewhere."""
+    """Lines of five words or more with equal or nearly equal ones elsewhere."""
     return paragraphs.similar_paragraphs(read_table(spark, root, "documents"))

@@ -355,3 +355,11 @@ def test_similar_paragraphs_among_many_less_similar(spark):
             rows.append((i, " ".join(template + own)))
     found = paragraphs.similar_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["kept_doc_id"], r["cluster_size"]) for r in found} == {(i, i - i % 2, 2) for i in range(500)}
+
+
+def test_repeated_passage_in_short_lines(spark):
+    rng = random.Random(13)
+    passage = [" ".join(prose(rng, 10)) for _ in range(6)]
+    rows = [(i, "\n".join([" ".join(prose(rng, 12)), *passage, " ".join(prose(rng, 9 + i))])) for i in range(2)]
+    found = paragraphs.similar_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["paragraph"], r["remove"]) for r in found} == {(i, j, i == 1) for i in range(2) for j in range(1, 7)}
