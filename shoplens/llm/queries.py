@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (
     articles,
+    collocations,
     contamination,
     mixing,
     neighbours,
@@ -22,6 +23,7 @@ from shoplens.llm import (
     similar_sets,
     token_totals,
     toxicity,
+    warc,
 )
 from shoplens.session import scratch_dir
 from shoplens.sources.tables import read_table
@@ -126,3 +128,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """Lines of five words or more with equal or nearly equal ones elsewhere."""
     return paragraphs.similar_paragraphs(read_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, root, "documents"))
+
+
+# The pages table has no times of its own, so all pages count as captured at the start of the crawl.
+CRAWL_START = "2024-01-01 00:00:00"
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives, indexed, and read back."""
+    folder = scratch_dir(spark, f"archives-{uuid.uuid4().hex}")
+    spark.range(1).write.parquet(f"{folder}/created")  # makes the folder on any storage
+    index = warc.write_archives(read_table(spark, root, "pages"), folder, F.lit(CRAWL_START))
+    return warc.read_records(index, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "capture"
+    )
