@@ -19,18 +19,18 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
-from shoplens.llm.words import Words, byte_class, words
+from shoplens.llm.words import Words, byte_class, mixed, words
 
 # Marks that end a piece of text, and bytes that words consist of.
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 PHRASE_WORDS = byte_class((0x20, 0x20), (0x09, 0x09)) & ~PIECE_ENDS
 
 # Words of one language that form a block, and words held before the largest block is closed.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 HELD_WORDS = 1 << 22
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -42,7 +42,13 @@ CODE_BITS = 32
 PARTITION_BLOCKS = 1 << 12
 
 WORD_BLOCKS = "lang string, block long, seq binary, terms array<string>, n array<int>"
-PHRASE_BLOCKS = "lang string, block long, seq binary, `left` array<long>, `right` array<long>, n array<int>"
+PHRASE_BLOCKS = (
+    "lang string, block long, seq binary, "
+    "groups array<struct<`left`: long, part: int, first: int, `right`: array<long>, n: array<int>>>"
+)
+
+# Phrases that begin alike are counted by one task per this many occurrences of that beginning.
+PART_OCCURRENCES = 1_000_000
 
 
 @dataclass
@@ -132,53 +138,83 @@ def _nested(values: pa.Array | np.ndarray, kind: pa.DataType | None = None) -> p
 def _phrase_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge-join each block with itself at adjacent positions.
 
-    ``codes`` and ``ids`` are the frequent phrases of the block; occurrences of
-    all others end a piece from here on.
+    ``frequent`` lists the frequent phrases of the block; occurrences of all
+    others end a piece from here on. The longer phrases are grouped by their
+    first part, so that they travel in few rows.
     """
     for batch in batches:
         for i in range(batch.num_rows):
-            seq = np.frombuffer(batch.column("seq")[i].as_buffer(), np.int32)
             frequent = batch.column("frequent")[i].values
-            code, ids = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
-            known = np.zeros(int(seq.max(initial=0)) + 1, np.int64)
+            code, ids, parts = (frequent.field(name).to_numpy() for name in ("code", "id", "parts"))
+            seq = np.frombuffer(batch.column("seq")[i].as_buffer(), np.int32)
+            known = np.zeros(int(seq.max(initial=0)) + 1, np.int32)
             known[code] = np.arange(1, len(code) + 1)
             held = known[seq]
             held = held[(held > 0) | (np.concatenate([[1], held[:-1]]) > 0)]
             both = np.flatnonzero((held[:-1] > 0) & (held[1:] > 0))
-            pairs, found, n = np.unique(held[both] << CODE_BITS | held[both + 1], return_inverse=True, return_counts=True)
+            pairs, found, n = np.unique(
+                held[both].astype(np.int64) << CODE_BITS | held[both + 1], return_inverse=True, return_counts=True
+            )
+            left, right = (pairs >> CODE_BITS) - 1, (pairs & ((1 << CODE_BITS) - 1)) - 1
+            part = (mixed(ids[right].astype(np.uint64)) % parts[left].astype(np.uint64)).astype(np.int32)
+            order = np.lexsort((part, left))
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(1, len(order) + 1)
             joined = np.zeros(len(held), np.int32)
-            joined[both] = found + 1
-            left, right = ids[(pairs >> CODE_BITS) - 1], ids[(pairs & ((1 << CODE_BITS) - 1)) - 1]
+            joined[both] = place[found]
             columns = [
                 batch.column("lang").slice(i, 1),
                 batch.column("block").slice(i, 1),
                 pa.array([joined.tobytes()], pa.binary()),
-                _nested(left, pa.int64()),
-                _nested(right, pa.int64()),
-                _nested(n, pa.int32()),
+                _nested(_groups(ids[left[order]], part[order], ids[right[order]], n[order])),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "block", "seq", "left", "right", "n"])
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "block", "seq", "groups"])
+
+
+def _groups(left: np.ndarray, part: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.StructArray:
+    """Runs of equal ``left`` and ``part``, each with its first code and its lists of ``right`` and ``n``."""
+    new = np.ones(len(left), bool)
+    new[1:] = (left[1:] != left[:-1]) | (part[1:] != part[:-1])
+    first = np.flatnonzero(new)
+    ends = pa.array(np.append(first, len(left)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(values, kind)) for values, kind in ((right, pa.int64()), (n, pa.int32()))]
+    return pa.StructArray.from_arrays(
+        [pa.array(left[first]), pa.array(part[first]), pa.array(first + 1, pa.int32()), *lists], ["left", "part", "first", "right", "n"]
+    )
 
 
-def _frequent(blocks: DataFrame, values: list[str], key: list[str], support: int) -> DataFrame:
+def _frequent(entries: DataFrame, key: list[str], support: int) -> DataFrame:
     """Entries of the phrases that occur ``support`` times or more.
 
     A phrase is named by its smallest entry. Each block has one row per
     phrase, however often it occurs there.
     """
-    entries = blocks.select("lang", "block", *values, F.posexplode("n").alias("at", "n")).select(
-        "lang", (F.shiftleft("block", CODE_BITS) + F.col("at") + 1).alias("entry"), "n", *[F.get(v, F.col("at")).alias(v) for v in values]
-    )
     same = Window.partitionBy(*key)
     counted = entries.withColumns({"f": F.sum("n").over(same), "id": F.min("entry").over(same)})
     return stored(counted.where(F.col("f") >= support).drop("n"))
 
 
+def _entry(code: Column) -> Column:
+    return (F.shiftleft("block", CODE_BITS) + code).alias("entry")
+
+
+def _word_entries(blocks: DataFrame) -> DataFrame:
+    listed = blocks.select("lang", "block", "terms", F.posexplode("n").alias("at", "n"))
+    return listed.select("lang", _entry(F.col("at") + 1), "n", F.get("terms", F.col("at")).alias("word"))
+
+
+def _phrase_entries(blocks: DataFrame) -> DataFrame:
+    groups = blocks.select("lang", "block", F.inline("groups")).repartition("left", "part")
+    pairs = groups.select("lang", "block", "left", "part", "first", "n", F.posexplode("right").alias("at", "right"))
+    return pairs.select("lang", _entry(F.col("first") + F.col("at")), F.get("n", F.col("at")).alias("n"), "left", "part", "right")
+
+
 def _keep_frequent(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
     """Give every block the codes of its frequent phrases; blocks without any go."""
     code = F.col("entry").bitwiseAND(F.lit((1 << CODE_BITS) - 1)).cast("int")
+    parts = (F.col("f") / PART_OCCURRENCES).cast("int") + 1
     lists = frequent.groupBy(F.shiftright("entry", CODE_BITS).alias("block")).agg(
-        F.collect_list(F.struct(code.alias("code"), "id")).alias("frequent")
+        F.collect_list(F.struct(code.alias("code"), "id", parts.alias("parts"))).alias("frequent")
     )
     return blocks.select("lang", "block", "seq").join(lists, "block").select("lang", "block", "seq", "frequent")
 
@@ -225,13 +261,13 @@ def mine_collocations(docs: DataFrame, support: int = 100, longest: int = 5, top
     of_block = F.aggregate("n", F.lit(0).cast("long"), lambda total, x: total + x)
     sizes = blocks.groupBy("lang").agg(F.sum(of_block).alias("size"))
 
-    frequent = _frequent(blocks, ["terms"], ["lang", "terms"], support)
+    frequent = _frequent(_word_entries(blocks), ["lang", "word"], support)
     none = F.array().cast("array<long>")
-    phrases = frequent.where("entry = id").select("lang", "id", "f", F.array("terms").alias("words"), none.alias("heads"), none.alias("tails"))
+    phrases = frequent.where("entry = id").select("lang", "id", "f", F.array("word").alias("words"), none.alias("heads"), none.alias("tails"))
     levels = []
     for _ in range(2, longest + 1):
         blocks = stored(_keep_frequent(blocks, frequent).mapInArrow(_phrase_blocks, PHRASE_BLOCKS))
-        frequent = _frequent(blocks, ["left", "right"], ["left", "right"], support)
+        frequent = _frequent(_phrase_entries(blocks), ["left", "part", "right"], support)
         phrases = stored(_longer_phrases(frequent, phrases))
         levels.append(phrases)
 

@@ -47,6 +47,7 @@ def texts(seed: int, n: int) -> list[tuple]:
 
 def test_collocations_equal_a_plain_count(spark, monkeypatch):
     for seed, support, top in ((1, 5, 2000), (2, 12, 7)):
+        monkeypatch.setattr(collocations, "PART_OCCURRENCES", 10 * support)
         rows = texts(seed, 600)
         docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "lang string, text string, n int, block int").repartition(5)
         found = collocations.mine_collocations(docs, support=support, top=top).collect()
