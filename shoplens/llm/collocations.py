@@ -48,7 +48,7 @@ PHRASE_BLOCKS = (
 )
 
 # Phrases that begin alike are counted by one task per this many occurrences of that beginning.
-PART_OCCURRENCES = 1_000_000
+PART_OCCURRENCES = 100_000_000
 
 
 @dataclass
@@ -210,13 +210,16 @@ def _phrase_entries(blocks: DataFrame) -> DataFrame:
 
 
 def _keep_frequent(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Give every block the codes of its frequent phrases; blocks without any go."""
+    """Give every block the codes of its frequent phrases; blocks without any go.
+
+    The lists grow with the corpus, so they are never broadcast.
+    """
     code = F.col("entry").bitwiseAND(F.lit((1 << CODE_BITS) - 1)).cast("int")
     parts = (F.col("f") / PART_OCCURRENCES).cast("int") + 1
     lists = frequent.groupBy(F.shiftright("entry", CODE_BITS).alias("block")).agg(
         F.collect_list(F.struct(code.alias("code"), "id", parts.alias("parts"))).alias("frequent")
     )
-    return blocks.select("lang", "block", "seq").join(lists, "block").select("lang", "block", "seq", "frequent")
+    return blocks.select("lang", "block", "seq").join(lists.hint("merge"), "block").select("lang", "block", "seq", "frequent")
 
 
 def _longer_phrases(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
