@@ -80,22 +80,19 @@ _NUMBERED = r"(\d+)\.(\d+)"
 
 
 def normalize_numbered_name(name) -> Column:
-    """Name of an episode such that sorting by name gives the order of the series.
+    """Name of a video by its place in the series: ``[1.2]--Intro.mp4`` becomes ``1-2【Intro】.mp4``.
 
-    The first ``chapter.section`` pair comes first, padded to three digits,
-    then the title that follows it and the extension in lower case:
-    ``[1.2]--Intro.MP4`` becomes ``001.002 Intro.mp4``. Names without a pair
-    stay as they are, and so do names that already have this form.
+    Whatever stands before the first ``chapter.section`` pair goes, as do
+    repeated ``.mp4`` endings and a title's own ``1-2`` in front. Names without
+    a pair, a title or the ending ``.mp4`` stay as they are.
     """
     n = _col(name)
-    extension = F.regexp_extract(n, r"\.([A-Za-z]\w{1,3})$", 1)
-    stem = F.when(extension == "", n).otherwise(F.substr(n, F.lit(1), F.length(n) - F.length(extension) - 1))
-    chapter, section = numbered_sort_key(stem)
-    title = F.regexp_replace(F.element_at(F.split(stem, _NUMBERED, 2), -1), r"^[\s\]\)_-]+|\s+$", "")
-    place = F.format_string("%03d.%03d", chapter, section)
-    ending = F.when(extension != "", F.concat(F.lit("."), F.lower(extension))).otherwise("")
-    named = F.concat(place, F.when(title != "", F.concat(F.lit(" "), title)).otherwise(""), ending)
-    return F.when(chapter.isNotNull() & section.isNotNull(), named).otherwise(n)
+    stem = F.regexp_replace(n, r"(\.mp4)+$", "")
+    place = F.concat_ws("-", F.regexp_extract(stem, _NUMBERED, 1), F.regexp_extract(stem, _NUMBERED, 2))
+    title = F.trim(F.regexp_replace(F.element_at(F.split(stem, _NUMBERED, 2), -1), r"^\]?-*", ""))
+    title = F.regexp_replace(title, F.concat(F.lit("^"), place, F.lit(r"(?!\d)[-\s]*")), F.lit(""))
+    named = F.concat(place, F.lit("【"), title, F.lit("】.mp4"))
+    return F.when(n.endswith(".mp4") & stem.rlike(_NUMBERED) & (title != ""), named).otherwise(n)
 
 
 def numbered_sort_key(name) -> tuple[Column, Column]:

@@ -9,6 +9,7 @@ settings to the functions in ``shoplens.plans`` for ad-hoc runs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from shoplens.plans import (
     category_profit,
     cohort,
     consultant,
+    contacts,
     crm,
+    customer_counts,
     customers,
     files,
     loads,
@@ -29,6 +32,8 @@ from shoplens.plans import (
     search,
     web,
 )
+from shoplens.session import scratch_dir
+from shoplens.sinks.tables import write_partitioned
 from shoplens.sources.tables import Tables, read_table, table_path
 
 
@@ -44,6 +49,8 @@ class RunSettings:
     product_change_since: dt.datetime = dt.datetime(2024, 6, 1)
     exchange: str = "product"
     routing_key: str = "product.changed"
+    first_page: int = 700
+    last_page: int = 730
     exclude_columns: tuple[str, ...] = ("record_status",)
 
 
@@ -82,7 +89,7 @@ def category_profit_report(spark: SparkSession, root: str) -> DataFrame:
 
 def category_profit_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The gross profit report for every month of the standard range, in one pass."""
-    return category_profit.category_profit_backfill(_t(spark, root), STANDARD.first_month, STANDARD.last_month)
+    return category_profit.category_profit_history(_t(spark, root))
 
 
 def recognized_sales_refunds(spark: SparkSession, root: str) -> DataFrame:
@@ -293,6 +300,30 @@ def broken_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.broken_references(_t(spark, root))
 
 
+def operator_sales_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders and their amount per month and whoever last handled the customer before payment."""
+    path = scratch_dir(spark, f"credited-orders-{uuid.uuid4().hex}")
+    contacts.write_credited_orders(_t(spark, root), path)
+    return contacts.operator_sales_credit(spark.read.parquet(path))
+
+
+def contact_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of contact with each CRM customer, their outcome and the orders they led to."""
+    return contacts.contact_episodes(_t(spark, root))
+
+
+def steps_before_return(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of CRM operations that often precede a return to the shared pool."""
+    return contacts.steps_before_return(_t(spark, root))
+
+
+def customers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Different customers per channel in any span of months, from stored daily sketches."""
+    path = scratch_dir(spark, f"daily-customers-{uuid.uuid4().hex}")
+    write_partitioned(customer_counts.daily_customers(_t(spark, root)), path, ["channel"])
+    return customer_counts.customers_by_period(spark.read.parquet(path))
+
+
 # Loads.
 def load_crm_oplog(spark: SparkSession, root: str) -> DataFrame:
     """The exported CRM log read with its schema, export repeats removed."""
@@ -325,6 +356,11 @@ def unescape_html(spark: SparkSession, root: str) -> DataFrame:
     return web.unescape_pages(read_table(spark, root, "pages"))
 
 
+def listing_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """URLs of the numbered listing pages to crawl on every known site."""
+    return web.listing_page_urls(read_table(spark, root, "pages"), STANDARD.first_page, STANDARD.last_page)
+
+
 def page_links(spark: SparkSession, root: str) -> DataFrame:
     """First link of each item in each page's navigation block."""
     return web.page_links(read_table(spark, root, "pages"), container="nav", item="li")

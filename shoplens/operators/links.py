@@ -8,7 +8,7 @@ call, only the key and HTML columns shipped to Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -125,27 +125,27 @@ def links_of(html: str | None, container: str, item: str | None, pick: str = "fi
 
 
 def extract_links(
-    pages: DataFrame, key: str, html: str, container: str, item: str | None = None, pick: str = "first"
+    pages: DataFrame, keys: str | Sequence[str], html: str, container: str, item: str | None = None, pick: str = "first"
 ) -> DataFrame:
-    """``key, pos, href, title, text`` for the links of each page.
+    """``keys, pos, href, title, text`` for the links of each page.
 
     Inside the first element matching ``container``, each ``item``'s first
     link is taken (or every link when ``item`` is None); ``pick="last"``
     takes only the container's last link.  Pages without the container give
     no rows.
     """
-    key_type = pages.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, {LINK_SCHEMA}"
+    names = [keys] if isinstance(keys, str) else list(keys)
+    schema = ", ".join([*(f"{k} {pages.schema[k].dataType.simpleString()}" for k in names), LINK_SCHEMA])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for k, h in zip(batch[key], batch[html]):
+            for h, *known in zip(batch[html], *[batch[k] for k in names]):
                 for link in links_of(h, container, item, pick):
-                    rows.append({key: k, **link})
-            yield pd.DataFrame(rows, columns=[key, "pos", "href", "title", "text"])
+                    rows.append(dict(zip(names, known)) | link)
+            yield pd.DataFrame(rows, columns=[*names, "pos", "href", "title", "text"])
 
-    return pages.select(key, html).mapInPandas(run, schema)
+    return pages.select(*names, html).mapInPandas(run, schema)
 
 
 def resolve_url(base, href) -> F.Column:

@@ -43,6 +43,7 @@ from shoplens.functions.dates import (
 )
 from shoplens.functions.labels import OTHER_BUCKET, PROFIT_BUCKETS, TOTAL_LABEL, decode_labels
 from shoplens.operators.catalog import goods_category_fanout, sku_category_fanout
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sinks.tables import write_partitioned, write_report
 from shoplens.operators.filters import (
     ORDER_CHANNEL_LETTERS,
@@ -92,7 +93,7 @@ def goods_fanout(t: Tables) -> DataFrame:
     return goods_category_fanout(t["sku"], t["spu"], t["category"]).select("goods_id", "root_id", "root_name")
 
 
-def _sku_fanout(t: Tables) -> DataFrame:
+def sku_fanout(t: Tables) -> DataFrame:
     return sku_category_fanout(t["sku"], t["spu"], t["category"]).select("sku_id", "root_id", "root_name")
 
 
@@ -118,7 +119,7 @@ def sales_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
     return (
         lines.join(orders, "order_id")
         .groupBy("month", "channel", "goods_id")
-        .agg(F.sum("_amt").alias("_amt"))
+        .agg(F.sum("_amt").alias("_amt"), F.count("*").alias("_rows"))
         .withColumn("measure", F.lit("sales"))
     )
 
@@ -154,7 +155,7 @@ def sales_refunds_per_goods(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
         matched = items.join(orders, "order_id").where(_between(booked, lo, hi))
     return (
         matched.groupBy(month_of(booked).alias("month"), "channel", "goods_id")
-        .agg(F.sum("_amt").alias("_amt"))
+        .agg(F.sum("_amt").alias("_amt"), F.count("*").alias("_rows"))
         .withColumn("measure", F.lit("sales_refunds"))
     )
 
@@ -210,10 +211,10 @@ def _cost_orders(t: Tables) -> DataFrame:
     )
 
 
-def purchase_legs_by_month(
-    t: Tables, first_month, last_month, measures=("purchase_cost", "purchase_refunds")
+def purchases_per_sku(
+    t: Tables, lo: dt.date, hi: dt.date, measures=("purchase_cost", "purchase_refunds")
 ) -> DataFrame:
-    """Purchase cost and purchase refunds per (month, channel, measure, root).
+    """Purchase cost and purchase refunds per (month, channel, measure, variant) in ``[lo, hi)``.
 
     A purchase is dated by its first live shipment with a start time, chosen
     before any period test.  Cost: live lines of purchases shipped in the
@@ -229,7 +230,6 @@ def purchase_legs_by_month(
     category fan-out join.  ``measures`` limits the work to one leg: only
     purchases shipped in the range are then read for the cost leg.
     """
-    lo, hi = _month_range(first_month, last_month)
     start = F.col("s.start_time")
     cost_entries = F.transform(
         F.filter(F.col("lines"), lambda l: is_live(l["record_status"]) & _between(start, lo, hi)),
@@ -282,10 +282,17 @@ def purchase_legs_by_month(
         .where(F.size("entries") > 0)
     )
     matched = purchases.join(_cost_orders(t), "order_sn").select("channel", "_n", F.explode("entries").alias("e"))
-    per_sku = matched.groupBy("e.measure", "e.month", "channel", F.col("e.sku_id").alias("sku_id")).agg(
-        F.sum(F.col("e.amount") * F.col("_n")).alias("_amt")
+    return matched.groupBy("e.measure", "e.month", "channel", F.col("e.sku_id").alias("sku_id")).agg(
+        F.sum(F.col("e.amount") * F.col("_n")).alias("_amt"), F.sum("_n").alias("_rows")
     )
-    return _per_root(per_sku.join(_sku_fanout(t), "sku_id"))
+
+
+def purchase_legs_by_month(
+    t: Tables, first_month, last_month, measures=("purchase_cost", "purchase_refunds")
+) -> DataFrame:
+    """Purchase cost and purchase refunds per (month, channel, measure, root)."""
+    per_sku = purchases_per_sku(t, *_month_range(first_month, last_month), measures)
+    return _per_root(per_sku.join(sku_fanout(t), "sku_id"))
 
 
 def legs_by_month(t: Tables, first_month, last_month) -> DataFrame:
@@ -396,6 +403,38 @@ def category_profit_backfill(t: Tables, first_month, last_month) -> DataFrame:
     return combine_legs(legs_by_month(t, months[0], months[-1]), months)
 
 
+# Bounds wider than any date in the data.
+EVER = (dt.date(1900, 1, 1), dt.date(9000, 1, 1))
+
+
+def item_amounts(t: Tables) -> DataFrame:
+    """All four legs before they meet the catalog: ``month, channel, measure, item_id, amount, rows``.
+
+    An item is a goods listing for the sales legs and a variant for the
+    purchase legs. Amounts are exact, and ``rows`` says how many rows they add up.
+    """
+    sales = sales_per_goods(t, *EVER).unionByName(sales_refunds_per_goods(t, *EVER)).withColumnRenamed("goods_id", "item_id")
+    amounts = sales.unionByName(purchases_per_sku(t, *EVER).withColumnRenamed("sku_id", "item_id"))
+    return amounts.select("month", "channel", "measure", "item_id", F.coalesce("_amt", F.lit(0)).cast("decimal(38,8)").alias("amount"), F.col("_rows").alias("rows"))
+
+
+def legs_of_amounts(t: Tables, amounts: DataFrame) -> DataFrame:
+    """The long table of :func:`legs_by_month` from :func:`item_amounts`."""
+    sold = F.col("measure").startswith("sales")
+    amounts = amounts.where("rows > 0").select("month", "channel", "measure", "item_id", F.col("amount").alias("_amt"))
+    sales = amounts.where(sold).withColumnRenamed("item_id", "goods_id").join(goods_fanout(t), "goods_id").drop("goods_id")
+    purchases = amounts.where(~sold).withColumnRenamed("item_id", "sku_id").join(sku_fanout(t), "sku_id").drop("sku_id")
+    return _per_root(sales.unionByName(purchases))
+
+
+def category_profit_history(t: Tables) -> DataFrame:
+    """The report for every month from the first to the last in which any leg has a row."""
+    ensure_checkpoint_dir(t["trade_order"].sparkSession)
+    legs = legs_of_amounts(t, item_amounts(t)).checkpoint()
+    first, last = legs.select(F.min("month"), F.max("month")).first()
+    return combine_legs(legs, months_between(first, last) if first else [])
+
+
 def write_category_profit_sheets(report: DataFrame, root: str, fmt: str = "csv") -> None:
     """Write the report as one sheet per channel, bucket rows first and the
     total row last."""

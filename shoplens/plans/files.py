@@ -55,8 +55,8 @@ def write_json_lines(df: DataFrame, path: str, column: str = "json") -> None:
 def rename_plan(files: DataFrame, rule: str = "numbered") -> DataFrame:
     """``dir, old_name, new_name, order, clash`` for names the rule changes.
 
-    ``numbered`` puts an episode's chapter and section first, padded, after
-    decoding HTML entities; ``bracketed`` removes ``【...】`` parts.  ``order``
+    ``numbered`` puts an episode's chapter and section first, after decoding
+    HTML entities; ``bracketed`` removes ``【...】`` parts.  ``order``
     ranks names in their folder by chapter and section, names without a
     number last.  ``clash`` marks a new name that several files would take,
     or one that already exists in the folder.  Nothing is renamed.

@@ -1,7 +1,7 @@
 """How sales orders run: lead times per stage, and goods bought together.
 
-Scale notes.  Percentiles come from counts per distinct lead time, so their
-cost follows the range of lead times and not the number of orders.  A goods
+Scale notes.  Percentiles come from a histogram by hours, and only the hour
+that holds one is put in order, so no task sorts a whole month.  A goods
 is counted once per basket before baskets are paired with themselves.
 """
 
@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_of
 from shoplens.operators.filters import ORDER_CHANNEL_LETTERS, channels_of, is_live
+from shoplens.operators.percentiles import group_percentiles
 from shoplens.plans.customers import sold_orders
 
 Tables = Mapping[str, DataFrame]
@@ -50,23 +51,13 @@ def fulfilment_lead_times(t: Tables) -> DataFrame:
         F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(end).alias("end")) for stage, end in ends.items()]).alias("ends"),
     ).select("month", "channel", "create_time", F.inline("ends")).where("end is not null")
     group = ["month", "channel", "stage"]
-    counts = timed.groupBy(*group, F.timestamp_diff("MICROSECOND", "create_time", "end").alias("took")).agg(
-        F.count("*").alias("n")
-    )
-    whole = Window.partitionBy(*group)
-    ranked = counts.withColumns(
-        {
-            "upto": F.sum("n").over(whole.orderBy("took").rowsBetween(Window.unboundedPreceding, 0)),
-            "total": F.sum("n").over(whole),
-        }
-    )
-
-    def percentile(percent: int):
-        reached = F.col("upto") * 100 >= F.col("total") * percent
-        return F.min(F.when(reached, F.col("took"))) / MICROS_PER_DAY
-
-    return ranked.groupBy(*group).agg(
-        F.sum("n").alias("orders"), percentile(50).alias("median_days"), percentile(90).alias("p90_days")
+    took = timed.select(*group, F.timestamp_diff("MICROSECOND", "create_time", "end").alias("took"))
+    found = group_percentiles(took, group, "took", {"median": 50, "p90": 90}, MICROS_PER_DAY // 24)
+    return found.select(
+        *group,
+        F.col("total").alias("orders"),
+        (F.col("median") / MICROS_PER_DAY).alias("median_days"),
+        (F.col("p90") / MICROS_PER_DAY).alias("p90_days"),
     )
 
 

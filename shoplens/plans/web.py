@@ -27,6 +27,15 @@ def page_urls(spark, base: str, first: int, last: int) -> DataFrame:
     )
 
 
+def listing_page_urls(pages: DataFrame, first: int, last: int) -> DataFrame:
+    """``site, page, url``: the listing pages ``first`` to ``last`` of every site that ``pages`` come from."""
+    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
+    sites = pages.select(site.alias("site")).where("site <> ''").distinct()
+    page = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page")
+    numbered = F.concat("site", F.lit("/?page="), F.col("page").cast("string"))
+    return sites.select("site", page).withColumn("url", F.when(F.col("page") == 1, F.col("site")).otherwise(numbered))
+
+
 def page_title(pages: DataFrame) -> DataFrame:
     """``page_id, title``: first two ``|``-separated parts of each page's title."""
     return pages.select("page_id", _page_title(F.col("html")).alias("title"))
@@ -40,9 +49,8 @@ def unescape_pages(pages: DataFrame) -> DataFrame:
 def page_links(pages: DataFrame, container: str = "nav", item: str | None = "li", pick: str = "first") -> DataFrame:
     """``page_id, pos, href, title, text, url``: links of the items inside a
     chosen container of each page, with ``url`` resolved against the page."""
-    links = extract_links(pages, "page_id", "html", container, item, pick)
-    urls = pages.select("page_id", F.col("url").alias("_base"))
-    return links.join(urls, "page_id").withColumn("url", resolve_url("_base", "href")).drop("_base")
+    links = extract_links(pages, ["page_id", "url"], "html", container, item, pick)
+    return links.select("page_id", "pos", "href", "title", "text", resolve_url("url", "href").alias("url"))
 
 
 def embedded_json(pages: DataFrame, variable: str) -> DataFrame:

@@ -27,7 +27,8 @@ BASE_CONF = {
 # AQE sizes shuffle partitions at run time from an advisory size, so the
 # static partition count only needs to be large enough for the biggest
 # stage; skewed partitions of a join are split once they are several times
-# the median; files are split into 256 MiB scan tasks.
+# the median; files are split into 256 MiB scan tasks; streams keep their
+# state in RocksDB, outside the heap.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -37,6 +38,7 @@ CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -8,10 +8,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.sinks.blobs import fetch_to_files, safe_relative_path, write_blobs
-from shoplens.sinks.tables import write_partitioned
+from shoplens.sinks.tables import write_export, write_partitioned
 from shoplens.sinks.workbooks import write_workbooks
 from shoplens.sources.fetch import fetch_urls
 from shoplens.sources.workbooks import list_sheets, read_workbooks
@@ -130,17 +131,23 @@ def test_profit_sheets_one_per_channel_total_last(spark, tables):
     report = cp.category_profit_report(tables, dt.date(2024, 7, 15))
     root = tempfile.mkdtemp(prefix="sheets-")
     cp.write_category_profit_sheets(report, root)
-    back = read_workbooks(spark, os.path.join(root, "category_profit"), sheet="category_profit").collect()
-    by_channel: dict = {}
-    for r in sorted(back, key=lambda r: (r.path, r.row_no)):
-        by_channel.setdefault(r.path.split("channel=")[1].split("/")[0], []).append(r)
-    assert set(by_channel) == {"trader", "terminal"}
-    for channel, rows in by_channel.items():
+    folder = os.path.join(root, "category_profit")
+    assert {name for name in os.listdir(folder) if "=" in name} == {"channel=trader", "channel=terminal"}
+    for channel in ("trader", "terminal"):
+        back = spark.read.option("header", "true").csv(os.path.join(folder, f"channel={channel}"))
+        rows = back.select("*", "_metadata.file_name").collect()
+        # Files are numbered in the order of the sheet.
+        rows.sort(key=lambda r: r["file_name"])
         assert rows[-1].bucket == "合计"
         want = {(r.bucket, str(r.gross_profit)) for r in report.where(F.col("channel") == channel).collect()}
         assert {(r.bucket, r.gross_profit) for r in rows} == want
 
 
+def test_a_label_without_column_is_an_error(spark):
+    with pytest.raises(ValueError, match="amount"):
+        write_export(spark.range(1), tempfile.mkdtemp(prefix="export-"), {"id": "No.", "amount": "Amount"})
+
+
 def test_labelled_export_is_one_ordered_file(spark, tables):
     from shoplens.plans import order_profit as op
 
@@ -209,7 +216,7 @@ def test_page_urls(spark):
     ]
 
 
-def test_command_line_writes_report_workbooks(spark, tables, scale):
+def test_command_line_writes_report_sheets(spark, tables, scale):
     from shoplens.__main__ import main
 
     if scale != "sf0.001":
@@ -217,7 +224,7 @@ def test_command_line_writes_report_workbooks(spark, tables, scale):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-report-"), "consultants")
     assert main(["consultant_trade_report", "--as-report", "--tables", tables.root, "--out", out]) == 0
     assert sorted(os.listdir(out)) == ["orders", "refunds", "summary"]
-    summary = read_workbooks(spark, os.path.join(out, "summary"), sheet="summary")
+    summary = spark.read.option("header", "true").csv(os.path.join(out, "summary"))
     assert "consultant_id" in summary.columns
 
 

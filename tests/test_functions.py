@@ -67,10 +67,12 @@ def test_page_title(spark):
 
 def test_numbered_names(spark):
     cases = {
-        "[1.2]--Intro.MP4": "001.002 Intro.mp4",
-        "series 12.3 the end": "012.003 the end",
-        "4.1500.mkv": "004.1500.mkv",
-        "001.002 Intro.mp4": "001.002 Intro.mp4",
+        "[1.2]--Intro.mp4": "1-2【Intro】.mp4",
+        "series 12.3 the end .mp4.mp4": "12-3【the end】.mp4",
+        "[5.10]-5-10- Tools 2.mp4": "5-10【Tools 2】.mp4",
+        "[1.2]--Intro.MP4": "[1.2]--Intro.MP4",
+        "1.2.mp4": "1.2.mp4",
+        "1-2【Intro】.mp4": "1-2【Intro】.mp4",
         "no number.mp4": "no number.mp4",
         None: None,
     }

@@ -9,10 +9,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from shoplens.plans.category_profit import recognized_sales_refunds
 from shoplens.plans.crm import newest_log_entries
 from shoplens.schemas import schema_of
 from shoplens.streaming.oplog import read_snapshot, run_last_operator_stream
 from shoplens.streaming.products import changed_bodies, read_published, run_changed_product_stream
+from shoplens.streaming.refunds import read_booked_refunds, run_refund_booking_stream
 
 from pyspark import cloudpickle
 
@@ -36,6 +38,19 @@ def test_last_operator_stream_equals_batch(spark, tables):
     assert got == want
 
 
+def test_refunds_are_booked_once_in_any_order_of_arrival(spark, tables):
+    orders, refunds = tables["trade_order"], tables["after_sale"]
+    run = tempfile.mkdtemp(prefix="refunds-")
+    landing = {name: os.path.join(run, name) for name in ("orders", "refunds", "out", "ck")}
+    # First late orders with early refunds, then the rest; the stream starts again in between.
+    for some_orders, some_refunds in (("id % 3 = 0", "id % 2 = 0"), ("id % 3 <> 0", "id % 2 <> 0")):
+        orders.where(some_orders).repartition(2).write.mode("append").parquet(landing["orders"])
+        refunds.where(some_refunds).repartition(2).write.mode("append").parquet(landing["refunds"])
+        run_refund_booking_stream(spark, landing["orders"], landing["refunds"], landing["out"], landing["ck"], files_per_batch=1)
+    got = sorted(tuple(r) for r in read_booked_refunds(spark, landing["out"]).collect())
+    assert got == sorted(tuple(r) for r in recognized_sales_refunds(tables).collect())
+
+
 class FileSpool:
     """Made up for the test: a publisher that appends bodies to a spool file."""
 
