@@ -30,6 +30,8 @@ MARKS = frozenset(
         "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget", "widgets",
     )
 )
+# With one of these before it, such a word only says what else the page has.
+MENTIONS = frozenset(("with", "has", "no", "without"))
 # Elements that can be the container of an article.
 CONTAINERS = frozenset(("html", "body", "main", "article", "section", "div", "td", "table", "center", "header"))
 # Elements that stand inside a line; any other tag ends a block.
@@ -41,41 +43,110 @@ INLINE = frozenset(
     )
 )
 
+# Elements without content, and those that a new block of text ends.
+VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"))
+LISTS = frozenset(("ul", "ol"))
+CLOSES_PARAGRAPH = frozenset(
+    (
+        "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3",
+        "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
+    )
+)
+
 TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+WHOLE = re.compile(r".*/article(?:\.[^/]*)?(?=/|$)|.*?/main(?:\.[^/]*)?(?=/|$)")
 PARTS = re.compile(r"[a-z]+")
 DIGITS = re.compile(r"\d+")
 
 Block = tuple[str, str, int]
 
 
+def _marked(name: str) -> bool:
+    """Whether a class or id names furniture: by its first or last part, as in ``nav-top`` or ``site-footer``."""
+    parts = PARTS.findall(name)
+    return bool(parts) and (parts[0] in MARKS or parts[-1] in MARKS) and MENTIONS.isdisjoint(parts)
+
+
 def _opened(tag: str, attributes: str) -> tuple[str, bool]:
-    """Path step of an opened container and whether it is furniture."""
+    """Path step of an opened element and whether it is furniture."""
     names: list[str] = []
     furniture = tag in FURNITURE
     if len(attributes) > 3:
         for kind, *values in NAMES.findall(attributes):
             value = "".join(values).lower()
             if kind.lower() != "role":
-                furniture = furniture or any(not MARKS.isdisjoint(PARTS.findall(x)) for x in value.split())
+                furniture = furniture or any(map(_marked, value.split()))
                 names += [DIGITS.sub("#", x) for x in value.split()] if kind.lower() == "class" else []
             else:
                 furniture = furniture or value in ("navigation", "banner", "contentinfo", "complementary", "search")
     return ".".join([tag, *sorted(names)]), furniture
 
 
+class _Open:
+    """The open elements that matter: containers, lists, and whatever is hidden."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, str, bool]] = []
+        self.path, self.hidden = "", False
+
+    def push(self, tag: str, step: str = "", hidden: bool = False) -> None:
+        self.stack.append((tag, self.path, self.hidden))
+        self.path, self.hidden = f"{self.path}/{step}" if step else self.path, self.hidden or hidden
+
+    def close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        """End the innermost ``tag`` and all inside it, unless it lies outside an element of ``within``."""
+        for depth in range(len(self.stack) - 1, -1, -1):
+            if self.stack[depth][0] == tag:
+                self.path, self.hidden = self.stack[depth][1:]
+                del self.stack[depth:]
+                return
+            if self.stack[depth][0] in within:
+                return
+
+    def inline(self, tag: str, closing: bool, attributes: str) -> None:
+        """Hide marked elements inside a line, and keep count of what stands in them."""
+        inside = bool(self.stack) and self.stack[-1][0] in INLINE
+        if closing:
+            if inside:
+                self.close(tag, CONTAINERS)
+        elif tag not in VOID and (inside or len(attributes) > 5 and _opened(tag, attributes)[1]):
+            self.push(tag, hidden=True)
+
+    def block(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag in CLOSES_PARAGRAPH or tag == "li":
+            while self.stack and self.stack[-1][0] in INLINE and (closing or tag in ("p", "li")):
+                self.close(self.stack[-1][0])
+        if closing:
+            self.close(tag)
+            return
+        if tag in CLOSES_PARAGRAPH:
+            self.close("p", CONTAINERS)
+        elif tag == "li":
+            self.close("li", LISTS)
+        if tag in VOID or attributes[-2:] == "/>":
+            return
+        if tag in LISTS or tag in CONTAINERS or tag in FURNITURE or len(attributes) > 5:
+            step, furniture = _opened(tag, attributes)
+            # What holds the whole text is never furniture, and a header inside an article holds its title.
+            furniture = furniture and tag not in ("html", "body", "main", "article") or tag == "header" and "/article" not in self.path
+            if tag in CONTAINERS or furniture:
+                self.push(tag, step, furniture)
+            elif tag in LISTS:
+                self.push(tag)
+
+
 def blocks(page: str) -> Iterator[Block]:
     """Blocks of visible text in page order: (container path, text, characters inside links)."""
-    stack: list[tuple[str, str, bool]] = []
-    path, hidden = "", False
+    at = _Open()
     parts: list[str] = []
     linked, in_link, last = 0, False, 0
     for match in TAG.finditer(page):
-        if match.start() > last and not hidden:
+        if match.start() > last and not at.hidden:
             piece = page[last : match.start()]
             parts.append(piece)
             linked += len(piece) if in_link else 0
@@ -89,41 +160,35 @@ def blocks(page: str) -> Iterator[Block]:
                 parts.append(" ")
             elif tag == "a":
                 in_link = not match[2]
+            at.inline(tag, bool(match[2]), match[4])
             continue
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                yield path, text, linked
+                yield at.path, text, linked
             parts, linked = [], 0
-        if match[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    path, hidden = stack[depth][1:]
-                    del stack[depth:]
-                    break
-        elif match[4][-2:] != "/>" and (tag in CONTAINERS or tag in FURNITURE or len(match[4]) > 5):
-            step, furniture = _opened(tag, match[4])
-            if tag in CONTAINERS or furniture:
-                # A header inside an article holds its title, elsewhere the site's.
-                furniture = furniture or tag == "header" and "/article" not in path
-                stack.append((tag, path, hidden))
-                path, hidden = f"{path}/{step}", hidden or furniture
-    if last < len(page) and not hidden:
+        at.block(tag, bool(match[2]), match[4])
+    if last < len(page) and not at.hidden:
         parts.append(page[last:])
     text = " ".join(html.unescape("".join(parts)).split())
     if text:
-        yield path, text, linked
+        yield at.path, text, linked
 
 
 def best_path(found: list[Block]) -> str | None:
-    """Path of the container with most text outside links; outer ones count for less."""
+    """Path of the container with most text outside links; outer ones count for less.
+
+    An ``article`` or ``main`` around it is taken instead, as it also holds title and lead.
+    """
     scores: dict[str, float] = {}
     for path, text, linked in found:
         own, share = max(len(text) - 2 * linked, 0), 1.0
         while path:
             scores[path] = scores.get(path, 0.0) + own * share
             path, share = path.rpartition("/")[0], share / 2
-    return max(scores, key=lambda p: (scores[p], p)) if scores else None
+    best = max(scores, key=lambda p: (scores[p], p)) if scores else None
+    whole = WHOLE.match(best or "")
+    return whole[0] if whole else best
 
 
 def article_text(found: list[Block], path: str | None) -> str:

@@ -290,6 +290,25 @@ def test_articles_follow_the_host_vote(spark):
     assert found[0]["article"] == "Title\n" + ("Long text of the article. " * 9).strip() + "\nSecond & last part."
 
 
+def test_articles_in_common_markup():
+    body = "The text of this article goes on for a while. " * 5
+    text = body.strip()
+    cases = {
+        f"<div><p>One.<hr class='nav-line'><p>{body}</div>": f"One.\n{text}",
+        f"<div><input id='share'><p>{body}</div>": text,
+        f"<div><p class='notice'>Mind the gap.<p>{body}</div>": text,
+        f"<div><ul><li class='share'>Send<li>Point.</ul><p>{body}</div>": f"Point.\n{text}",
+        f"<div><ul><li class='share'>Send</ul><p>{body}</div>": text,
+        f"<div class='with-sidebar'><div class='sidebar'>Other.</div><p>{body}</div>": text,
+        f"<body class='nav'><article><h1>Title</h1><p>Lead.</p><div class='text'><p>{body}</div></article></body>": f"Title\nLead.\n{text}",
+        f"<div><p>{body}<span class='ad'>Buy <span>now</span> here</span> The end.</div>": f"{text} The end.",
+        f"<div><p>{body}<a class='ad' href='x'><div>Buy</div></a></div>": text,
+        f"<div><p><span class='ad'>Buy</p><p>{body}</div>": text,
+    }
+    for page, want in cases.items():
+        assert articles.article_text(list(articles.blocks(page)), None) == want, page
+
+
 def test_token_totals_take_deltas_once(spark, tmp_path):
     schema = "source string, lang string, version string, before long, after long"
     folder = str(tmp_path / "totals")
