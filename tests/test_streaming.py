@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import datetime as dt
 import os
 import tempfile
 
@@ -15,6 +16,15 @@ from shoplens.schemas import schema_of
 from shoplens.streaming.oplog import read_snapshot, run_last_operator_stream
 from shoplens.streaming.products import changed_bodies, read_published, run_changed_product_stream
 from shoplens.streaming.refunds import read_booked_refunds, run_refund_booking_stream
+from shoplens.streaming.reminders import (
+    FOLLOW_UP_REMINDERS_SQL,
+    contact_stretches,
+    daily_contacts,
+    follow_up_reminders,
+    read_stretches,
+    run_follow_up_stream,
+)
+from tests.compare import assert_same_rows
 
 from pyspark import cloudpickle
 
@@ -51,6 +61,25 @@ def test_refunds_are_booked_once_in_any_order_of_arrival(spark, tables):
     assert got == sorted(tuple(r) for r in recognized_sales_refunds(tables).collect())
 
 
+def test_reminders_follow_late_entries(spark, tables, duck):
+    log = tables["crm_oplog"]
+    run = tempfile.mkdtemp(prefix="reminders-")
+    landing, output, checkpoint = (os.path.join(run, p) for p in ("in", "out", "ck"))
+    # The second wave holds entries from before and between those of the first.
+    for wave in ("crc32(_id) % 3 <> 0", "crc32(_id) % 3 = 0 or crc32(_id) % 10 = 1"):
+        log.where(wave).repartition(2).write.mode("append").parquet(landing)
+        run_follow_up_stream(spark, landing, output, checkpoint, files_per_batch=1)
+    assert assert_same_rows(follow_up_reminders(read_stretches(spark, output)), duck, FOLLOW_UP_REMINDERS_SQL) > 0
+
+
+def test_an_entry_exactly_days_later_still_follows(spark):
+    start = dt.datetime(2024, 1, 1)
+    for extra, reminders in ((0, []), (1, [start])):
+        moments = [start, start + dt.timedelta(days=30, microseconds=extra)]
+        log = spark.createDataFrame([(str(i), 1, m, "A") for i, m in enumerate(moments)], "_id string, customerId long, operationTime timestamp_ntz, operatorName string")
+        assert [r["last_contact"] for r in follow_up_reminders(contact_stretches(daily_contacts(log), 30)).collect()] == reminders
+
+
 class FileSpool:
     """Made up for the test: a publisher that appends bodies to a spool file."""
 
