@@ -28,6 +28,7 @@ from shoplens.plans import (
     loads,
     order_profit,
     orders,
+    outlook,
     quality,
     search,
     web,
@@ -49,6 +50,7 @@ class RunSettings:
     product_change_since: dt.datetime = dt.datetime(2024, 6, 1)
     exchange: str = "product"
     routing_key: str = "product.changed"
+    outlook_as_of: dt.date = dt.date(2025, 1, 1)
     first_page: int = 700
     last_page: int = 730
     exclude_columns: tuple[str, ...] = ("record_status",)
@@ -324,6 +326,16 @@ def customers_by_period(spark: SparkSession, root: str) -> DataFrame:
     return customer_counts.customers_by_period(spark.read.parquet(path))
 
 
+def goods_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected demand for every goods next month, with the usual error."""
+    return outlook.goods_demand_forecast(_t(spark, root), STANDARD.outlook_as_of)
+
+
+def overdue_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who have stayed away much longer than they usually do."""
+    return outlook.overdue_customers(_t(spark, root), STANDARD.outlook_as_of)
+
+
 # Loads.
 def load_crm_oplog(spark: SparkSession, root: str) -> DataFrame:
     """The exported CRM log read with its schema, export repeats removed."""
