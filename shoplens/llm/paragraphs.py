@@ -1,10 +1,12 @@
 """Near-duplicate paragraphs across documents by MinHash bands.
 
-A paragraph is a line of a text. Paragraphs that agree in all rows of a band
-meet, and what meets is compared by exact Jaccard similarity: first with two
-paragraphs of the band, then with all those not yet in the same group. The
-number of bands follows from the recall asked for at the least similarity. Linked
-paragraphs form clusters; one member of each stays, the others can go.
+A paragraph is a line of a text, or a part of a long line cut where its words
+say so. Paragraphs that agree in all rows of a band meet, and what meets is
+compared by exact Jaccard similarity: first with two paragraphs of the band,
+then with all those not yet in the same group. The number of bands follows from
+the recall asked for at the least similarity. Linked paragraphs form clusters.
+Those that follow each other in several places form passages, and passages long
+enough are reported: one member of each cluster stays, the others can go.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.similar_sets import ROW_WORDS, long_row, may_link, open_pairs, row_of_bits
@@ -29,10 +32,25 @@ def bands_for(similarity: float, rows: int, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows)))
 
 
-def lines(found: Words, least_words: int) -> tuple[Words, np.ndarray, np.ndarray]:
+def _cuts(hashed: np.ndarray, line: np.ndarray, apart: int) -> np.ndarray:
+    """Words whose hash is the lowest among ``apart`` words of their line on either side."""
+    lowest = np.ones(len(hashed), bool)
+    for step in range(1, min(apart + 1, len(hashed))):
+        other = line[step:] != line[:-step]
+        lowest[step:] &= other | (hashed[step:] < hashed[:-step])
+        lowest[:-step] &= other | (hashed[:-step] <= hashed[step:])
+    return np.flatnonzero(lowest)
+
+
+def lines(
+    found: Words, least_words: int, most_words: int | None = None, apart: int = 12
+) -> tuple[Words, np.ndarray, np.ndarray]:
     """The lines of at least ``least_words`` words, as texts of their own.
 
-    Returns their words, the text each belongs to and its number in the text.
+    Lines of more than ``most_words`` words are cut at places that depend on the
+    words nearby only, more than ``apart`` words from each other, so that copies
+    within other lines are cut alike. Returns the words, the text each part
+    belongs to and the number of its line in the text.
     """
     ends = np.flatnonzero(found.data == 10)
     cut = np.unique(np.concatenate([found.text_at, ends + 1]))
@@ -41,6 +59,15 @@ def lines(found: Words, least_words: int) -> tuple[Words, np.ndarray, np.ndarray
     text = np.searchsorted(found.text_at, cut[:-1], side="right") - 1
     number = np.arange(len(text)) - np.searchsorted(text, text, side="left")
     size = np.diff(first)
+    if most_words is not None and len(found.hash):
+        line = np.repeat(np.arange(len(size)), size)
+        places = _cuts(found.hash, line, apart)
+        places = places[(size[line[places]] > most_words) & (places > first[line[places]])]
+        owner = np.concatenate([np.arange(len(size)), line[places]])
+        begins = np.concatenate([first[:-1], places])
+        order = np.lexsort((begins, owner))
+        owner, first = owner[order], np.append(begins[order], first[-1])
+        text, number, size = text[owner], number[owner], np.diff(first)
     kept = np.flatnonzero(size >= least_words)
     at = np.repeat(first[kept] - (np.cumsum(size[kept]) - size[kept]), size[kept]) + np.arange(size[kept].sum())
     begins = np.concatenate([[0], np.cumsum(size[kept])]).astype(np.int64)
@@ -67,8 +94,10 @@ def similar_paragraphs(
     least_words: int = 5,
     shingle: int = 5,
     similarity: tuple[int, int] = (4, 5),
-    rows: int = 5,
+    rows: int = 3,
     recall: float = 0.999,
+    most_words: int | None = None,
+    least_passage: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -81,24 +110,30 @@ def similar_paragraphs(
     remove (true for all others).
 
     Paragraphs of fewer than ``least_words`` words are left alone; by default
-    those without a whole shingle. A passage broken into short lines is thus
-    found line by line. Words lie
-    between white space; A-Z count as a-z. NULL and empty texts have no
-    paragraphs. Repeats within a document count like others. Rows that repeat
-    a document's id count as parts of that document. An empty table gives an
-    empty one.
+    those without a whole shingle. Lines of more than ``most_words`` words are
+    cut into several paragraphs, so that repeats within them are found too;
+    unless it is given, lines stay whole. Only passages of at least
+    ``least_passage`` words are reported: paragraphs in a row of which each two
+    neighbours follow each other elsewhere as well. Cluster sizes count reported
+    paragraphs.
+
+    Words lie between white space; A-Z count as a-z. NULL and empty texts have
+    no paragraphs. Repeats within a document count like others, and so do
+    repeated rows. An empty table gives an empty one.
     """
     top, bottom = similarity
     bands = bands_for(top / bottom, rows, recall)
     columns = [f"b{i}" for i in range(ROW_WORDS)]
     factors = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | U64(1)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # With fewer shingles, one that differs already takes a pair below the similarity.
+    least_shingles = math.ceil(top / (bottom - top)) if top < bottom else math.inf
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"]
             for found in words(batch["text"], SPACED):
-                part, text, number = lines(found, least_words)
+                part, text, number = lines(found, least_words, most_words)
                 if not len(text):
                     continue
                 hashed, first, name = _sets(part, shingle)
@@ -108,21 +143,24 @@ def similar_paragraphs(
                     keys = mixed(keys + low[:, row::rows])
                 keys = mixed(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
                 at = found.text_at[text]
+                banded = np.diff(first) >= least_shingles
+                ends = np.concatenate([[0], np.cumsum(banded * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.take(pa.array(text + found.rows.start)), pa.array(number),
+                        batch["row"].take(pa.array(text + found.rows.start)), ids.take(pa.array(text + found.rows.start)),
+                        pa.array(number), pa.array(np.arange(len(text)) - np.searchsorted(text, text, side="left")),
                         pa.array(part.start[part.first[:-1]] - at), pa.array(part.end[part.first[1:] - 1] - at),
                         pa.array(part.counts()), pa.array(name),
-                        pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * bands, pa.array(keys.ravel())),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[banded].ravel())),
                     ],
-                    ["doc_id", "paragraph", "begin", "end", "n_words", "name", "bands"],
+                    ["row", "doc_id", "paragraph", "place", "begin", "end", "n_words", "name", "bands"],
                 )
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch["names"].to_pylist()
             for found in words(batch["text"], SPACED):
-                hashed, first, name = _sets(lines(found, least_words)[0], shingle)
+                hashed, first, name = _sets(lines(found, least_words, most_words)[0], shingle)
                 spots = np.flatnonzero(np.isin(name, [x for names in wanted[found.rows] for x in names]))
                 sets = [hashed[first[i] : first[i + 1]] for i in spots]
                 bits = np.array([row_of_bits(x) for x in sets], np.int64).reshape(-1, ROW_WORDS).T.copy()
@@ -137,13 +175,14 @@ def similar_paragraphs(
                 )
 
     found = stored(
-        docs.mapInArrow(
+        docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             read,
-            "doc_id long, paragraph long, begin long, end long, n_words long, name long, bands array<long>",
+            "row long, doc_id long, paragraph long, place long, begin long, end long, n_words long, name long, bands array<long>",
         )
     )
     # Equal paragraphs have equal names; each name takes part once.
-    meeting = found.select(F.explode("bands").alias("band"), "name")
+    single = found.where(F.size("bands") > 0).select("name", "bands").dropDuplicates(["name"])
+    meeting = stored(single.select(F.explode("bands").alias("band"), "name").repartition("band"))
     met = meeting.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
     shared = stored(meeting.join(met, "band"))
     pairs = (
@@ -172,13 +211,24 @@ def similar_paragraphs(
     roots = connected_components(links).select(F.col("node").alias("name"), "root")
 
     # Per name first, so a paragraph with very many copies stays spread out.
-    spot = F.struct("doc_id", "paragraph")
-    counted = found.groupBy("name").agg(F.count("*").alias("n"), F.min(spot).alias("kept"))
-    counted = counted.join(roots, "name", "left").withColumn("cluster", F.coalesce("root", "name"))
-    clusters = counted.groupBy("cluster").agg(F.sum("n").alias("cluster_size"), F.min("kept").alias("kept"))
-    repeated = counted.select("name", "cluster").join(clusters.where("cluster_size > 1"), "cluster")
-    return found.drop("bands").join(repeated, "name").select(
+    counted = found.groupBy("name").agg(F.count("*").alias("n")).join(roots, "name", "left")
+    counted = counted.withColumn("cluster", F.coalesce("root", "name"))
+    clusters = counted.groupBy("cluster").agg(F.sum("n").alias("n")).where("n > 1").select("cluster")
+    repeated = found.drop("bands").join(counted.select("name", "cluster").join(clusters, "cluster"), "name")
+
+    # Passages: paragraphs of a text that follow each other in two places or more.
+    along = Window.partitionBy("row").orderBy("place")
+    follows = F.lag("place").over(along) == F.col("place") - 1
+    repeated = stored(repeated.withColumn("link", F.when(follows, F.xxhash64(F.lag("cluster").over(along), "cluster"))))
+    links = repeated.where("link IS NOT NULL").groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
+    linked_up = repeated.join(links, "link", "left").withColumn("passage", F.sum(F.col("n").isNull().cast("int")).over(along))
+    length = F.sum("n_words").over(Window.partitionBy("row", "passage"))
+    passages = stored(linked_up.withColumn("length", length).where(F.col("length") >= least_passage).drop("n", "link"))
+
+    spot = F.struct("doc_id", "paragraph", "begin", "row")
+    sizes = passages.groupBy("cluster").agg(F.count("*").alias("cluster_size"), F.min(spot).alias("kept"))
+    return passages.join(sizes.where("cluster_size > 1"), "cluster").select(
         "doc_id", "paragraph", "begin", "end", "n_words", "cluster", "cluster_size",
         F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"),
-        (spot != F.col("kept")).alias("remove"),
+        (~spot.eqNullSafe(F.col("kept"))).alias("remove"),
     )

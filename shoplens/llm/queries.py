@@ -126,8 +126,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of five words or more with equal or nearly equal ones elsewhere."""
-    return paragraphs.similar_paragraphs(read_table(spark, root, "documents"))
+    """Lines and parts of long lines that repeat, alike or nearly so, within passages of about 50 words or more.
+
+    The ends of a passage inside a long line lie in parts that differ, so 40 words in whole parts are enough.
+    """
+    return paragraphs.similar_paragraphs(read_table(spark, root, "documents"), most_words=50, least_passage=40)
 
 
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:

@@ -382,3 +382,34 @@ def test_repeated_passage_in_short_lines(spark):
     rows = [(i, "\n".join([" ".join(prose(rng, 12)), *passage, " ".join(prose(rng, 9 + i))])) for i in range(2)]
     found = paragraphs.similar_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["paragraph"], r["remove"]) for r in found} == {(i, j, i == 1) for i in range(2) for j in range(1, 7)}
+
+
+def test_similar_paragraphs_equal_all_pairs(spark):
+    rng = random.Random(14)
+    base = [prose(rng, rng.choice((5, 8, 9, 30, 90)), 400) for _ in range(12)]
+    rows = []
+    for i in range(60):
+        made = [edited(rng, rng.choice(base), rng.choice((0.0, 0.01, 0.03))) for _ in range(4)]
+        rows.append((i, "\n".join(" ".join(line[: len(line) - rng.randrange(2)]) for line in made)))
+    lines = {(i, j): line.split() for i, text in rows for j, line in enumerate(text.split("\n"))}
+    sets = {at: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for at, w in lines.items() if len(w) >= 5}
+    expected = {
+        a for a, x in sets.items() if any(a != b and 5 * len(x & y) >= 4 * len(x | y) for b, y in sets.items())
+    }
+    found = paragraphs.similar_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["paragraph"]) for r in found} == expected
+
+
+def test_passages_within_long_lines(spark):
+    """Passages inside longer lines are found; a common notice of 20 words is left alone."""
+    rng = random.Random(15)
+    notice, rows = " ".join(prose(rng, 20)), []
+    for pair in range(20):
+        passage = prose(rng, 90)
+        for i in (3 * pair, 3 * pair + 1):
+            rows.append((i, " ".join(prose(rng, 40) + passage + prose(rng, 30)) + "\n" + notice))
+        rows.append((3 * pair + 2, "\n".join([" ".join(prose(rng, 100)), notice, " ".join(prose(rng, 30))])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = paragraphs.similar_paragraphs(docs, most_words=50, least_passage=40).collect()
+    assert {r["doc_id"] for r in found} == {i for i in range(60) if i % 3 < 2}
+    assert {r["doc_id"] for r in found if r["remove"]} == {3 * pair + 1 for pair in range(20)}
