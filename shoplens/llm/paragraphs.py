@@ -27,6 +27,9 @@ from shoplens.llm.storage import stored
 from shoplens.llm.words import SPACED, U64, Words, mixed, shingles, words
 
 
+SEEN = 500_000  # names of paragraphs that a task remembers
+
+
 def bands_for(similarity: float, rows: int, recall: float) -> int:
     """Bands of ``rows`` hashes that bring a pair of this similarity together often enough."""
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows)))
@@ -136,24 +139,39 @@ def similar_paragraphs(
                 part, text, number = lines(found, least_words, most_words)
                 if not len(text):
                     continue
-                hashed, first, name = _sets(part, shingle)
-                low = np.stack([np.minimum.reduceat(hashed * f, first[:-1]) for f in factors], axis=1)
-                keys = np.zeros((len(text), bands), np.uint64)
-                for row in range(rows):
-                    keys = mixed(keys + low[:, row::rows])
-                keys = mixed(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
+                name = _sets(part, shingle)[2]
                 at = found.text_at[text]
-                banded = np.diff(first) >= least_shingles
-                ends = np.concatenate([[0], np.cumsum(banded * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["row"].take(pa.array(text + found.rows.start)), ids.take(pa.array(text + found.rows.start)),
                         pa.array(number), pa.array(np.arange(len(text)) - np.searchsorted(text, text, side="left")),
                         pa.array(part.start[part.first[:-1]] - at), pa.array(part.end[part.first[1:] - 1] - at),
                         pa.array(part.counts()), pa.array(name),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[banded].ravel())),
                     ],
-                    ["row", "doc_id", "paragraph", "place", "begin", "end", "n_words", "name", "bands"],
+                    ["row", "doc_id", "paragraph", "place", "begin", "end", "n_words", "name"],
+                )
+
+    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # spares most copies of a paragraph the shuffle
+        for batch in batches:
+            for found in words(batch["text"], SPACED):
+                hashed, first, name = _sets(lines(found, least_words, most_words)[0], shingle)
+                new = np.zeros(len(name), bool)
+                new[np.unique(name, return_index=True)[1]] = True
+                new &= np.diff(first) >= least_shingles
+                new[new] = [x not in seen for x in name[new].tolist()]
+                if not new.any():
+                    continue
+                if len(seen) > SEEN:
+                    seen.clear()
+                seen.update(name[new].tolist())
+                low = np.stack([np.minimum.reduceat(hashed * f, first[:-1])[new] for f in factors], axis=1)
+                keys = np.zeros((len(low), bands), np.uint64)
+                for row in range(rows):
+                    keys = mixed(keys + low[:, row::rows])
+                keys = mixed(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.ravel()), pa.array(np.repeat(name[new], bands))], ["band", "name"]
                 )
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,14 +195,13 @@ def similar_paragraphs(
     found = stored(
         docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             read,
-            "row long, doc_id long, paragraph long, place long, begin long, end long, n_words long, name long, bands array<long>",
+            "row long, doc_id long, paragraph long, place long, begin long, end long, n_words long, name long",
         )
     )
-    # Equal paragraphs have equal names; each name takes part once.
-    single = found.where(F.size("bands") > 0).select("name", "bands").dropDuplicates(["name"])
-    meeting = stored(single.select(F.explode("bands").alias("band"), "name").repartition("band"))
+    # Equal paragraphs have equal names. Both uses share one shuffle by band.
+    meeting = docs.select("text").mapInArrow(banded, "band long, name long").repartition("band")
     met = meeting.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
-    shared = stored(meeting.join(met, "band"))
+    shared = stored(meeting.join(met, "band").distinct())
     pairs = (
         shared.select("name", F.explode(F.array("low", "high")).alias("pivot"))
         .where("name <> pivot").select(F.greatest("name", "pivot").alias("a"), F.least("name", "pivot").alias("b")).distinct()
@@ -214,7 +231,7 @@ def similar_paragraphs(
     counted = found.groupBy("name").agg(F.count("*").alias("n")).join(roots, "name", "left")
     counted = counted.withColumn("cluster", F.coalesce("root", "name"))
     clusters = counted.groupBy("cluster").agg(F.sum("n").alias("n")).where("n > 1").select("cluster")
-    repeated = found.drop("bands").join(counted.select("name", "cluster").join(clusters, "cluster"), "name")
+    repeated = found.join(counted.select("name", "cluster").join(clusters, "cluster"), "name")
 
     # Passages: paragraphs of a text that follow each other in two places or more.
     along = Window.partitionBy("row").orderBy("place")
