@@ -1,11 +1,11 @@
 """Nearest vectors by inner product, found through rotated binary codes.
 
 Vectors are turned into codes of several learned rotations (the signs of the
-rotated components). Codes are cut into substrings. By the pigeonhole
-principle a code within a Hamming radius of a query has a substring within its
-share of that radius, so the substrings are probed first and whole codes are
-compared only where one qualifies. What lies within the radius is ranked by
-the original vectors in double precision.
+rotated components), held as 64-bit substrings. How far apart two codes lie
+tells the angle of their vectors, so with its length every row has a Hamming
+radius of its own: beyond it, the row can hardly reach the scores already
+found. All codes within that radius are retrieved, however many they are, and
+ranked by the original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from shoplens.llm.storage import stored
 
 # Code words compared at once: bounds a task's memory.
 CELLS = 1 << 21
+# Pairs of vectors, and steps of their cosine, from which radii are learned.
+PAIRS, STEPS = 1000, 2048
 
 
 def usable(vector: Column) -> Column:
@@ -65,18 +67,73 @@ def codes(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
     return np.pad(bits, ((0, 0), (0, pad))).copy().view(np.uint64)
 
 
-def within(queries: np.ndarray, known: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, code) of all codes within the radius that holds ``enough`` codes or more.
+def distances(cosines: np.ndarray, sample: np.ndarray, rotations: np.ndarray, sure: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Mean distance of the codes at each of ``cosines``, and the one that a share of ``sure`` stays within.
 
-    The radius of each query is the smallest that does.
+    Measured on pairs made from the sample: a vector, turned towards another
+    one until the two have the wanted cosine.
     """
-    apart = np.bitwise_count(queries[:, None, :] ^ known[None, :, :])
-    total = apart.sum(axis=2, dtype=np.int16)
-    place = min(enough, len(known)) - 1
-    radius = np.partition(total, place, axis=1)[:, place]
-    share = radius // queries.shape[1]
-    probed = (apart <= share[:, None, None]).any(axis=2)
-    return np.nonzero(probed & (total <= radius[:, None]))
+    random = np.random.default_rng(seed)
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    one = unit[random.integers(len(unit), size=PAIRS)]
+    aside = unit[random.integers(len(unit), size=PAIRS)] + 1e-3 * random.standard_normal(one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    own = codes(one, rotations)
+    apart = np.stack(
+        [np.bitwise_count(own ^ codes(c * one + np.sqrt(1 - c * c) * aside, rotations)).sum(axis=1) for c in cosines]
+    )
+    return apart.mean(axis=1), np.quantile(apart, sure, axis=1)
+
+
+class Radii:
+    """What the distance of two codes tells about the cosine of their vectors."""
+
+    def __init__(self, sample: np.ndarray, rotations: np.ndarray, sure: float) -> None:
+        grid, fine = np.linspace(-1, 1, 33), np.linspace(-1, 1, STEPS + 1)
+        mean, most = distances(grid, sample, rotations, sure)
+        bits = rotations.shape[1]
+        # Two bits more, as equal vectors may differ in components next to zero.
+        self.most = np.ceil(np.interp(fine, grid, most) + 2).astype(np.int16)
+        self.most[0] = bits
+        self.cosine = np.interp(np.arange(bits + 1), mean[::-1], grid[::-1])
+
+    def of(self, cosines: np.ndarray) -> np.ndarray:
+        """Radius within which codes of vectors with these cosines or greater ones lie; -1 if there are none."""
+        place = np.nan_to_num((cosines + 1) * (STEPS / 2), nan=0.0)
+        return np.where(place > STEPS * (1 + 1e-9), -1, self.most[np.clip(place, 0, STEPS).astype(np.int16)])
+
+
+def products(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of rows ``a`` of ``left`` with rows ``b`` of ``right``, a bounded number at once."""
+    found = np.empty(len(a))
+    for i in range(0, len(a), 65536):
+        found[i : i + 65536] = (left[a[i : i + 65536]] * right[b[i : i + 65536]]).sum(axis=1)
+    return found
+
+
+def within(
+    wanted: np.ndarray, wanted_codes: np.ndarray, asking: np.ndarray, own: np.ndarray, own_codes: np.ndarray, ids: np.ndarray, k: int, radii: Radii
+) -> tuple[np.ndarray, np.ndarray]:
+    """(query, row) of all rows whose codes lie within their radius of the query's.
+
+    The most promising rows are scored first. Their ``k``-th score is what any
+    other row must reach, which gives its least cosine and thereby its radius.
+    """
+    total = np.zeros((len(wanted), len(own)), np.int16)
+    for part in range(own_codes.shape[1]):
+        total += np.bitwise_count(wanted_codes[:, part, None] ^ own_codes[None, :, part])
+    lengths, asked = np.linalg.norm(own, axis=1), np.linalg.norm(wanted, axis=1)
+    tried = min(4 * k + 1, len(own))
+    first = np.argpartition(-(radii.cosine[total] * lengths), tried - 1, axis=1)[:, :tried]
+    score = products(wanted, own, np.repeat(np.arange(len(wanted)), tried), first.ravel()).reshape(first.shape)
+    score[asking[:, None] == ids[first]] = -np.inf
+    least = np.partition(score, -k, axis=1)[:, -k] if tried >= k else np.full(len(wanted), -np.inf)
+    near = total <= radii.of((least / asked)[:, None] / lengths)
+    # What was scored stays, whatever its code says.
+    np.put_along_axis(near, first, score >= least[:, None], axis=1)
+    near &= asking[:, None] != ids
+    return np.nonzero(near)
 
 
 def nearest(
@@ -86,7 +143,7 @@ def nearest(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     rotations: int = 4,
-    enough: int = 400,
+    sure: float = 0.98,
     sample_rows: int = 20_000,
     block_rows: int = 8192,
     query_rows: int = 16_384,
@@ -95,8 +152,10 @@ def nearest(
 
     Returns query_id, rank (from 1), the neighbour's id and score; ties go to
     the smaller id. Rotations are learned from about ``sample_rows`` vectors;
-    every row is indexed. Queries are taken in blocks of ``query_rows``, each
-    compared with all rows in blocks of ``block_rows``.
+    every row gets a code. Queries are taken in blocks of ``query_rows``, each
+    compared with all rows in blocks of ``block_rows``. A row that just reaches
+    a query's ``k`` best is found with a probability of about ``sure``, nearer
+    ones more surely. Repeated rows are ranked one by one.
 
     Vectors that are NULL, zero, hold NULL or non-finite components, or have
     not the most common number of components take no part. With fewer than
@@ -114,7 +173,9 @@ def nearest(
     rows = rows.where(F.size("vector") == size)
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(n)) < sample_rows).select("vector").toArrow()
     sample = matrix(drawn["vector"], size)
-    turned = learn_rotations(sample if len(sample) else np.eye(size), rotations)
+    sample = sample if len(sample) else np.eye(size)
+    turned = learn_rotations(sample, rotations)
+    radii = Radii(sample, turned, sure)
     asked = rows.where("is_query")
     blocks = asked.count() // query_rows + 1
     spread = rows.select("id", "vector").repartition(int(n // block_rows + 1))
@@ -135,14 +196,10 @@ def nearest(
                 own_codes = codes(own, rotation)
                 step = max(1, CELLS // len(ids))
                 for low in range(0, len(asking), step):
-                    query, spot = within(wanted_codes[low : low + step], own_codes, enough)
+                    part = slice(low, low + step)
+                    query, spot = within(wanted[part], wanted_codes[part], asking[part], own, own_codes, ids, k, radii)
                     query = query + low
-                    other = asking[query] != ids[spot]
-                    query, spot = query[other], spot[other]
-                    score = np.concatenate(
-                        [(wanted[query[i : i + 65536]] * own[spot[i : i + 65536]]).sum(axis=1) for i in range(0, len(query), 65536)]
-                        or [np.zeros(0)]
-                    )
+                    score = products(wanted, own, query, spot)
                     best = np.lexsort((ids[spot], -score, query))
                     query, spot, score = query[best], spot[best], score[best]
                     first = np.searchsorted(query, query, side="left")

@@ -249,6 +249,27 @@ def test_neighbours_are_found(spark):
     assert hit >= 0.9 * 1500
 
 
+def test_neighbours_of_varied_lengths_and_in_a_loose_group(spark):
+    random_state = np.random.default_rng(11)
+    n, size, k = 12_000, 64, 20
+    vectors = random_state.standard_normal((n, size))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    loose = vectors.copy()
+    loose[: n // 3] = np.sqrt(0.86) * loose[0] + np.sqrt(0.14) * loose[: n // 3]
+    for given in (vectors * random_state.lognormal(0, 0.5, (n, 1)), loose):
+        rows = [(i, v.tolist()) for i, v in enumerate(given)]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = neighbours.nearest(frame, F.col("vec_id") % 40 == 0, k=k, block_rows=4000).collect()
+        own = {(r["query_id"], r["vec_id"]) for r in found}
+        hits = []
+        for query in range(0, n, 40):
+            score = given @ given[query]
+            score[query] = -np.inf
+            hits.append(np.mean([(query, i) in own for i in np.argsort(-score)[:k].tolist()]))
+        assert np.mean(hits) >= 0.95
+        assert np.mean(hits[: n // 120]) >= 0.95  # the loose group's own queries
+
+
 def test_toxicity_is_learned_and_ignores_identity(spark):
     rng = random.Random(8)
     rows, labels = [], []
