@@ -98,10 +98,17 @@ class Radii:
         self.most[0] = bits
         self.cosine = np.interp(np.arange(bits + 1), mean[::-1], grid[::-1])
 
-    def of(self, cosines: np.ndarray) -> np.ndarray:
-        """Radius within which codes of vectors with these cosines or greater ones lie; -1 if there are none."""
-        place = np.nan_to_num((cosines + 1) * (STEPS / 2), nan=0.0)
-        return np.where(place > STEPS * (1 + 1e-9), -1, self.most[np.clip(place, 0, STEPS).astype(np.int16)])
+    def of(self, least: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Radius of each row (of these ``lengths``) for queries that need a score of ``least`` times their own length.
+
+        Codes of all vectors with the cosine this takes, or a greater one, lie within it. It is -1 where no vector can.
+        """
+        place = np.nan_to_num(least, nan=-np.inf, neginf=-np.inf)[:, None] * (STEPS / 2 / np.clip(lengths, 1e-150, 1e150))
+        place += STEPS / 2
+        out = place > STEPS * (1 + 1e-9)
+        found = self.most[np.clip(place, 0, STEPS, out=place).astype(np.int16)]
+        found[out] = -1
+        return found
 
 
 def products(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -129,10 +136,13 @@ def within(
     score = products(wanted, own, np.repeat(np.arange(len(wanted)), tried), first.ravel()).reshape(first.shape)
     score[asking[:, None] == ids[first]] = -np.inf
     least = np.partition(score, -k, axis=1)[:, -k] if tried >= k else np.full(len(wanted), -np.inf)
-    near = total <= radii.of((least / asked)[:, None] / lengths)
+    near = total <= radii.of(least / asked, lengths)
     # What was scored stays, whatever its code says.
     np.put_along_axis(near, first, score >= least[:, None], axis=1)
     near &= asking[:, None] != ids
+    if np.count_nonzero(near) > near.size // 50:
+        # One matrix product scores so many rows faster than fetching each; its rounding may differ in the last digits.
+        near &= wanted @ own.T >= (least - 1e-9 * np.abs(least) - 1e-12 * asked * lengths.max())[:, None]
     return np.nonzero(near)
 
 
