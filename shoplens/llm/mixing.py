@@ -148,16 +148,17 @@ def mix(
     weights: tuple[int, ...] = (5, 2, 1),
     limit: int = 3,
     block_words: int = 16,
-    shards: int = 1,
+    shards: int = 16,
     seed: int = 0,
     text_col: str = "text",
     source_col: str = "source",
     id_col: str = "doc_id",
     buckets: int = 4096,
+    result: str = "mix",
 ) -> DataFrame:
     """Add each row's part in the mix to ``docs``.
 
-    Adds a struct ``mix``: size (words), source_size, target (words of the
+    Adds a struct ``result``: size (words), source_size, target (words of the
     source), copies (how often the whole document is taken, 0 to ``limit``),
     taken (size * copies) and shards (shard of the mix for each copy).
 
@@ -166,7 +167,7 @@ def mix(
     about half a short document of its blocks. NULL texts and texts without
     words have size 0. Rows with equal id and text share their fate. A NULL
     source is a source. Reruns give the same mix for the same rows and seed. An
-    empty table gives an empty one; a column named ``mix`` is replaced.
+    empty table gives an empty one; an existing column ``result`` is replaced.
     """
     size = word_count(F.col(text_col))
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 16)
@@ -201,14 +202,15 @@ def mix(
         .select(F.struct("*").alias("_plan"))
     )
     p = F.col("_plan")
-    seen = docs.withColumn("_size", size).withColumn("_place", place)
+    # The document's own columns stay in a struct, where none can clash with those added here.
+    seen = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), size.alias("_size"), place.alias("_place"))
     cut = F.when(F.col("_size") > p["mean"], p["long_cut"]).otherwise(p["short_cut"])
     copies = F.least(p["whole"] + (F.col("_place") <= cut).cast("long"), F.lit(limit)).cast("int")
     # Equal slices of the seeded order stand for a source's blocks.
     def block(copy: Column) -> Column:
         return F.floor((copy + F.col("_place") / PLACES) / F.col("_copies") * p["blocks"])
 
-    joined = seen.join(cuts, F.col(source_col).eqNullSafe(p["source"])).withColumn("_copies", copies)
+    joined = seen.join(cuts, F.col("_doc")[source_col].eqNullSafe(p["source"])).withColumn("_copies", copies)
     dealt = F.when(
         F.col("_copies") > 0,
         F.transform(
@@ -216,14 +218,13 @@ def mix(
             lambda copy: ((p["first_block"] + block(copy)) % shards).cast("int"),
         ),
     ).otherwise(F.array().cast("array<int>"))
-    return joined.withColumn(
-        "mix",
-        F.struct(
-            F.col("_size").alias("size"),
-            p["source_size"].alias("source_size"),
-            p["target"].alias("target"),
-            F.col("_copies").alias("copies"),
-            (F.col("_size") * F.col("_copies")).alias("taken"),
-            dealt.alias("shards"),
-        ),
-    ).select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "mix"], "mix")
+    part = F.struct(
+        F.col("_size").alias("size"),
+        p["source_size"].alias("source_size"),
+        p["target"].alias("target"),
+        F.col("_copies").alias("copies"),
+        (F.col("_size") * F.col("_copies")).alias("taken"),
+        dealt.alias("shards"),
+    )
+    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c.lower() != result.lower()]
+    return joined.select("_doc", part.alias("_part")).select(*kept, F.col("_part").alias(result))

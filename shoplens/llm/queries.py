@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
@@ -106,17 +107,27 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer version.
 
-    Each vocabulary in the folder named by TOKENIZER_DIR is a version, and its
-    counts are committed as a batch of their own.
+    Each vocabulary in the folder named by TOKENIZER_DIR is a version. Totals
+    are there at once, from an estimate of four bytes a token; the exact
+    counts then revise them. Committing a batch again changes nothing.
     """
     docs = read_table(spark, root, "documents").select("source", "lang", "text")
     folder = scratch_dir(spark, f"token-totals-{uuid.uuid4().hex}")
-    for version in ("byte_bpe_50k", "byte_bpe_multi_50k"):
+    versions = ("byte_bpe_50k", "byte_bpe_multi_50k")
+    estimate = F.coalesce(F.ceil(F.octet_length("text") / 4), F.lit(0)).cast("long")
+
+    def changes(rows: DataFrame, before: Column, after: Callable[[str], Column]) -> DataFrame:
+        each = F.explode(F.array(*[F.struct(F.lit(v).alias("version"), after(v).alias("after")) for v in versions]))
+        return rows.select("source", "lang", before.alias("before"), each.alias("count")).select("source", "lang", "before", "count.*")
+
+    token_totals.commit(changes(docs, F.lit(None).cast("long"), lambda _: estimate), folder, "estimated")
+    counted = docs
+    for version in versions:
         ranks = token_totals.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], f"{version}.tiktoken"))
-        counted = token_totals.count_tokens(docs, ranks).select(
-            "source", "lang", F.lit(version).alias("version"), F.lit(None).cast("long").alias("before"), F.col("tokens").alias("after")
-        )
-        token_totals.commit(counted, folder, version)
+        counted = token_totals.count_tokens(counted, ranks, result=version)
+    exact = changes(counted, estimate, F.col)
+    token_totals.commit(exact, folder, "exact")
+    token_totals.commit(exact, folder, "exact")
     return token_totals.totals(spark, folder)
 
 

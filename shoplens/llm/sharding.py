@@ -133,16 +133,17 @@ def shard_documents(
     rounds: int = 12,
     id_col: str = "doc_id",
     slot_rows: int = 100_000,
+    result: str = "placement",
 ) -> DataFrame:
-    """Add ``placement`` (shard, slot, size) to every row of ``docs``.
+    """Add ``result`` (shard, slot, size) to every row of ``docs``.
 
     Rows with equal ``key`` are linked and come to lie in one shard as far as
     they fit; rows with a NULL key have no links. Shards hold nearly equal sums
     of ``size``. Slots number the rows of a shard from 0 without gaps, in id
     hash order. Repeated rows are placed like any other; an empty table gives
-    an empty one. A column named ``placement`` is replaced.
+    an empty one. An existing column ``result`` is replaced.
     """
-    names = [c for c in docs.columns if c.lower() != "placement"]
+    names = [c for c in docs.columns if c.lower() != result.lower()]
     # Hashes of the row fix where it starts, how it fills up and its order.
     seed = F.xxhash64(F.col(id_col), key)
     mark = F.struct(
@@ -202,5 +203,5 @@ def shard_documents(
     nth = F.row_number().over(Window.partitionBy(*same).orderBy("place")) - 1
     repeats = repeats.select("doc", "shard", (F.col("slot") + nth).alias("slot"), "size")
     return single.unionByName(repeats).select(
-        *[F.col(f"doc.`{c}`").alias(c) for c in names], F.struct("shard", "slot", "size").alias("placement")
+        *[F.col(f"doc.`{c}`").alias(c) for c in names], F.struct("shard", "slot", "size").alias(result)
     )
