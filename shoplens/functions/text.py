@@ -1,8 +1,7 @@
 """Text clean-up as Column expressions.
 
 Everything here is a built-in Spark expression except HTML entity decoding,
-which follows the HTML5 reference table and runs as an Arrow-batched pandas
-UDF over Python's ``html.unescape``.
+which follows the HTML5 reference table and runs Python's ``html.unescape``.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 import decimal
 import html
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -63,11 +61,14 @@ def convert_price(raw, rate: float | str | decimal.Decimal = "0.0096") -> tuple[
     return F.when(has_text, amount), error
 
 
-@F.pandas_udf(StringType())
-def unescape_html(text: pd.Series) -> pd.Series:
+@F.udf(StringType(), useArrow=False)
+def unescape_html(text: str | None) -> str | None:
     """Decode named and numeric character references the way HTML5 does,
-    ``&apos;`` and references without ``;`` included; invalid ones stay."""
-    return text.map(lambda s: html.unescape(s) if isinstance(s, str) else None)
+    ``&apos;`` and references without ``;`` included; invalid ones stay.
+
+    Texts may be whole pages, so they go to Python a hundred at a time and not
+    in Arrow batches of thousands."""
+    return None if text is None else html.unescape(text)
 
 
 def strip_bracketed(name) -> Column:

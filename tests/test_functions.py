@@ -52,6 +52,13 @@ def test_unescape_html_matches_python(spark):
         assert got[s] == (html.unescape(s) if s is not None else None), s
 
 
+def test_unescape_html_takes_pages_in_small_batches(spark, capsys):
+    """Arrow batches hold thousands of rows, so a worker's memory would grow with the size of the pages."""
+    _one_col(spark, ["&amp;"]).select(unescape_html(F.col("v"))).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_page_title(spark):
     cases = {
         "<html><TITLE lang=en>A|B|C</title></html>": "A-B",
