@@ -184,30 +184,23 @@ def json_string_field(col: Column | str, field: str) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(v, f"$.{field}", "string"))
 
 
-def set_json_field(field: str) -> Callable[[pd.Series, pd.Series], pd.Series]:
-    """A vectorised writer that puts ``value`` into member ``field`` of each
-    JSON object, keeping the other members and their order."""
-
-    @F.pandas_udf(StringType())
-    def put(doc: pd.Series, value: pd.Series) -> pd.Series:
-        out = []
-        for d, v in zip(doc, value):
-            if d is None or v is None:
-                out.append(d)
-                continue
-            try:
-                obj = json.loads(d)
-            except ValueError:
-                out.append(d)
-                continue
-            if not isinstance(obj, dict):
-                out.append(d)
-                continue
-            obj[field] = v
-            out.append(json.dumps(obj, ensure_ascii=False))
-        return pd.Series(out, dtype=object)
-
-    return put
+@F.udf(StringType(), useArrow=False)
+def set_json_field(doc: str | None, field: str, value: str | None) -> str | None:
+    """``doc`` with ``value`` in member ``field``, the other members and their
+    order kept; unchanged when it is no JSON object or there is no value.
+
+    Documents may hold whole pages, so they go to Python a hundred at a time
+    and not in Arrow batches of thousands."""
+    if doc is None or value is None:
+        return doc
+    try:
+        obj = json.loads(doc)
+    except ValueError:
+        return doc
+    if not isinstance(obj, dict):
+        return doc
+    obj[field] = value
+    return json.dumps(obj, ensure_ascii=False)
 
 
 def translate_json_field(
@@ -229,10 +222,9 @@ def translate_json_field(
     """
     staged = df.withColumn("_field", json_string_field(col, field))
     translated = translate_html(staged, key, "_field", "_new", translator, errors, partitions)
-    put = set_json_field(field)
     return translated.select(
         *[F.col(c) for c in df.columns],
-        F.when(F.col("_new").isNull(), F.col(col)).otherwise(put(F.col(col), F.col("_new"))).alias(dst),
+        F.when(F.col("_new").isNull(), F.col(col)).otherwise(set_json_field(F.col(col), F.lit(field), F.col("_new"))).alias(dst),
         F.col(errors),
     )
 

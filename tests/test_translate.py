@@ -124,3 +124,13 @@ def test_first_errors_without_failures(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "row long, error string")
     got = first_errors(df, "row", "error").collect()[0]
     assert got.errors == 0 and got.message is None
+
+
+def test_json_field_is_written_in_small_batches(spark, capsys):
+    """Arrow batches hold thousands of rows, so a worker's memory would grow with the size of the pages."""
+    df = spark.createDataFrame([(1, json.dumps({"data": "<p>hi</p>"}))], "id long, doc string")
+    out = translate_json_field(df, "id", "doc", "out", shout)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert json.loads(out.first()["out"]) == {"data": "<p>HI</p>"}
