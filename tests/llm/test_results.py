@@ -15,6 +15,7 @@ from shoplens.llm import (
     mixing,
     neighbours,
     paragraphs,
+    queries,
     repeated_spans,
     sharding,
     similar_sets,
@@ -434,3 +435,22 @@ def test_passages_within_long_lines(spark):
     found = paragraphs.similar_paragraphs(docs, most_words=50, least_passage=40).collect()
     assert {r["doc_id"] for r in found} == {i for i in range(60) if i % 3 < 2}
     assert {r["doc_id"] for r in found if r["remove"]} == {3 * pair + 1 for pair in range(20)}
+
+
+def test_short_passages_anywhere_in_lines(spark, tmp_path):
+    """Passages of 55 words inside lines of any length are found; repeats of 20 words are left alone."""
+    rng = random.Random(16)
+    notice, rows = prose(rng, 20), []
+
+    def broken(text: list[str], size: int) -> str:
+        return "\n".join(" ".join(text[i : i + size]) for i in range(0, len(text), size))
+
+    for pair in range(100):
+        passage = prose(rng, 55)
+        for i, size in ((3 * pair, 400), (3 * pair + 1, (400, 45)[pair % 2])):
+            rows.append((i, broken(prose(rng, rng.randrange(20, 60)) + passage + prose(rng, 60), size)))
+        rows.append((3 * pair + 2, broken(prose(rng, 50) + notice + prose(rng, 50), 400)))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"] for r in queries.repeated_paragraphs(spark, str(tmp_path)).collect()}
+    assert not any(i % 3 == 2 for i in found)
+    assert len(found) >= 0.9 * 200
