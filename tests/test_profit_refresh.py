@@ -25,6 +25,14 @@ def test_changed_rows(spark):
     assert (rows(removed.select("id")), rows(added.select("id"))) == (Counter([(2,), (3,)]), Counter([(2,), (4,)]))
 
 
+def test_changed_rows_are_compared_once(spark, capsys):
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "id long, l string")
+    new = spark.createDataFrame([(1, "a"), (2, "c")], "id long, l string")
+    for rows in changed_rows(old, new, "id", ["l"]):
+        rows.explain()
+        assert "Exchange" not in capsys.readouterr().out
+
+
 def test_history_spans_all_months_with_rows(tables, duck):
     history = cp.category_profit_history(tables)
     first, last = history.select(F.min("month"), F.max("month")).first()
