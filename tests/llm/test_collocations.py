@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 from shoplens.llm import collocations
+from shoplens.session import ensure_checkpoint_dir
 
 
 def plainly(rows: list[tuple], support: int, longest: int, top: int) -> set[tuple]:
@@ -79,6 +81,20 @@ def test_small_blocks_count_alike():
     assert counted == want
 
 
+def test_stored_tables_are_smaller_than_the_texts(spark):
+    """What the steps keep of a text takes less room than the text, though most of its words are frequent."""
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+
+    def room() -> int:
+        return sum(f.stat().st_size for f in folder.glob("table-*/*.parquet"))
+
+    rng = random.Random(4)
+    rows = [("en", " ".join(f"word{int(rng.paretovariate(0.6)) % 5000}" for _ in range(500))) for _ in range(600)]
+    before = room()
+    collocations.mine_collocations(spark.createDataFrame(rows, "lang string, text string").repartition(2), support=20).collect()
+    assert 0 < room() - before < sum(len(text) for _, text in rows)
+
+
 def test_no_rows_and_extreme_counts(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.mine_collocations(docs).count() == 0
